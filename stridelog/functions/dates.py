@@ -50,8 +50,9 @@ def parse_iso(col: Column) -> Column:
         return F.regexp_extract(text, ISO_PATTERN, i)
 
     has_time = part(4) != ""
+    valid_clock = ~has_time | ((part(5).cast("int") < 24) & (part(6).cast("int") < 60) & (part(7).cast("int") < 60))
     return F.when(
-        text.rlike(ISO_PATTERN),
+        text.rlike(ISO_PATTERN) & valid_clock,
         F.try_make_timestamp_ntz(
             part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
             F.when(has_time, part(5).cast("int")).otherwise(0),

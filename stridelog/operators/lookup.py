@@ -1,0 +1,16 @@
+"""Joining small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest lookup that is shipped to every executor as a broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` with a broadcast hint when its row count is proven to be at
+    most ``max_rows`` (one cheap count); otherwise unchanged, so the join
+    falls back to a shuffle join that adaptive execution may still convert."""
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
