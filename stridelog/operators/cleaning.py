@@ -7,6 +7,8 @@ not touch, so callers can carry extra columns (``snapshot_at``, ids) along.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, functions as F
 
 from .. import rules as R
@@ -177,3 +179,70 @@ def snapshot_quality_report(rows: DataFrame, months: list[str] = R.DUTCH_MONTHS)
                     (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
                     "bad_dates", "bad_numbers", "bad_hr",
                     F.coalesce(F.col("start_collisions"), F.lit(0)).cast("bigint").alias("start_collisions")))
+
+
+# --- reference SQL (DuckDB, over views named after the input tables) --------
+
+CLEAN_ACTIVITIES_SQL = (Path(__file__).with_name("clean_activities.sql")).read_text()
+
+
+def over_clean(select_sql: str, ctes: str = "") -> str:
+    """A query over the clean table, written as the CTE ``clean``, with
+    further CTEs after it."""
+    body = "\n".join(line for line in CLEAN_ACTIVITIES_SQL.splitlines() if not line.startswith("--"))
+    extra = f",\n{ctes.strip()}" if ctes.strip() else ""
+    return f"WITH clean AS (\n{body}\n){extra}\n{select_sql}"
+
+
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _sql_number(expr: str) -> str:
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '{_NUM}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+COERCE_NUMERICS_SQL = f"""
+SELECT athlete_id, started, name, activity_type, gear,
+    coalesce({_sql_number("replace(distance, ',', '.')")}, 0) AS distance_km,
+    coalesce({_sql_number("replace(elevation, ',', '.')")}, 0) AS elevation_m,
+    coalesce({_sql_number("replace(moving, ',', '.')")}, 0) AS moving_s,
+    coalesce({_sql_number("replace(speed, ',', '.')")}, 0) AS avg_speed,
+    coalesce({_sql_number("replace(calories, ',', '.')")}, 0) AS calories,
+    {_sql_number("avg_hr")} AS avg_hr,
+    {_sql_number("avg_watts")} AS avg_watts
+FROM activity_rows
+"""
+
+CLASSIFY_ACTIVITIES_SQL = """
+SELECT athlete_id, started, name, activity_type,
+    CASE
+        WHEN contains(t, 'train') OR contains(n, 'train') OR contains(t, 'padel') OR contains(t, 'tennis')
+             OR contains(t, 'squash') OR contains(t, 'work') OR contains(t, 'fit') THEN 'Padel'
+        WHEN contains(t, 'fiets') OR contains(t, 'rit') OR contains(t, 'mtb') OR contains(t, 'mountainbike')
+             OR contains(t, 'ride') OR contains(t, 'cycle') OR contains(t, 'gravel') OR contains(t, 'velomobiel')
+             OR contains(t, 'e-bike') OR contains(n, 'fiets') OR contains(n, 'rit') OR contains(n, 'mtb')
+             OR contains(n, 'mountainbike') THEN 'Mountainbike'
+        WHEN contains(t, 'wandel') OR contains(t, 'hike') OR contains(t, 'walk') THEN 'Wandelen'
+        ELSE 'Overig'
+    END AS category
+FROM (SELECT *, lower(regexp_replace(activity_type, '^\\s+|\\s+$', '', 'g')) AS t,
+             lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS n FROM activity_rows)
+"""
+
+HR_ZONES_SQL = over_clean("""
+SELECT athlete_id, started_at, avg_hr,
+    CASE WHEN avg_hr IS NULL OR avg_hr = 0 THEN 'Onbekend' WHEN avg_hr < 135 THEN 'Z1 Herstel'
+         WHEN avg_hr < 152 THEN 'Z2 Duur' WHEN avg_hr < 168 THEN 'Z3 Tempo' WHEN avg_hr < 180 THEN 'Z4 Drempel'
+         ELSE 'Z5 Max' END AS zone
+FROM clean
+""")
+
+ADD_CALENDAR_FIELDS_SQL = over_clean("""
+SELECT athlete_id, started_at, year, CAST(month(started_at) AS INTEGER) AS month, day_of_year,
+    CAST(hour(started_at) AS INTEGER) AS hour, CAST(isodow(started_at) AS INTEGER) AS weekday,
+    CAST(started_at AS DATE) AS date,
+    CAST(CAST(started_at AS DATE) - CAST(((isodow(started_at) - 2 + 7) % 7) AS INTEGER) AS DATE) AS week_start
+FROM clean
+""")

@@ -62,3 +62,42 @@ def gear_dominant_category(clean: DataFrame) -> DataFrame:
     out = both.groupBy(*keys).agg(best.alias("_best"))
     return out.select(*keys, F.col("_best.c").alias("category"), (-F.col("_best.neg")).alias("sessions"),
                       _kind(F.col("_best.c")).alias("kind"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql():
+    from .cleaning import over_clean
+    per_cat = """per_cat AS (
+        SELECT athlete_id, gear, year, category, count(*) AS n, sum(distance_km) AS km, sum(moving_s) AS s
+        FROM clean WHERE gear IS NOT NULL GROUP BY ALL)"""
+    return {
+        "gear_usage_yearly": over_clean("""
+SELECT athlete_id, gear, year, sum(km) AS distance_km, sum(s) AS moving_s,
+    sum(sum(km)) OVER (PARTITION BY athlete_id, gear) AS total_distance_km,
+    sum(sum(s)) OVER (PARTITION BY athlete_id, gear) AS total_moving_s,
+    arg_min(category, (-n, category)) AS category
+FROM per_cat GROUP BY athlete_id, gear, year
+""", per_cat),
+        "gear_usage_all_time": over_clean("""
+SELECT athlete_id, gear, sessions, distance_km, moving_s, category,
+    CASE WHEN category = 'Wandelen' THEN 'shoe' ELSE 'bike' END AS kind
+FROM (
+    SELECT athlete_id, gear, sum(n) AS sessions, sum(km) AS distance_km, sum(s) AS moving_s,
+        arg_min(category, (-n, category)) AS category
+    FROM (SELECT athlete_id, gear, category, sum(n) AS n, sum(km) AS km, sum(s) AS s FROM per_cat GROUP BY ALL)
+    GROUP BY athlete_id, gear)
+""", per_cat),
+        "gear_dominant_category": over_clean("""
+SELECT athlete_id, gear, year, arg_min(category, (-n, category)) AS category, max(n) AS sessions,
+    CASE WHEN arg_min(category, (-n, category)) = 'Wandelen' THEN 'shoe' ELSE 'bike' END AS kind
+FROM (
+    SELECT athlete_id, gear, year, category, n FROM per_cat
+    UNION ALL
+    SELECT athlete_id, gear, NULL, category, sum(n) FROM per_cat GROUP BY athlete_id, gear, category)
+GROUP BY athlete_id, gear, year
+""", per_cat),
+    }
+
+
+REFERENCE_SQL = _sql()

@@ -43,3 +43,32 @@ def logbook(clean: DataFrame) -> DataFrame:
         F.when(F.col("distance_km") > 0, F.col("distance_km")).alias("distance_km"))
     ranked = positions_within(rows, ["athlete_id", "year"], [F.col("started_at").desc()], out="position")
     return ranked.select("athlete_id", "year", "position", "started_at", "category", "name", "avg_hr", "distance_km")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql():
+    from .cleaning import over_clean
+    entries = """
+entries AS (
+    SELECT athlete_id, year, category, started_at, 'distance_km' AS metric, distance_km AS value FROM clean
+        WHERE category IN ('Mountainbike', 'Wandelen')
+    UNION ALL SELECT athlete_id, year, category, started_at, 'moving_s', moving_s FROM clean
+        WHERE category IN ('Mountainbike', 'Wandelen')
+    UNION ALL SELECT athlete_id, year, category, started_at, 'avg_speed_kmh', avg_speed_kmh FROM clean
+        WHERE category = 'Mountainbike')"""
+    return {
+        "personal_records_yearly": over_clean("""
+SELECT athlete_id, year, category, metric, CAST(r AS INTEGER) AS rank, value, started_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, year, category, metric ORDER BY value DESC, started_at) AS r
+    FROM entries WHERE value > 0) WHERE r <= 3
+""", entries),
+        "personal_records_all_time": over_clean("""
+SELECT athlete_id, category, metric, CAST(r AS INTEGER) AS rank, value, started_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, category, metric ORDER BY value DESC, started_at) AS r
+    FROM entries WHERE value > 0) WHERE r <= 3
+""", entries),
+    }
+
+
+REFERENCE_SQL = _sql()

@@ -93,3 +93,52 @@ def streak_summary(clean: DataFrame, athletes: DataFrame, as_of: dt.date) -> Dat
     return cd.join(ld, "athlete_id").join(cw, "athlete_id").join(lw, "athlete_id").select(
         "athlete_id", "cur_days", "max_days", "max_day_start", "max_day_end",
         "cur_weeks", "max_weeks", "max_week_start", "max_week_end")
+
+
+# --- reference SQL (DuckDB), as_of 2026-10-31 ---------------------------------
+
+def _sql():
+    from .cleaning import over_clean
+    islands = """
+days AS (SELECT DISTINCT athlete_id, CAST(started_at AS DATE) AS d FROM clean),
+day_runs AS (
+    SELECT athlete_id, min(d) AS s, max(d) AS e, CAST(count(*) AS INTEGER) AS n
+    FROM (SELECT athlete_id, d, d - CAST(row_number() OVER (PARTITION BY athlete_id ORDER BY d) AS INTEGER) AS g FROM days)
+    GROUP BY athlete_id, g),
+weeks AS (SELECT DISTINCT athlete_id, CAST(d - CAST((isodow(d) + 5) % 7 AS INTEGER) AS DATE) AS w FROM days),
+week_runs AS (
+    SELECT athlete_id, min(w) AS s, max(w) AS e, CAST(count(*) AS INTEGER) AS n
+    FROM (SELECT athlete_id, w, w - CAST(7 * row_number() OVER (PARTITION BY athlete_id ORDER BY w) AS INTEGER) AS g
+          FROM weeks)
+    GROUP BY athlete_id, g)"""
+    return {
+        "longest_day_streak": over_clean("""
+SELECT a.athlete_id, coalesce(b.n, 0) AS max_days, b.s AS start_date, b.e AS end_date
+FROM athletes a LEFT JOIN (
+    SELECT athlete_id, arg_min(n, (-n, s)) AS n, arg_min(s, (-n, s)) AS s, arg_min(e, (-n, s)) AS e
+    FROM day_runs GROUP BY athlete_id) b USING (athlete_id)
+""", islands),
+        "current_day_streak": over_clean("""
+SELECT a.athlete_id,
+    CAST(CASE WHEN l.e IS NULL THEN 0 WHEN l.e >= DATE '2026-10-30' THEN l.n ELSE l.n - 1 END AS INTEGER) AS cur_days,
+    l.e AS last_date
+FROM athletes a LEFT JOIN (SELECT athlete_id, max(e) AS e, arg_max(n, e) AS n FROM day_runs GROUP BY athlete_id) l
+    USING (athlete_id)
+""", islands),
+        "longest_week_streak": over_clean("""
+SELECT a.athlete_id, coalesce(b.n, 0) AS max_weeks, b.s AS start_date, CAST(b.e + 6 AS DATE) AS end_date
+FROM athletes a LEFT JOIN (
+    SELECT athlete_id, arg_min(n, (-n, s)) AS n, arg_min(s, (-n, s)) AS s, arg_min(e, (-n, s)) AS e
+    FROM week_runs GROUP BY athlete_id) b USING (athlete_id)
+""", islands),
+        "current_week_streak": over_clean("""
+SELECT a.athlete_id,
+    CAST(CASE WHEN l.e IS NOT NULL AND DATE '2026-10-27' - l.e <= 7 THEN l.n ELSE 0 END AS INTEGER) AS cur_weeks,
+    l.e AS last_week
+FROM athletes a LEFT JOIN (SELECT athlete_id, max(e) AS e, arg_max(n, e) AS n FROM week_runs GROUP BY athlete_id) l
+    USING (athlete_id)
+""", islands),
+    }
+
+
+REFERENCE_SQL = _sql()

@@ -132,6 +132,14 @@ def detail_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
     return details_src.detail_fetch_audit(tables.activity_details(spark, root))
 
 
+def calorie_backfill_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Run after run of the calorie backfill until a run fills nothing."""
+    from ..operators.backfill_rounds import calorie_backfill_rounds as rounds
+    fr = _frames(spark, root)
+    best = details_src.latest_success(details_src.read_activity_details(tables.activity_details(spark, root)))
+    return rounds(fr.cached, fr.ok, best)
+
+
 def refresh_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-athlete account of one refresh: status, rows written and the
     origin of every calorie value."""

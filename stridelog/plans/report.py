@@ -209,3 +209,15 @@ def approx_active_days(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_active_athletes(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_monthly_active_athletes(_clean(spark, root))
+
+
+# --- learned estimates --------------------------------------------------------
+
+def calorie_estimator(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import learning
+    return learning.calorie_estimator(_clean(spark, root))
+
+
+def activity_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import learning
+    return learning.activity_type_classifier(_clean(spark, root))
