@@ -161,3 +161,129 @@ def snapshot_changes(rows: DataFrame, flat: DataFrame, ok: DataFrame) -> DataFra
     return (counts.withColumn("change", change).filter(F.col("change") != "same")
             .select(*keys, "change", F.coalesce(F.col("prev_rows"), F.lit(0)).alias("prev_rows"),
                     F.coalesce(F.col("cur_rows"), F.lit(0)).alias("cur_rows")))
+
+
+# --- reference SQL (DuckDB JSON functions over the raw tables) ----------------
+
+_ELEMENT_JSON = ('[{"id":"BIGINT","name":"VARCHAR","type":"VARCHAR","start_date_local":"VARCHAR",'
+                 '"distance":"DOUBLE","moving_time":"BIGINT","average_speed":"DOUBLE",'
+                 '"total_elevation_gain":"DOUBLE","average_heartrate":"DOUBLE","average_watts":"DOUBLE",'
+                 '"gear_id":"VARCHAR"}]')
+
+FEED_CTES = f"""
+landings AS (SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) END AS jt FROM feed_pages),
+arrays AS (
+    SELECT landing_id, athlete_id, page_no, fetched_at, from_json(payload, '{_ELEMENT_JSON}') AS l
+    FROM (SELECT DISTINCT ON (landing_id) * FROM landings ORDER BY landing_id) WHERE jt = 'ARRAY'),
+elements AS (
+    SELECT landing_id, athlete_id, page_no, fetched_at, CAST(i - 1 AS INTEGER) AS item_no, l[i] AS e
+    FROM arrays, range(1, len(l) + 1) AS t(i)),
+validation AS (
+    SELECT p.athlete_id, p.landings,
+        coalesce(a.activities, 0) AS activities,
+        CASE WHEN p.err THEN 'error' WHEN p.mal THEN 'malformed' WHEN coalesce(a.activities, 0) = 0 THEN 'empty'
+             ELSE 'ok' END AS status,
+        p.message
+    FROM (SELECT athlete_id, count(DISTINCT landing_id) AS landings,
+                 bool_or(http_status <> 200 OR jt = 'OBJECT') AS err, bool_or(jt IS NULL) AS mal,
+                 arg_min_null(CASE WHEN jt = 'OBJECT' THEN json_extract_string(payload, '$.message') END,
+                              (fetched_at, landing_id)) FILTER (WHERE jt = 'OBJECT') AS message
+          FROM landings GROUP BY athlete_id) p
+    LEFT JOIN (SELECT athlete_id, count(DISTINCT e.id) AS activities FROM elements GROUP BY athlete_id) a
+        USING (athlete_id)),
+ok AS (SELECT athlete_id FROM validation WHERE status = 'ok'),
+flat AS (
+    SELECT athlete_id, e.id AS activity_id,
+        arg_max_null(replace(replace(e.start_date_local, 'T', ' '), 'Z', ''), k) AS started,
+        arg_max_null(e.start_date_local, k) AS start_date_local,
+        arg_max_null(e.name, k) AS name, arg_max_null(e.type, k) AS api_type,
+        arg_max_null(e.distance / 1000.0, k) AS distance_km,
+        arg_max_null(coalesce(e.total_elevation_gain, 0.0), k) AS elevation_m,
+        arg_max_null(e.moving_time, k) AS moving_s, arg_max_null(e.average_speed * 3.6, k) AS avg_speed_kmh,
+        arg_max_null(e.average_heartrate, k) AS avg_hr, arg_max_null(e.average_watts, k) AS avg_watts,
+        arg_max_null(e.gear_id, k) AS gear_id
+    FROM (SELECT *, (fetched_at, page_no, item_no) AS k FROM elements)
+    GROUP BY athlete_id, e.id),
+typed AS (
+    SELECT f.*, coalesce(st.label, f.api_type) AS activity_type
+    FROM flat f LEFT JOIN sport_types st ON st.api_type = f.api_type),
+resolved AS (
+    SELECT t.*, CASE WHEN t.gear_id IS NULL OR t.gear_id = '' THEN '' WHEN g.gear_name IS NOT NULL THEN g.gear_name
+                     ELSE t.gear_id END AS gear_resolved
+    FROM typed t LEFT JOIN gear_catalog g ON g.gear_id = t.gear_id),
+geared AS (
+    SELECT r.*, CAST(strptime(r.started, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS started_at,
+        coalesce((SELECT arg_max(p.gear_name, (p.valid_from, p.period_id)) FROM gear_periods p
+                  WHERE p.athlete_id = r.athlete_id AND p.activity_type = r.activity_type
+                    AND r.activity_type IN ('Fietsrit', 'Virtuele fietsrit')
+                    AND p.valid_from <= strptime(r.started, '%Y-%m-%d %H:%M:%S')
+                    AND (p.valid_to IS NULL OR strptime(r.started, '%Y-%m-%d %H:%M:%S') < p.valid_to)),
+                 r.gear_resolved) AS gear
+    FROM resolved r),
+cache AS (
+    SELECT athlete_id, started, max(v) AS v FROM (
+        SELECT athlete_id, started,
+            CASE WHEN regexp_full_match(regexp_replace(calories, '^\\s+|\\s+$', '', 'g'),
+                                        '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(regexp_replace(calories, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS v
+        FROM activity_rows) WHERE v > 0 AND isfinite(v) GROUP BY ALL),
+cached AS (
+    SELECT g.*, coalesce(c.v, 0) AS cached_calories
+    FROM geared g LEFT JOIN cache c ON c.athlete_id = g.athlete_id AND c.started = g.started),
+candidates AS (
+    SELECT athlete_id, activity_id, CAST(r AS INTEGER) AS rank FROM (
+        SELECT athlete_id, activity_id,
+            row_number() OVER (PARTITION BY athlete_id ORDER BY start_date_local DESC, activity_id DESC) AS r
+        FROM cached WHERE cached_calories = 0 AND athlete_id IN (SELECT athlete_id FROM ok)) WHERE r <= 80),
+best_detail AS (
+    SELECT athlete_id, activity_id,
+        arg_max_null(c, (fetched_at, c IS NOT NULL, coalesce(c, 0))) AS detail_calories
+    FROM (SELECT *, TRY_CAST(json_extract(body, '$.calories') AS DOUBLE) AS c FROM activity_details
+          WHERE http_status = 200) GROUP BY ALL),
+enriched AS (
+    SELECT c.*,
+        CASE WHEN c.cached_calories > 0 THEN c.cached_calories
+             WHEN k.activity_id IS NOT NULL AND b.activity_id IS NOT NULL THEN coalesce(b.detail_calories, 0)
+             ELSE 0 END AS calories
+    FROM cached c
+    LEFT JOIN candidates k ON k.athlete_id = c.athlete_id AND k.activity_id = c.activity_id
+    LEFT JOIN best_detail b ON b.athlete_id = c.athlete_id AND b.activity_id = c.activity_id
+    WHERE c.athlete_id IN (SELECT athlete_id FROM ok))"""
+
+
+def _feed_sql(select_sql: str) -> str:
+    return f"WITH {FEED_CTES.strip()}\n{select_sql}"
+
+
+REFERENCE_SQL = {
+    "read_feed_pages": _feed_sql("""
+SELECT landing_id, athlete_id, page_no, fetched_at, item_no, e.id AS activity_id, e.name AS name, e.type AS api_type,
+    e.start_date_local AS start_date_local, e.distance AS distance, e.moving_time AS moving_time,
+    e.average_speed AS average_speed, e.total_elevation_gain AS total_elevation_gain,
+    e.average_heartrate AS average_heartrate, e.average_watts AS average_watts, e.gear_id AS gear_id
+FROM elements"""),
+    "validate_feed_pages": _feed_sql("SELECT * FROM validation"),
+    "flatten_activities": _feed_sql("""
+SELECT athlete_id, activity_id, started, name, api_type, distance_km, elevation_m, moving_s, avg_speed_kmh, avg_hr,
+    avg_watts, gear_id FROM flat"""),
+    "translate_types": _feed_sql("SELECT athlete_id, activity_id, api_type, activity_type FROM typed"),
+    "resolve_gear_names": _feed_sql("SELECT athlete_id, activity_id, gear_id, gear_resolved AS gear FROM resolved"),
+    "assign_gear_by_date": _feed_sql(
+        "SELECT athlete_id, activity_id, activity_type, started_at, gear_resolved, gear FROM geared"),
+    "carry_forward_calories": _feed_sql(
+        "SELECT athlete_id, activity_id, started, cached_calories FROM cached"),
+    "backfill_candidates": _feed_sql("SELECT * FROM candidates"),
+    "enrich_calories": _feed_sql("SELECT athlete_id, activity_id, calories FROM enriched"),
+    "refresh_snapshot": _feed_sql("""
+SELECT athlete_id, activity_id, started, name, activity_type, distance_km, elevation_m, moving_s, avg_speed_kmh,
+    avg_hr, avg_watts, gear, calories FROM enriched"""),
+    "latest_activities": _feed_sql("""
+SELECT athlete_id, activity_id, started, CAST(r AS INTEGER) AS feed_rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY start_date_local DESC, activity_id DESC) AS r
+    FROM flat) WHERE r <= 1600"""),
+    "unresolved_gear_ids": _feed_sql("""
+SELECT f.athlete_id, f.gear_id, count(*) AS activities, bool_or(g.gear_id IS NOT NULL) AS in_catalog
+FROM flat f LEFT JOIN gear_catalog g ON g.gear_id = f.gear_id
+WHERE f.gear_id IS NOT NULL AND f.gear_id <> '' AND g.gear_name IS NULL
+GROUP BY f.athlete_id, f.gear_id"""),
+}

@@ -43,3 +43,23 @@ def detail_fetch_audit(details: DataFrame) -> DataFrame:
         F.sum("n").alias("requests"), F.sum("ok").alias("ok"), F.sum("nf").alias("not_found"),
         F.sum("rl").alias("rate_limited"), F.sum("wc").alias("with_calories"),
         F.count(F.lit(1)).alias("activities"), F.count_if(F.col("n") > 1).alias("refetched"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+REFERENCE_SQL = {
+    "read_activity_details": """
+SELECT activity_id, athlete_id, fetched_at, http_status,
+    CASE WHEN http_status = 200 THEN TRY_CAST(json_extract(body, '$.calories') AS DOUBLE) END AS calories,
+    json_extract_string(body, '$.message') AS message, json_extract_string(body, '$.device_name') AS device_name
+FROM activity_details""",
+    "detail_fetch_audit": """
+SELECT athlete_id, count(*) AS requests, count(*) FILTER (WHERE http_status = 200) AS ok,
+    count(*) FILTER (WHERE http_status = 404) AS not_found, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+    count(*) FILTER (WHERE http_status = 200 AND json_extract(body, '$.calories') IS NOT NULL
+                     AND json_type(json_extract(body, '$.calories')) <> 'NULL') AS with_calories,
+    count(DISTINCT activity_id) AS activities,
+    (SELECT count(*) FROM (SELECT activity_id FROM activity_details d2 WHERE d2.athlete_id = d.athlete_id
+                           GROUP BY activity_id HAVING count(*) > 1)) AS refetched
+FROM activity_details d GROUP BY athlete_id""",
+}
