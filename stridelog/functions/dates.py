@@ -1,21 +1,24 @@
-"""Reading start-time texts: Dutch day-month-year forms and ISO forms."""
+"""Reading start-time texts: Dutch day-month-year forms and ISO forms.
+
+The stripped text and the day-month-year tokens are computed once per row
+and shared by both readings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
 from ..rules import DUTCH_MONTHS
-from .text import strip
+from .text import let, strip
 
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _DIGITS = r"^[0-9]+$"
 
 
 def _month_number(abbrev: Column, months: list[str]) -> Column:
-    expr = F.lit(1)
-    for i in range(len(months) - 1, -1, -1):
-        expr = F.when(abbrev == months[i], F.lit(i + 1)).otherwise(expr)
-    return expr
+    """1-12 for a known abbreviation, else 1 (January)."""
+    lookup = F.create_map(*[x for i, m in enumerate(months) for x in (F.lit(m), F.lit(i + 1))])
+    return F.coalesce(F.try_element_at(lookup, abbrev), F.lit(1))
 
 
 def dmy_tokens(col: Column) -> Column:
@@ -24,42 +27,54 @@ def dmy_tokens(col: Column) -> Column:
     return F.split(strip(cleaned), r"\s+")
 
 
-def dmy_applies(col: Column) -> Column:
-    """True when the text has at least three tokens and tokens 1 and 3 are digits."""
-    tokens = dmy_tokens(col)
-    return (F.coalesce(
-        (F.size(tokens) >= 3)
-        & F.get(tokens, 0).rlike(_DIGITS)
-        & F.get(tokens, 2).rlike(_DIGITS), F.lit(False)))
+def dmy_applies_tokens(tokens: Column) -> Column:
+    """At least three tokens, and tokens 1 and 3 are all digits."""
+    return F.coalesce((F.size(tokens) >= 3) & F.get(tokens, 0).rlike(_DIGITS) & F.get(tokens, 2).rlike(_DIGITS),
+                      F.lit(False))
 
 
-def parse_dmy(col: Column, months: list[str] = DUTCH_MONTHS) -> Column:
+def dmy_from_tokens(tokens: Column, months: list[str] = DUTCH_MONTHS) -> Column:
     """'4 mrt. 2025, 08:15' -> 2025-03-04 12:00 (unknown month -> January)."""
-    tokens = dmy_tokens(col)
     day = F.get(tokens, 0).try_cast("int")
     year = F.get(tokens, 2).try_cast("int")
     month = _month_number(F.substring(F.get(tokens, 1), 1, 3), months)
     return F.try_make_timestamp_ntz(year, month, day, F.lit(12), F.lit(0), F.lit(0))
 
 
-def parse_iso(col: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd' (midnight)."""
-    text = strip(col)
+def iso_from_text(text: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd' (midnight),
+    from stripped text; fixed positions once the pattern matched."""
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+    has_time = F.length(text) == 19
+    hour = F.when(has_time, num(12, 2)).otherwise(0)
+    minute = F.when(has_time, num(15, 2)).otherwise(0)
+    second = F.when(has_time, num(18, 2)).otherwise(0)
+    valid_clock = (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(text.rlike(ISO_PATTERN) & valid_clock,
+                  F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), hour, minute, second))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
 
-    has_time = part(4) != ""
-    valid_clock = ~has_time | ((part(5).cast("int") < 24) & (part(6).cast("int") < 60) & (part(7).cast("int") < 60))
-    return F.when(
-        text.rlike(ISO_PATTERN) & valid_clock,
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            F.when(has_time, part(5).cast("int")).otherwise(0),
-            F.when(has_time, part(6).cast("int")).otherwise(0),
-            F.when(has_time, part(7).cast("int")).otherwise(0)))
+def _start_from(parts: Column, months: list[str]) -> Column:
+    tokens, stripped = parts["tokens"], parts["text"]
+    return F.when(dmy_applies_tokens(tokens), dmy_from_tokens(tokens, months)).otherwise(iso_from_text(stripped))
 
 
 def parse_start(col: Column, months: list[str] = DUTCH_MONTHS) -> Column:
-    """Start time of a snapshot row, or null when the text cannot be read."""
-    return F.when(dmy_applies(col), parse_dmy(col, months)).otherwise(parse_iso(col))
+    """The start time of ``col``, or null when it cannot be read.  The
+    stripped text and its tokens are computed once per row."""
+    parts = F.struct(strip(col).alias("text"), dmy_tokens(col).alias("tokens"))
+    return let(parts, lambda p: _start_from(p, months))
+
+
+def start_reason(col: Column) -> Column:
+    """Why a start text cannot be read: blank, impossible_date or unrecognised."""
+    parts = F.struct(strip(col).alias("text"), dmy_tokens(col).alias("tokens"))
+    return let(parts, lambda p: F.when(col.isNull() | (p["text"] == ""), F.lit("blank"))
+               .when(dmy_applies_tokens(p["tokens"]), F.lit("impossible_date"))
+               .otherwise(F.lit("unrecognised")))
+
+
+def parse_iso(col: Column) -> Column:
+    """ISO start text of a feed record."""
+    return let(strip(col), iso_from_text)

@@ -1,4 +1,8 @@
-"""Parsing measure texts into doubles."""
+"""Parsing measure texts into doubles.
+
+Each parser works on text that was stripped once into its own column, so
+the regular expressions run once per value; the checks that follow only
+reference that column."""
 
 from __future__ import annotations
 
@@ -9,20 +13,37 @@ from .text import strip
 # A plain decimal number: optional sign, digits with at most one point,
 # optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INF = float("inf")
+
+
+def measure_text(col: Column) -> Column:
+    """Text of a core measure: decimal commas become points, edges stripped."""
+    return strip(F.replace(col, F.lit(","), F.lit(".")))
+
+
+def plain_text(col: Column) -> Column:
+    """Text of an optional measure (no comma repair), edges stripped."""
+    return strip(col)
+
+
+def read_decimal(text: Column) -> Column:
+    """A stripped text read as a double when it is a plain decimal number."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when finite, else null (NaN compares above infinity in Spark)."""
+    return F.when(F.abs(value) < _INF, value)
 
 
 def parse_number(col: Column) -> Column:
-    """Read ``col`` as a finite double, or null when it is not a plain number."""
-    text = strip(col)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    """One-shot form for single use: ``col`` as a finite double or null."""
+    return finite(read_decimal(strip(col)))
 
 
 def parse_measure(col: Column) -> Column:
-    """Decimal commas become points, then anything unreadable becomes 0."""
     return F.coalesce(parse_number(F.replace(col, F.lit(","), F.lit("."))), F.lit(0.0))
 
 
 def parse_optional(col: Column) -> Column:
-    """No comma repair; unreadable text becomes null (heart rate, watts)."""
     return parse_number(col)

@@ -23,23 +23,29 @@ OPTIONAL_MEASURES = ["avg_hr", "avg_watts"]
 
 def coerce_numerics(rows: DataFrame) -> DataFrame:
     """Measure texts -> doubles.  The five core measures repair decimal commas
-    and fall back to 0; heart rate and watts are read as-is or become null."""
-    out = rows.withColumns({new: numbers.parse_measure(F.col(old)) for old, new in MEASURES})
-    out = out.withColumns({c: numbers.parse_optional(F.col(c)) for c in OPTIONAL_MEASURES})
-    return out.drop(*[old for old, new in MEASURES if old != new])
+    and fall back to 0; heart rate and watts are read as-is or become null.
+    Each text is stripped once into a helper column before it is read."""
+    texts = {f"_txt_{new}": numbers.measure_text(F.col(old)) for old, new in MEASURES}
+    texts.update({f"_txt_{c}": numbers.plain_text(F.col(c)) for c in OPTIONAL_MEASURES})
+    staged = rows.withColumns(texts)
+    values = {new: numbers.read_decimal(F.col(f"_txt_{new}")) for _, new in MEASURES}
+    values.update({c: numbers.read_decimal(F.col(f"_txt_{c}")) for c in OPTIONAL_MEASURES})
+    read = staged.drop(*[old for old, new in MEASURES if old != new]).withColumns(values)
+    final = {new: F.coalesce(numbers.finite(F.col(new)), F.lit(0.0)) for _, new in MEASURES}
+    final.update({c: numbers.finite(F.col(c)) for c in OPTIONAL_MEASURES})
+    return read.withColumns(final).drop(*texts.keys())
 
 
 def normalize_timestamps(rows: DataFrame, months: list[str] = R.DUTCH_MONTHS,
                          keep_unreadable: bool = False) -> DataFrame:
     """Add ``started_at`` read from ``started``; rows that cannot be read are
     dropped (or kept with a null start when ``keep_unreadable``)."""
-    out = rows.withColumn("started_at", dates.parse_start(F.col("started"), months))
+    out = text.with_settled_column(rows, "started_at", dates.parse_start(F.col("started"), months))
     return out if keep_unreadable else out.filter(F.col("started_at").isNotNull())
 
 
-def category_expr(type_col, name_col, rules=R.CATEGORY_RULES, fallback=R.FALLBACK_CATEGORY):
-    t = F.lower(text.strip(type_col))
-    n = F.lower(text.strip(name_col))
+def category_expr(t, n, rules=R.CATEGORY_RULES, fallback=R.FALLBACK_CATEGORY):
+    """Category from lower-cased, stripped type ``t`` and name ``n`` columns."""
     expr = F.lit(fallback)
     for label, type_words, name_words in reversed(rules):
         expr = F.when(text.contains_any(t, type_words) | text.contains_any(n, name_words), F.lit(label)).otherwise(expr)
@@ -48,7 +54,9 @@ def category_expr(type_col, name_col, rules=R.CATEGORY_RULES, fallback=R.FALLBAC
 
 def classify_activities(rows: DataFrame, rules=R.CATEGORY_RULES, fallback: str = R.FALLBACK_CATEGORY) -> DataFrame:
     """Add ``category``: the first keyword rule matching type or name."""
-    return rows.withColumn("category", category_expr(F.col("activity_type"), F.col("name"), rules, fallback))
+    staged = rows.withColumns({"_t": F.lower(text.strip(F.col("activity_type"))),
+                               "_n": F.lower(text.strip(F.col("name")))})
+    return staged.withColumn("category", category_expr(F.col("_t"), F.col("_n"), rules, fallback)).drop("_t", "_n")
 
 
 def add_calendar_fields(clean: DataFrame) -> DataFrame:
@@ -90,22 +98,20 @@ def normalize_speed_units(rows: DataFrame, speed_unit: str = "auto",
         F.when(F.col("converted"), F.col("avg_speed") * R.MS_TO_KMH).otherwise(F.col("avg_speed")))
 
 
-def canonical_gear_expr(gear_col, category_col, started_col,
-                        renames=R.GEAR_RENAMES, cutover=R.GEAR_CUTOVER):
-    g = F.when(gear_col.isNull() | gear_col.isin("nan", "None"), F.lit("")).otherwise(gear_col)
-    g = text.strip(g)
+def canonicalize_gear(clean: DataFrame, renames=R.GEAR_RENAMES, cutover=R.GEAR_CUTOVER) -> DataFrame:
+    """Keep the text in ``gear_raw`` and replace ``gear`` by its canonical
+    name: 'nan'/'None'/null become empty, edges are stripped, the rename
+    rules apply in order, rides from the cut-over date take its gear, and
+    empty becomes null."""
+    raw = F.col("gear_raw")
+    staged = clean.withColumn("gear_raw", F.col("gear")).withColumn(
+        "_g", text.strip(F.when(raw.isNull() | raw.isin("nan", "None"), F.lit("")).otherwise(raw)))
+    g = F.col("_g")
     for needle, replacement in renames:
-        g = F.when(F.lower(g).contains(needle), F.lit(replacement)).otherwise(g)
+        staged = staged.withColumn("_g", F.when(F.lower(g).contains(needle), F.lit(replacement)).otherwise(g))
     since, category, label = cutover
-    g = F.when((category_col == category) & (started_col >= F.lit(since)), F.lit(label)).otherwise(g)
-    return F.when(g != "", g)
-
-
-def canonicalize_gear(clean: DataFrame, renames=R.GEAR_RENAMES, cutover=R.GEAR_CUTOVER) -> DataFrame:
-    """Keep the text in ``gear_raw`` and replace ``gear`` by its canonical name."""
-    return (clean.withColumn("gear_raw", F.col("gear"))
-            .withColumn("gear", canonical_gear_expr(F.col("gear_raw"), F.col("category"), F.col("started_at"),
-                                                    renames, cutover)))
+    g = F.when((F.col("category") == category) & (F.col("started_at") >= F.lit(since)), F.lit(label)).otherwise(g)
+    return staged.withColumn("gear", F.when(g != "", g)).drop("_g")
 
 
 def zone_expr(hr_col, zones=R.HR_ZONES, top=R.TOP_ZONE, unknown=R.UNKNOWN_ZONE):
@@ -139,29 +145,29 @@ def clean_activities(rows: DataFrame, speed_unit: str = "auto", months: list[str
 
 def rejected_rows(rows: DataFrame, months: list[str] = R.DUTCH_MONTHS) -> DataFrame:
     """Snapshot rows whose start cannot be read, with the reason."""
-    started = F.col("started")
-    parsed = dates.parse_start(started, months)
-    reason = (F.when(text.is_blank(started), F.lit("blank"))
-              .when(dates.dmy_applies(started), F.lit("impossible_date"))
-              .otherwise(F.lit("unrecognised")))
-    return rows.filter(parsed.isNull()).withColumn("reason", reason)
+    staged = text.with_settled_column(rows, "_start", dates.parse_start(F.col("started"), months))
+    return (staged.filter(F.col("_start").isNull())
+            .withColumn("reason", dates.start_reason(F.col("started"))).drop("_start"))
 
 
 def snapshot_quality_report(rows: DataFrame, months: list[str] = R.DUTCH_MONTHS) -> DataFrame:
     """Per-athlete counts of duplicate lines, unreadable dates, numbers and
     heart rates, and start times shared by different rows."""
     cols = rows.columns
+    texts = {f"_txt_{old}": numbers.measure_text(F.col(old)) for old, _ in MEASURES}
+    texts["_txt_hr"] = numbers.plain_text(F.col("avg_hr"))
+    staged = rows.withColumns(texts)
     bad_number = None
     for old, _ in MEASURES:
-        c = F.col(old)
-        hit = ~text.is_blank(c) & numbers.parse_number(F.replace(c, F.lit(","), F.lit("."))).isNull()
+        t = F.col(f"_txt_{old}")
+        hit = (t != "") & numbers.finite(numbers.read_decimal(t)).isNull()
         bad_number = hit if bad_number is None else (bad_number | hit)
-    hr = F.col("avg_hr")
-    flagged = rows.select(
+    hr = F.col("_txt_hr")
+    flagged = staged.select(
         "athlete_id",
         dates.parse_start(F.col("started"), months).alias("_start"),
         bad_number.alias("_bad_number"),
-        (~text.is_blank(hr) & numbers.parse_optional(hr).isNull()).alias("_bad_hr"),
+        ((hr != "") & numbers.finite(numbers.read_decimal(hr)).isNull()).alias("_bad_hr"),
         F.struct(*cols).alias("_row"))
     per_row = flagged.groupBy("athlete_id").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has task
+    slots (a small file or one large row group), so the text parsing that
+    follows runs on every core.  Inputs already split finer pass unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{root}/{name}.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def activity_rows(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "activity_rows")
+    return spread(load(spark, root, "activity_rows"))
 
 
 def feed_pages(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "feed_pages")
+    return spread(load(spark, root, "feed_pages"))
 
 
 def activity_details(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "activity_details")
+    return spread(load(spark, root, "activity_details"))
 
 
 def athletes(spark: SparkSession, root: str) -> DataFrame:
