@@ -15,6 +15,7 @@ from .. import rules as R
 from ..operators import ingest
 from ..sources import details as details_src
 from ..sources import feed as feed_src
+from ..session import stage
 from ..sources import snapshot_csv, tables
 
 SNAPSHOT_OUTPUT = ["athlete_id", "activity_id", "started", "name", "activity_type", "distance_km", "elevation_m",
@@ -40,9 +41,10 @@ class RefreshFrames:
 
 def refresh_frames(feed: DataFrame, rows: DataFrame, details: DataFrame, catalog: DataFrame,
                    periods: DataFrame, sport_types: DataFrame, budget: int = R.DETAIL_BUDGET) -> RefreshFrames:
-    validation = feed_src.validate_feed_pages(feed)
+    landings = feed_src.classify_landings(feed)
+    validation = stage(feed_src.validate_landings(landings))
     ok = feed_src.ok_athletes(validation)
-    flat = ingest.flatten_activities(feed_src.read_feed_pages(feed, dedupe=False))
+    flat = stage(ingest.flatten_activities(feed_src.elements(landings)))
     typed = ingest.translate_types(flat, sport_types)
     geared = ingest.assign_gear_by_date(ingest.resolve_gear_names(typed, catalog), periods)
     cached = ingest.carry_forward_calories(geared, rows)

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import approx, cleaning, gear, periods, records, streaks, totals
+from ..session import stage
 from ..sources import tables
 
 
@@ -30,6 +31,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_activities(_rows(spark, root))
 
 
+def _shared_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table for jobs whose plan reads it in several branches."""
+    return stage(_clean(spark, root))
+
+
 def _as_of(spark: SparkSession, root: str, as_of: dt.date | None) -> dt.date:
     return as_of or snapshot_date(_rows(spark, root))
 
@@ -96,25 +102,25 @@ def yearly_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparable_period(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    out = periods.comparable_period(_clean(spark, root), _as_of(spark, root, as_of))
+    out = periods.comparable_period(_shared_clean(spark, root), _as_of(spark, root, as_of))
     return out.select("athlete_id", "year", "started_at", "category", "distance_km", "moving_s", "calories",
                       "elevation_m")
 
 
 def yearly_kpi_deltas(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return periods.yearly_kpi_deltas(_clean(spark, root), _as_of(spark, root, as_of))
+    return periods.yearly_kpi_deltas(_shared_clean(spark, root), _as_of(spark, root, as_of))
 
 
 def yearly_kpi_labels(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return periods.yearly_kpi_labels(_clean(spark, root), _as_of(spark, root, as_of))
+    return periods.yearly_kpi_labels(_shared_clean(spark, root), _as_of(spark, root, as_of))
 
 
 def sport_summary(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return periods.sport_summary(_clean(spark, root), _as_of(spark, root, as_of))
+    return periods.sport_summary(_shared_clean(spark, root), _as_of(spark, root, as_of))
 
 
 def monthly_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return periods.monthly_sessions(_clean(spark, root))
+    return periods.monthly_sessions(_shared_clean(spark, root))
 
 
 def weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
@@ -122,11 +128,11 @@ def weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cumulative_distance(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return periods.cumulative_distance(_clean(spark, root), _as_of(spark, root, as_of))
+    return periods.cumulative_distance(_shared_clean(spark, root), _as_of(spark, root, as_of))
 
 
 def athlete_year_overview(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return periods.athlete_year_overview(_clean(spark, root), _as_of(spark, root, as_of))
+    return periods.athlete_year_overview(_shared_clean(spark, root), _as_of(spark, root, as_of))
 
 
 def kpi_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +190,7 @@ def current_week_streak(spark: SparkSession, root: str, as_of: dt.date | None =
 
 
 def streak_summary(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return streaks.streak_summary(_clean(spark, root), tables.athletes(spark, root), _as_of(spark, root, as_of))
+    return streaks.streak_summary(_shared_clean(spark, root), tables.athletes(spark, root), _as_of(spark, root, as_of))
 
 
 def personal_records_yearly(spark: SparkSession, root: str) -> DataFrame:

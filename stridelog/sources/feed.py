@@ -29,17 +29,21 @@ LANDING_COLUMNS = ["landing_id", "athlete_id", "page_no", "fetched_at", "http_st
 
 def classify_landings(feed: DataFrame) -> DataFrame:
     """Add ``kind`` (array, object, malformed or other), ``items`` (the
-    parsed array) and ``message`` (of an error object)."""
+    parsed array) and ``message`` (of an error object).  Each payload is
+    parsed once; the kind then only looks at the parsed column."""
     head = F.regexp_extract(F.col("payload"), r"^\s*(.)", 1)
-    items = F.when(head == "[", F.from_json(F.col("payload"), T.ArrayType(ELEMENT_SCHEMA)))
-    kind = (F.when((head == "[") & items.isNotNull(), F.lit("array"))
-            .when(head == "[", F.lit("malformed"))
+    staged = feed.withColumn("_head", head).withColumn(
+        "items", F.when(F.col("_head") == "[", F.from_json(F.col("payload"), T.ArrayType(ELEMENT_SCHEMA))))
+    is_array = F.col("_head") == "["
+    kind = (F.when(is_array & F.col("items").isNotNull(), F.lit("array"))
+            .when(is_array, F.lit("malformed"))
             .when(F.try_parse_json(F.col("payload")).isNull(), F.lit("malformed"))
-            .when(head == "{", F.lit("object"))
+            .when(F.col("_head") == "{", F.lit("object"))
             .otherwise(F.lit("other")))
-    return (feed.withColumn("items", items).withColumn("kind", kind)
-            .withColumn("message", F.when(F.col("kind") == "object",
-                                          F.from_json(F.col("payload"), ERROR_SCHEMA)["message"])))
+    classified = staged.withColumn("kind", kind)
+    return (classified.withColumn("message", F.when(F.col("kind") == "object",
+                                                    F.from_json(F.col("payload"), ERROR_SCHEMA)["message"]))
+            .drop("_head"))
 
 
 def read_feed_pages(feed: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -47,7 +51,12 @@ def read_feed_pages(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     0-based ``item_no``.  Copies of a landing count once when ``dedupe``."""
     if dedupe:
         feed = feed.dropDuplicates(["landing_id"])
-    parsed = classify_landings(feed).filter(F.col("kind") == "array")
+    return elements(classify_landings(feed))
+
+
+def elements(landings: DataFrame) -> DataFrame:
+    """Activity elements of already classified landings."""
+    parsed = landings.filter(F.col("kind") == "array")
     exploded = parsed.select(*LANDING_COLUMNS, F.posexplode("items").alias("item_no", "e"))
     return exploded.select(
         "landing_id", "athlete_id", "page_no", "fetched_at", F.col("item_no").cast("int"),
@@ -72,7 +81,11 @@ def validate_feed_pages(feed: DataFrame) -> DataFrame:
     error: a non-200 landing or an error object; malformed: a payload that is
     not valid JSON; empty: no activity at all; else ok.  ``message`` is that
     of the earliest error object (ties: lowest landing id)."""
-    landings = classify_landings(feed)
+    return validate_landings(classify_landings(feed))
+
+
+def validate_landings(landings: DataFrame) -> DataFrame:
+    """``validate_feed_pages`` over already classified landings."""
     per = landings.groupBy("athlete_id").agg(
         F.countDistinct("landing_id").alias("landings"),
         F.max((F.col("http_status") != 200) | (F.col("kind") == "object")).alias("_error"),
