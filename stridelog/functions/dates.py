@@ -45,12 +45,12 @@ def iso_from_text(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd' (midnight),
     from stripped text; fixed positions once the pattern matched."""
     def num(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
     has_time = F.length(text) == 19
     hour = F.when(has_time, num(12, 2)).otherwise(0)
     minute = F.when(has_time, num(15, 2)).otherwise(0)
     second = F.when(has_time, num(18, 2)).otherwise(0)
-    valid_clock = (hour < 24) & (minute < 60) & (second < 60)
+    valid_clock = F.coalesce((hour < 24) & (minute < 60) & (second < 60), F.lit(False))
     return F.when(text.rlike(ISO_PATTERN) & valid_clock,
                   F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), hour, minute, second))
 

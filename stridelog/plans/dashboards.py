@@ -30,6 +30,15 @@ def clean_table(spark: SparkSession, rows: DataFrame, out_root: str | None) -> D
     return spark.read.parquet(f"{out_root}/clean").select(*cleaning.CLEAN_COLUMNS)
 
 
+def write_logbook(book: DataFrame, path: str) -> None:
+    """Write the logbook with every athlete-year in newest-first order:
+    range partitioning keeps each file a contiguous, sorted key range, and
+    a hot athlete-year spans several files instead of one task."""
+    keys = ["athlete_id", "year", "position"]
+    (book.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").parquet(path))
+
+
 def year_report_panels(clean: DataFrame, athletes: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
     return {
         "kpis": periods.yearly_kpi_deltas(clean, as_of),
@@ -56,7 +65,10 @@ def year_report(spark: SparkSession, root: str, out_root: str | None = None,
     clean = clean_table(spark, rows, out_root)
     if out_root:
         for name, panel in year_report_panels(clean, tables.athletes(spark, root), as_of).items():
-            panel.write.mode("overwrite").parquet(f"{out_root}/panels/{name}")
+            if name == "logbook":
+                write_logbook(panel, f"{out_root}/panels/{name}")
+            else:
+                panel.write.mode("overwrite").parquet(f"{out_root}/panels/{name}")
     overview = periods.athlete_year_overview(clean, as_of)
     label_cols = periods.yearly_kpi_labels(clean, as_of)
     return overview.join(label_cols, ["athlete_id", "year"], "left")
