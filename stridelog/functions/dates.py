@@ -15,10 +15,11 @@ ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _DIGITS = r"^[0-9]+$"
 
 
-def _month_number(abbrev: Column, months: list[str]) -> Column:
-    """1-12 for a known abbreviation, else 1 (January)."""
+def _month_number(abbrev: Column, months: list[str], strict: bool = False) -> Column:
+    """1-12 for a known abbreviation; else 1 (January), or null when ``strict``."""
     lookup = F.create_map(*[x for i, m in enumerate(months) for x in (F.lit(m), F.lit(i + 1))])
-    return F.coalesce(F.try_element_at(lookup, abbrev), F.lit(1))
+    found = F.try_element_at(lookup, abbrev)
+    return found if strict else F.coalesce(found, F.lit(1))
 
 
 def dmy_tokens(col: Column) -> Column:
@@ -33,11 +34,12 @@ def dmy_applies_tokens(tokens: Column) -> Column:
                       F.lit(False))
 
 
-def dmy_from_tokens(tokens: Column, months: list[str] = DUTCH_MONTHS) -> Column:
-    """'4 mrt. 2025, 08:15' -> 2025-03-04 12:00 (unknown month -> January)."""
+def dmy_from_tokens(tokens: Column, months: list[str] = DUTCH_MONTHS, strict_months: bool = False) -> Column:
+    """'4 mrt. 2025, 08:15' -> 2025-03-04 12:00 (unknown month -> January,
+    or unreadable with ``strict_months``)."""
     day = F.get(tokens, 0).try_cast("int")
     year = F.get(tokens, 2).try_cast("int")
-    month = _month_number(F.substring(F.get(tokens, 1), 1, 3), months)
+    month = _month_number(F.substring(F.get(tokens, 1), 1, 3), months, strict_months)
     return F.try_make_timestamp_ntz(year, month, day, F.lit(12), F.lit(0), F.lit(0))
 
 
@@ -55,16 +57,17 @@ def iso_from_text(text: Column) -> Column:
                   F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), hour, minute, second))
 
 
-def _start_from(parts: Column, months: list[str]) -> Column:
+def _start_from(parts: Column, months: list[str], strict_months: bool) -> Column:
     tokens, stripped = parts["tokens"], parts["text"]
-    return F.when(dmy_applies_tokens(tokens), dmy_from_tokens(tokens, months)).otherwise(iso_from_text(stripped))
+    return F.when(dmy_applies_tokens(tokens), dmy_from_tokens(tokens, months, strict_months)).otherwise(
+        iso_from_text(stripped))
 
 
-def parse_start(col: Column, months: list[str] = DUTCH_MONTHS) -> Column:
+def parse_start(col: Column, months: list[str] = DUTCH_MONTHS, strict_months: bool = False) -> Column:
     """The start time of ``col``, or null when it cannot be read.  The
     stripped text and its tokens are computed once per row."""
     parts = F.struct(strip(col).alias("text"), dmy_tokens(col).alias("tokens"))
-    return let(parts, lambda p: _start_from(p, months))
+    return let(parts, lambda p: _start_from(p, months, strict_months))
 
 
 def start_reason(col: Column) -> Column:

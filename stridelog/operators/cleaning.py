@@ -37,10 +37,12 @@ def coerce_numerics(rows: DataFrame) -> DataFrame:
 
 
 def normalize_timestamps(rows: DataFrame, months: list[str] = R.DUTCH_MONTHS,
-                         keep_unreadable: bool = False) -> DataFrame:
+                         keep_unreadable: bool = False, strict_months: bool = False) -> DataFrame:
     """Add ``started_at`` read from ``started``; rows that cannot be read are
-    dropped (or kept with a null start when ``keep_unreadable``)."""
-    out = text.with_settled_column(rows, "started_at", dates.parse_start(F.col("started"), months))
+    dropped (or kept with a null start when ``keep_unreadable``).  By default
+    an unknown month name reads as January; ``strict_months`` rejects it."""
+    out = text.with_settled_column(rows, "started_at",
+                                   dates.parse_start(F.col("started"), months, strict_months))
     return out if keep_unreadable else out.filter(F.col("started_at").isNotNull())
 
 

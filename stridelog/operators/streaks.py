@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.calendar import week_start
+from ..functions.calendar import WEEK_START_DAYOFWEEK, week_start
 
 
 def _islands(points: DataFrame, col: str, step_days: int) -> DataFrame:
@@ -26,8 +26,10 @@ def active_dates(clean: DataFrame) -> DataFrame:
     return clean.select("athlete_id", F.to_date("started_at").alias("date")).distinct()
 
 
-def active_weeks(clean: DataFrame) -> DataFrame:
-    return active_dates(clean).select("athlete_id", week_start(F.col("date")).alias("week")).distinct()
+def active_weeks(clean: DataFrame, start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:
+    """Distinct week starts; weeks begin on ``start_dayofweek`` (Spark's
+    dayofweek numbering, Sunday = 1; the default 3 is Tuesday)."""
+    return active_dates(clean).select("athlete_id", week_start(F.col("date"), start_dayofweek).alias("week")).distinct()
 
 
 def _longest(islands: DataFrame) -> DataFrame:
@@ -64,18 +66,22 @@ def current_day_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date, re
     return out.select("athlete_id", cur.cast("int").alias("cur_days"), F.col("last").alias("last_date"))
 
 
-def longest_week_streak(clean: DataFrame, athletes: DataFrame) -> DataFrame:
-    """Longest run of consecutive active weeks; the end is the last week's Monday."""
-    out = _every_athlete(athletes, _longest(_islands(active_weeks(clean), "week", 7)))
+def longest_week_streak(clean: DataFrame, athletes: DataFrame,
+                        start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:
+    """Longest run of consecutive active weeks; the end is the last week's
+    final day (a Monday for the default Tuesday weeks)."""
+    out = _every_athlete(athletes, _longest(_islands(active_weeks(clean, start_dayofweek), "week", 7)))
     return out.select("athlete_id", F.coalesce(F.col("max_len"), F.lit(0)).alias("max_weeks"),
                       "start_date", F.date_add(F.col("end_date"), 6).alias("end_date"))
 
 
-def current_week_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date) -> DataFrame:
+def current_week_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date,
+                        start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:
     """Length of the latest weekly run if its last week starts at most 7 days
     before the ``as_of`` week, else 0."""
-    as_of_week = as_of - dt.timedelta(days=(as_of.isoweekday() - 2) % 7)
-    out = _every_athlete(athletes, _latest(_islands(active_weeks(clean), "week", 7)))
+    as_of_dow = as_of.isoweekday() % 7 + 1
+    as_of_week = as_of - dt.timedelta(days=(as_of_dow - start_dayofweek) % 7)
+    out = _every_athlete(athletes, _latest(_islands(active_weeks(clean, start_dayofweek), "week", 7)))
     live = F.datediff(F.lit(as_of_week), F.col("last")) <= 7
     cur = F.when(F.col("last").isNotNull() & live, F.col("last_len")).otherwise(F.lit(0))
     return out.select("athlete_id", cur.cast("int").alias("cur_weeks"), F.col("last").alias("last_week"))

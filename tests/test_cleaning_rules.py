@@ -84,3 +84,10 @@ def test_gear_rules_in_order(spark):
 def test_duplicate_lines_stay_separate(spark):
     rows = frame(spark, [row(), row(), row(started="junk")])
     assert cleaning.clean_activities(rows).count() == 2
+
+
+def test_strict_months_rejects_unknown_names(spark):
+    rows = frame(spark, [row(started="4 oct 2025", name="a"), row(started="4 okt 2025", name="b")])
+    lenient = {r["name"] for r in cleaning.normalize_timestamps(rows).collect()}
+    strict = {r["name"] for r in cleaning.normalize_timestamps(rows, strict_months=True).collect()}
+    assert lenient == {"a", "b"} and strict == {"b"}

@@ -117,3 +117,12 @@ def test_category_totals_add_up_to_year_totals(spark, small):
     bad = cards.join(periods.yearly_kpis(clean), ["athlete_id", "year"]).filter(
         (F.col("s") != F.col("sessions")) | (F.abs(F.col("m") - F.col("moving_s")) > 1e-6))
     assert bad.count() == 0
+
+
+def test_week_start_is_configurable(spark):
+    clean = _clean(spark, [row(started="2026-03-09 10:00:00"), row(started="2026-03-10 10:00:00")])
+    ath = _athletes(spark, [1])
+    monday_weeks = streaks.longest_week_streak(clean, ath, start_dayofweek=2).first()
+    assert monday_weeks["max_weeks"] == 1 and monday_weeks["start_date"] == dt.date(2026, 3, 9)
+    cur = streaks.current_week_streak(clean, ath, dt.date(2026, 3, 15), start_dayofweek=2).first()
+    assert cur["cur_weeks"] == 1
