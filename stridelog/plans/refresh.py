@@ -142,6 +142,19 @@ def calorie_backfill_rounds(spark: SparkSession, root: str) -> DataFrame:
     return rounds(fr.cached, fr.ok, best)
 
 
+def device_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Activities, km and time per athlete and recording device."""
+    from ..operators import audits
+    parsed = details_src.read_activity_details(tables.activity_details(spark, root))
+    return audits.device_usage(_flat(spark, root), parsed)
+
+
+def gear_catalog_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog gear with its use in the feed."""
+    from ..operators import audits
+    return audits.gear_catalog_usage(_flat(spark, root), tables.gear_catalog(spark, root))
+
+
 def refresh_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-athlete account of one refresh: status, rows written and the
     origin of every calorie value."""
