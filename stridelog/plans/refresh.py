@@ -41,7 +41,7 @@ class RefreshFrames:
 
 def refresh_frames(feed: DataFrame, rows: DataFrame, details: DataFrame, catalog: DataFrame,
                    periods: DataFrame, sport_types: DataFrame, budget: int = R.DETAIL_BUDGET) -> RefreshFrames:
-    landings = feed_src.classify_landings(feed)
+    landings = stage(feed_src.classify_landings(feed).drop("payload"))
     validation = stage(feed_src.validate_landings(landings))
     ok = feed_src.ok_athletes(validation)
     flat = stage(ingest.flatten_activities(feed_src.elements(landings)))

@@ -66,5 +66,10 @@ def stage(df: DataFrame) -> DataFrame:
     Without one the frame is persisted to memory and disk; a lost executor
     then recomputes its partitions from lineage."""
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Persist first, so writing the checkpoint reads the computed rows
+        # instead of computing them a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
