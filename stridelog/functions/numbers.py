@@ -47,3 +47,11 @@ def parse_measure(col: Column) -> Column:
 
 def parse_optional(col: Column) -> Column:
     return parse_number(col)
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of doubles accumulated exactly (as decimals with 12 places), then
+    returned as the nearest double.  Unlike a double sum, the result does not
+    depend on how rows are split over partitions, so rounded labels of a total
+    are the same on every run."""
+    return F.sum(col.cast("decimal(38,12)")).cast("double")

@@ -254,3 +254,36 @@ SELECT athlete_id, started_at, year, CAST(month(started_at) AS INTEGER) AS month
     CAST(CAST(started_at AS DATE) - CAST(((isodow(started_at) - 2 + 7) % 7) AS INTEGER) AS DATE) AS week_start
 FROM clean
 """)
+
+
+def _over_clean_steps(select_sql: str) -> str:
+    """A query over the intermediate CTEs of the clean-table SQL (src, dated,
+    parsed, classified, geared) instead of its final select."""
+    body = "\n".join(line for line in CLEAN_ACTIVITIES_SQL.splitlines() if not line.startswith("--"))
+    prefix = body[:body.rindex("\nSELECT ")]
+    return f"{prefix}\n{select_sql}"
+
+
+NORMALIZE_TIMESTAMPS_SQL = _over_clean_steps("""
+SELECT athlete_id, started, CAST(started_at AS TIMESTAMP) AS started_at FROM dated WHERE started_at IS NOT NULL
+""")
+
+REJECTED_ROWS_SQL = _over_clean_steps("""
+SELECT athlete_id, started, name,
+    CASE WHEN started IS NULL OR st_trim = '' THEN 'blank'
+         WHEN len(tok) >= 3 AND regexp_full_match(tok[1], '[0-9]+') AND regexp_full_match(tok[3], '[0-9]+')
+             THEN 'impossible_date'
+         ELSE 'unrecognised' END AS reason
+FROM dated WHERE started_at IS NULL
+""")
+
+CANONICALIZE_GEAR_SQL = _over_clean_steps("""
+SELECT athlete_id, CAST(started_at AS TIMESTAMP) AS started_at, category, gear_text AS gear_raw, nullif(g1, '') AS gear
+FROM geared
+""")
+
+NORMALIZE_SPEED_UNITS_SQL = _over_clean_steps("""
+SELECT athlete_id, CAST(started_at AS TIMESTAMP) AS started_at, avg_speed AS speed_raw,
+    CASE WHEN converted THEN avg_speed * 3.6 ELSE avg_speed END AS avg_speed_kmh, converted
+FROM geared
+""")

@@ -17,11 +17,16 @@ def by_query() -> dict[str, str]:
         "coerce_numerics": cleaning.COERCE_NUMERICS_SQL,
         "classify_activities": cleaning.CLASSIFY_ACTIVITIES_SQL,
         "hr_zones": cleaning.HR_ZONES_SQL,
+        "normalize_timestamps": cleaning.NORMALIZE_TIMESTAMPS_SQL,
+        "rejected_rows": cleaning.REJECTED_ROWS_SQL,
+        "canonicalize_gear": cleaning.CANONICALIZE_GEAR_SQL,
+        "normalize_speed_units": cleaning.NORMALIZE_SPEED_UNITS_SQL,
         "add_calendar_fields": cleaning.ADD_CALENDAR_FIELDS_SQL,
         "active_years": periods.ACTIVE_YEARS_SQL,
         "yearly_kpis": periods.YEARLY_KPIS_SQL,
         "comparable_period": periods.COMPARABLE_PERIOD_SQL,
         "yearly_kpi_deltas": periods.YEARLY_KPI_DELTAS_SQL,
+        "yearly_kpi_labels": periods.YEARLY_KPI_LABELS_SQL,
         "athlete_year_overview": periods.ATHLETE_YEAR_OVERVIEW_SQL,
         "sport_summary": periods.SPORT_SUMMARY_SQL,
         "monthly_sessions": periods.MONTHLY_SESSIONS_SQL,
