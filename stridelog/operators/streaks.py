@@ -87,18 +87,36 @@ def current_week_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date,
     return out.select("athlete_id", cur.cast("int").alias("cur_weeks"), F.col("last").alias("last_week"))
 
 
-def streak_summary(clean: DataFrame, athletes: DataFrame, as_of: dt.date) -> DataFrame:
-    """All four streak figures per athlete."""
-    cd = current_day_streak(clean, athletes, as_of).select("athlete_id", "cur_days")
-    ld = longest_day_streak(clean, athletes).select(
-        "athlete_id", "max_days", F.col("start_date").alias("max_day_start"), F.col("end_date").alias("max_day_end"))
-    cw = current_week_streak(clean, athletes, as_of).select("athlete_id", "cur_weeks")
-    lw = longest_week_streak(clean, athletes).select(
-        "athlete_id", "max_weeks", F.col("start_date").alias("max_week_start"),
-        F.col("end_date").alias("max_week_end"))
-    return cd.join(ld, "athlete_id").join(cw, "athlete_id").join(lw, "athlete_id").select(
-        "athlete_id", "cur_days", "max_days", "max_day_start", "max_day_end",
-        "cur_weeks", "max_weeks", "max_week_start", "max_week_end")
+def _runs(islands: DataFrame) -> DataFrame:
+    """Longest run (earliest on ties) and latest run per athlete, in one pass."""
+    longest = F.min(F.struct((-F.col("length")).alias("neg"), F.col("start").alias("s"), F.col("end").alias("e")))
+    latest = F.max(F.struct(F.col("end").alias("e"), F.col("length").alias("n")))
+    return islands.groupBy("athlete_id").agg(longest.alias("_b"), latest.alias("_l"))
+
+
+def streak_summary(clean: DataFrame, athletes: DataFrame, as_of: dt.date,
+                   start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:
+    """All four streak figures per athlete.  Day and week islands are built
+    once each; longest and current runs come from the same aggregation."""
+    dates = active_dates(clean)
+    weeks = dates.select("athlete_id", week_start(F.col("date"), start_dayofweek).alias("week")).distinct()
+    days_runs = _runs(_islands(dates, "date", 1)).select(
+        "athlete_id", F.col("_b").alias("db"), F.col("_l").alias("dl"))
+    week_runs = _runs(_islands(weeks, "week", 7)).select(
+        "athlete_id", F.col("_b").alias("wb"), F.col("_l").alias("wl"))
+    as_of_dow = as_of.isoweekday() % 7 + 1
+    as_of_week = as_of - dt.timedelta(days=(as_of_dow - start_dayofweek) % 7)
+    out = athletes.select("athlete_id").join(days_runs, "athlete_id", "left").join(week_runs, "athlete_id", "left")
+    fresh = F.col("dl.e") >= F.lit(as_of - dt.timedelta(days=1))
+    cur_days = F.when(F.col("dl.e").isNull(), F.lit(0)).when(fresh, F.col("dl.n")).otherwise(F.col("dl.n") - 1)
+    live = F.col("wl.e").isNotNull() & (F.datediff(F.lit(as_of_week), F.col("wl.e")) <= 7)
+    return out.select(
+        "athlete_id", cur_days.cast("int").alias("cur_days"),
+        F.coalesce(-F.col("db.neg"), F.lit(0)).cast("int").alias("max_days"),
+        F.col("db.s").alias("max_day_start"), F.col("db.e").alias("max_day_end"),
+        F.when(live, F.col("wl.n")).otherwise(F.lit(0)).cast("int").alias("cur_weeks"),
+        F.coalesce(-F.col("wb.neg"), F.lit(0)).cast("int").alias("max_weeks"),
+        F.col("wb.s").alias("max_week_start"), F.date_add(F.col("wb.e"), 6).alias("max_week_end"))
 
 
 # --- reference SQL (DuckDB), as_of 2026-10-31 ---------------------------------
