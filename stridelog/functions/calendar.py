@@ -20,3 +20,9 @@ def iso_weekday(ts_col: Column) -> Column:
 
 def month_start(ts_col: Column) -> Column:
     return F.trunc(F.to_date(ts_col), "month")
+
+
+def as_date(value) -> Column:
+    """A report date given as a ``datetime.date`` or as a date Column (for
+    example a scalar subquery over the data)."""
+    return value if isinstance(value, Column) else F.lit(value).cast("date")

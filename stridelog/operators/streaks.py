@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.calendar import WEEK_START_DAYOFWEEK, week_start
+from ..functions.calendar import WEEK_START_DAYOFWEEK, as_date, week_start
 
 
 def _islands(points: DataFrame, col: str, step_days: int) -> DataFrame:
@@ -56,11 +56,11 @@ def longest_day_streak(clean: DataFrame, athletes: DataFrame) -> DataFrame:
                       "start_date", "end_date")
 
 
-def current_day_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date, reset_lapsed: bool = False) -> DataFrame:
+def current_day_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date | Column, reset_lapsed: bool = False) -> DataFrame:
     """Length of the latest daily run.  A run that ended before ``as_of`` - 1
     counts one short (``reset_lapsed`` gives 0 instead)."""
     out = _every_athlete(athletes, _latest(_islands(active_dates(clean), "date", 1)))
-    fresh = F.col("last") >= F.lit(as_of - dt.timedelta(days=1))
+    fresh = F.col("last") >= F.date_sub(as_date(as_of), 1)
     lapsed = F.lit(0) if reset_lapsed else F.col("last_len") - 1
     cur = F.when(F.col("last").isNull(), F.lit(0)).when(fresh, F.col("last_len")).otherwise(lapsed)
     return out.select("athlete_id", cur.cast("int").alias("cur_days"), F.col("last").alias("last_date"))
@@ -75,14 +75,13 @@ def longest_week_streak(clean: DataFrame, athletes: DataFrame,
                       "start_date", F.date_add(F.col("end_date"), 6).alias("end_date"))
 
 
-def current_week_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date,
+def current_week_streak(clean: DataFrame, athletes: DataFrame, as_of: dt.date | Column,
                         start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:
     """Length of the latest weekly run if its last week starts at most 7 days
     before the ``as_of`` week, else 0."""
-    as_of_dow = as_of.isoweekday() % 7 + 1
-    as_of_week = as_of - dt.timedelta(days=(as_of_dow - start_dayofweek) % 7)
+    as_of_week = week_start(as_date(as_of), start_dayofweek)
     out = _every_athlete(athletes, _latest(_islands(active_weeks(clean, start_dayofweek), "week", 7)))
-    live = F.datediff(F.lit(as_of_week), F.col("last")) <= 7
+    live = F.datediff(as_of_week, F.col("last")) <= 7
     cur = F.when(F.col("last").isNotNull() & live, F.col("last_len")).otherwise(F.lit(0))
     return out.select("athlete_id", cur.cast("int").alias("cur_weeks"), F.col("last").alias("last_week"))
 
@@ -94,7 +93,7 @@ def _runs(islands: DataFrame) -> DataFrame:
     return islands.groupBy("athlete_id").agg(longest.alias("_b"), latest.alias("_l"))
 
 
-def streak_summary(clean: DataFrame, athletes: DataFrame, as_of: dt.date,
+def streak_summary(clean: DataFrame, athletes: DataFrame, as_of: dt.date | Column,
                    start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:
     """All four streak figures per athlete.  Day and week islands are built
     once each; longest and current runs come from the same aggregation."""
@@ -104,12 +103,11 @@ def streak_summary(clean: DataFrame, athletes: DataFrame, as_of: dt.date,
         "athlete_id", F.col("_b").alias("db"), F.col("_l").alias("dl"))
     week_runs = _runs(_islands(weeks, "week", 7)).select(
         "athlete_id", F.col("_b").alias("wb"), F.col("_l").alias("wl"))
-    as_of_dow = as_of.isoweekday() % 7 + 1
-    as_of_week = as_of - dt.timedelta(days=(as_of_dow - start_dayofweek) % 7)
+    as_of_week = week_start(as_date(as_of), start_dayofweek)
     out = athletes.select("athlete_id").join(days_runs, "athlete_id", "left").join(week_runs, "athlete_id", "left")
-    fresh = F.col("dl.e") >= F.lit(as_of - dt.timedelta(days=1))
+    fresh = F.col("dl.e") >= F.date_sub(as_date(as_of), 1)
     cur_days = F.when(F.col("dl.e").isNull(), F.lit(0)).when(fresh, F.col("dl.n")).otherwise(F.col("dl.n") - 1)
-    live = F.col("wl.e").isNotNull() & (F.datediff(F.lit(as_of_week), F.col("wl.e")) <= 7)
+    live = F.col("wl.e").isNotNull() & (F.datediff(as_of_week, F.col("wl.e")) <= 7)
     return out.select(
         "athlete_id", cur_days.cast("int").alias("cur_days"),
         F.coalesce(-F.col("db.neg"), F.lit(0)).cast("int").alias("max_days"),

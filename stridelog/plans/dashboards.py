@@ -61,7 +61,7 @@ def year_report(spark: SparkSession, root: str, out_root: str | None = None,
     row of each athlete-year dashboard: totals, changes, main sport and the
     display labels."""
     rows = tables.activity_rows(spark, root)
-    as_of = as_of or snapshot_date(rows)
+    as_of = as_of or snapshot_date(tables.load(spark, root, "activity_rows"))
     clean = clean_table(spark, rows, out_root)
     if out_root:
         for name, panel in year_report_panels(clean, tables.athletes(spark, root), as_of).items():

@@ -1,26 +1,25 @@
 """Report-stage jobs over the snapshot table ``activity_rows``.
 
 ``as_of`` replaces the wall clock.  When it is not given, a job uses the
-date of the newest snapshot in the data (the moment the reports describe).
+date of the newest snapshot in the data (the moment the reports describe),
+computed inside the job's own plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators import approx, cleaning, gear, periods, records, streaks, totals
 from ..session import stage
 from ..sources import tables
 
 
-def snapshot_date(rows: DataFrame) -> dt.date:
-    """Date of the newest snapshot: one aggregate value."""
-    value = rows.agg(F.max("snapshot_at")).first()[0]
-    if value is None:
-        raise ValueError("activity_rows has no snapshot_at values; pass as_of explicitly")
-    return value.date()
+def snapshot_date(rows: DataFrame) -> Column:
+    """Date of the newest snapshot, as a scalar subquery evaluated inside the
+    plan of the report that uses it."""
+    return rows.select(F.max(F.to_date("snapshot_at"))).scalar()
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +35,8 @@ def _shared_clean(spark: SparkSession, root: str) -> DataFrame:
     return stage(_clean(spark, root))
 
 
-def _as_of(spark: SparkSession, root: str, as_of: dt.date | None) -> dt.date:
-    return as_of or snapshot_date(_rows(spark, root))
+def _as_of(spark: SparkSession, root: str, as_of: dt.date | None):
+    return as_of or snapshot_date(tables.load(spark, root, "activity_rows"))
 
 
 # --- cleaning ---------------------------------------------------------------
