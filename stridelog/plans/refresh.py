@@ -70,33 +70,40 @@ def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per activity element of the landed feed payloads."""
     return feed_src.read_feed_pages(tables.feed_pages(spark, root))
 
 
 def validate_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per-athlete verdict on the landed feed: ok, empty, malformed or error."""
     return feed_src.validate_feed_pages(tables.feed_pages(spark, root))
 
 
 def read_activity_details(spark: SparkSession, root: str) -> DataFrame:
+    """The detail fetch log as typed rows."""
     return details_src.read_activity_details(tables.activity_details(spark, root))
 
 
 def flatten_activities(spark: SparkSession, root: str) -> DataFrame:
+    """One snapshot-shaped row per distinct activity, latest version, units converted."""
     return _flat(spark, root).select("athlete_id", "activity_id", *[c for c in ingest.FLAT_FIELDS
                                                                     if c != "start_date_local"])
 
 
 def translate_types(spark: SparkSession, root: str) -> DataFrame:
+    """API activity types recoded to snapshot labels."""
     out = ingest.translate_types(_flat(spark, root), tables.sport_types(spark, root))
     return out.select("athlete_id", "activity_id", "api_type", "activity_type")
 
 
 def resolve_gear_names(spark: SparkSession, root: str) -> DataFrame:
+    """Gear ids replaced by catalog names, unknown ids kept."""
     out = ingest.resolve_gear_names(_flat(spark, root), tables.gear_catalog(spark, root))
     return out.select("athlete_id", "activity_id", "gear_id", "gear")
 
 
 def assign_gear_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Ride gear from the athlete's date-bounded gear rules."""
     typed = ingest.translate_types(_flat(spark, root), tables.sport_types(spark, root))
     resolved = ingest.resolve_gear_names(typed, tables.gear_catalog(spark, root))
     out = ingest.assign_gear_by_date(resolved, tables.gear_periods(spark, root))
@@ -104,33 +111,40 @@ def assign_gear_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carry_forward_calories(spark: SparkSession, root: str) -> DataFrame:
+    """Positive calories reused from the previous snapshot, matched on start text."""
     out = ingest.carry_forward_calories(_flat(spark, root), tables.activity_rows(spark, root))
     return out.select("athlete_id", "activity_id", "started", "cached_calories")
 
 
 def backfill_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The first 80 activities per ok athlete still lacking calories."""
     return _frames(spark, root).candidates.select("athlete_id", "activity_id", "rank")
 
 
 def enrich_calories(spark: SparkSession, root: str) -> DataFrame:
+    """Final calories per activity: cached, else a budgeted detail, else 0."""
     return _frames(spark, root).enriched.select("athlete_id", "activity_id", "calories")
 
 
 def latest_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's newest 1,600 feed activities, as the paged fetcher reads them."""
     return ingest.latest_activities(_flat(spark, root)).select("athlete_id", "activity_id", "started", "feed_rank")
 
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Start keys a refresh adds, removes or renames."""
     feed = tables.feed_pages(spark, root)
     ok = feed_src.ok_athletes(feed_src.validate_feed_pages(feed))
     return ingest.snapshot_changes(tables.activity_rows(spark, root), _flat(spark, root), ok)
 
 
 def unresolved_gear_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Gear ids in the feed that the catalog cannot name."""
     return ingest.unresolved_gear_ids(_flat(spark, root), tables.gear_catalog(spark, root))
 
 
 def detail_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per-athlete outcome counts of detail requests."""
     return details_src.detail_fetch_audit(tables.activity_details(spark, root))
 
 
