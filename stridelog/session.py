@@ -63,8 +63,9 @@ def stage(df: DataFrame) -> DataFrame:
     With a checkpoint folder configured this is a reliable checkpoint: the
     rows are written to the shared folder, lineage is cut, and a lost
     executor re-reads them instead of recomputing the parsing upstream.
-    Without one the frame is persisted to memory and disk; a lost executor
-    then recomputes its partitions from lineage."""
+    Without one the frame stays lazy and each branch recomputes it: caching
+    it instead would keep it registered in the session until it is
+    unpersisted, which callers of a returned lazy frame cannot do."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         # Persist first, so writing the checkpoint reads the computed rows
         # instead of computing them a second time.
@@ -72,4 +73,4 @@ def stage(df: DataFrame) -> DataFrame:
         out = cached.checkpoint(eager=True)
         cached.unpersist()
         return out
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df
