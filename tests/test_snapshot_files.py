@@ -91,3 +91,22 @@ def test_merge_is_idempotent(spark, small):
     second = refresh.merge_snapshot(spark, small, folder).toPandas()
     want = refresh.refresh_snapshot(spark, small).toPandas()
     assert diff_frames(first, want) is None and diff_frames(second, want) is None
+
+
+def test_written_files_are_newest_first(spark, small):
+    import csv
+    import glob
+    rows = tables.activity_rows(spark, small)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/snap"
+    snapshot_csv.write_snapshot_csv(rows.select("athlete_id", *TEXT_COLUMNS), folder)
+    refresh.write_snapshot(spark, small, folder)
+    ok = {r["athlete_id"] for r in refresh.validate_feed_pages(spark, small).filter("status = 'ok'").collect()}
+    checked = 0
+    for athlete in sorted(ok)[:10]:
+        files = glob.glob(f"{folder}/athlete_id={athlete}/*.csv")
+        assert len(files) == 1
+        with open(files[0], newline="", encoding="utf-8") as fh:
+            started = [r["Datum van activiteit"] for r in csv.DictReader(fh)]
+        assert started == sorted(started, reverse=True)
+        checked += 1
+    assert checked > 0
