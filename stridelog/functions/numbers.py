@@ -41,10 +41,6 @@ def parse_number(col: Column) -> Column:
     return finite(read_decimal(strip(col)))
 
 
-def parse_measure(col: Column) -> Column:
-    return F.coalesce(parse_number(F.replace(col, F.lit(","), F.lit("."))), F.lit(0.0))
-
-
 def parse_optional(col: Column) -> Column:
     return parse_number(col)
 

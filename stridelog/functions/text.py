@@ -15,11 +15,6 @@ def strip(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def is_blank(col: Column) -> Column:
-    """True for null, empty or all-white-space text."""
-    return col.isNull() | (strip(col) == "")
-
-
 def contains_any(col: Column, needles: list[str]) -> Column:
     """True when ``col`` contains any of ``needles``; null text matches nothing."""
     if not needles:
