@@ -23,17 +23,19 @@ ELEMENT_SCHEMA = T.StructType([
     T.StructField("gear_id", T.StringType()),
 ])
 ERROR_SCHEMA = T.StructType([T.StructField("message", T.StringType())])
+# Enough of an element to validate a feed: its id.
+ID_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 
 LANDING_COLUMNS = ["landing_id", "athlete_id", "page_no", "fetched_at", "http_status"]
 
 
-def classify_landings(feed: DataFrame) -> DataFrame:
+def classify_landings(feed: DataFrame, element_schema: T.StructType = ELEMENT_SCHEMA) -> DataFrame:
     """Add ``kind`` (array, object, malformed or other), ``items`` (the
     parsed array) and ``message`` (of an error object).  Each payload is
     parsed once; the kind then only looks at the parsed column."""
     head = F.regexp_extract(F.col("payload"), r"^\s*(.)", 1)
     staged = feed.withColumn("_head", head).withColumn(
-        "items", F.when(F.col("_head") == "[", F.from_json(F.col("payload"), T.ArrayType(ELEMENT_SCHEMA))))
+        "items", F.when(F.col("_head") == "[", F.from_json(F.col("payload"), T.ArrayType(element_schema))))
     is_array = F.col("_head") == "["
     kind = (F.when(is_array & F.col("items").isNotNull(), F.lit("array"))
             .when(is_array, F.lit("malformed"))
@@ -81,7 +83,7 @@ def validate_feed_pages(feed: DataFrame) -> DataFrame:
     error: a non-200 landing or an error object; malformed: a payload that is
     not valid JSON; empty: no activity at all; else ok.  ``message`` is that
     of the earliest error object (ties: lowest landing id)."""
-    return validate_landings(classify_landings(feed))
+    return validate_landings(classify_landings(feed, ID_SCHEMA))
 
 
 def validate_landings(landings: DataFrame) -> DataFrame:
