@@ -51,3 +51,8 @@ def exact_sum(col: Column) -> Column:
     depend on how rows are split over partitions, so rounded labels of a total
     are the same on every run."""
     return F.sum(col.cast("decimal(38,12)")).cast("double")
+
+
+def exact_avg(col: Column) -> Column:
+    """Mean of the non-null values from an exact sum (null when there are none)."""
+    return F.try_divide(exact_sum(col), F.count(col).cast("double"))

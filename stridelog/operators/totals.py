@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.calendar import week_start
+from ..functions.numbers import exact_sum
 from .cleaning import hr_zones
 from .ranking import positions_within
 
@@ -15,7 +16,7 @@ def daily_totals(clean: DataFrame) -> DataFrame:
     """Sessions and sums per athlete and calendar day with activity."""
     return (clean.withColumn("date", F.to_date("started_at"))
             .groupBy("athlete_id", "date")
-            .agg(F.count(F.lit(1)).alias("sessions"), *[F.sum(c).alias(c) for c in SUMS]))
+            .agg(F.count(F.lit(1)).alias("sessions"), *[exact_sum(F.col(c)).alias(c) for c in SUMS]))
 
 
 def weekly_totals(clean: DataFrame) -> DataFrame:
@@ -23,18 +24,18 @@ def weekly_totals(clean: DataFrame) -> DataFrame:
     daily = daily_totals(clean)
     return (daily.withColumn("week_start", week_start(F.col("date")))
             .groupBy("athlete_id", "week_start")
-            .agg(F.sum("sessions").alias("sessions"), F.sum("distance_km").alias("distance_km"),
-                 F.sum("moving_s").alias("moving_s"), F.count(F.lit(1)).cast("int").alias("active_days")))
+            .agg(F.sum("sessions").alias("sessions"), exact_sum(F.col("distance_km")).alias("distance_km"),
+                 exact_sum(F.col("moving_s")).alias("moving_s"), F.count(F.lit(1)).cast("int").alias("active_days")))
 
 
 def career_totals(clean: DataFrame, athletes: DataFrame) -> DataFrame:
     """Lifetime totals and span for every athlete (zeros when no activity)."""
     daily = (clean.withColumn("date", F.to_date("started_at"))
              .groupBy("athlete_id", "date")
-             .agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in SUMS],
+             .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c).cast("decimal(38,12)")).alias(c) for c in SUMS],
                   F.min("started_at").alias("first"), F.max("started_at").alias("last")))
     per = daily.groupBy("athlete_id").agg(
-        F.sum("n").alias("sessions"), *[F.sum(c).alias(c) for c in SUMS],
+        F.sum("n").alias("sessions"), *[F.sum(c).cast("double").alias(c) for c in SUMS],
         F.min("first").alias("first_started_at"), F.max("last").alias("last_started_at"),
         F.count(F.lit(1)).alias("active_days"),
         F.countDistinct(F.year("date")).cast("int").alias("active_years"))
@@ -46,7 +47,7 @@ def athlete_distance_ranking(clean: DataFrame) -> DataFrame:
     """Competition rank of athletes by yearly km within each category; all
     athletes with km > 0 are ranked.  Ranking is range-partitioned so a
     (year, category) group of millions of athletes spreads over many tasks."""
-    per = (clean.groupBy("year", "category", "athlete_id").agg(F.sum("distance_km").alias("distance_km"))
+    per = (clean.groupBy("year", "category", "athlete_id").agg(exact_sum(F.col("distance_km")).alias("distance_km"))
            .filter(F.col("distance_km") > 0))
     return positions_within(per, ["year", "category"], [F.col("distance_km").desc()], out="rank", method="rank")
 
@@ -54,7 +55,7 @@ def athlete_distance_ranking(clean: DataFrame) -> DataFrame:
 def hr_zone_distribution(clean: DataFrame) -> DataFrame:
     """Sessions, time and session share per heart-rate zone, athlete and year."""
     keys = ["athlete_id", "year", "zone"]
-    per = hr_zones(clean).groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"), F.sum("moving_s").alias("moving_s"))
+    per = hr_zones(clean).groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"), exact_sum(F.col("moving_s")).alias("moving_s"))
     year_w = Window.partitionBy("athlete_id", "year")
     return per.withColumn("share", F.col("sessions") / F.sum("sessions").over(year_w))
 
