@@ -1,5 +1,5 @@
 """Default rule tables.  Every job takes these as arguments, so a team can
-swap in its own; the defaults reproduce the original dashboard's behaviour."""
+swap in its own; the defaults are the dashboard's standard rules."""
 
 from __future__ import annotations
 
