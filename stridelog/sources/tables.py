@@ -9,8 +9,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a table that arrives in fewer splits than the cluster has task
     slots (a small file or one large row group), so the text parsing that
     follows runs on every core.  Inputs already split finer pass unchanged."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
