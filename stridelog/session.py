@@ -44,7 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -66,7 +69,12 @@ def stage(df: DataFrame) -> DataFrame:
     Without one the frame stays lazy and each branch recomputes it: caching
     it instead would keep it registered in the session until it is
     unpersisted, which callers of a returned lazy frame cannot do."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    try:
+        has_folder = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    except Exception:
+        # Sessions without SparkContext access (Spark Connect) stay lazy.
+        has_folder = False
+    if has_folder:
         # Persist first, so writing the checkpoint reads the computed rows
         # instead of computing them a second time.
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
