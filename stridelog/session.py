@@ -7,9 +7,10 @@ file system visible to every executor.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins at run
@@ -40,45 +41,32 @@ def build_session(master: str | None = None, app_name: str = "stridelog",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) that every executor can reach")
-    return root.rstrip("/")
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    A cluster must name one that every executor can reach.  Only a session
+    whose executors run inside this very process gets a fresh local folder
+    when none is set."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder "
+                                   "(HDFS, S3, ...) that every executor can reach")
+            root = tempfile.mkdtemp(prefix="stridelog-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/stridelog-work/{name}-{uuid.uuid4().hex}"
+    """A fresh folder below the checkpoint folder for one run of one job."""
+    return f"{ensure_checkpoint_dir(spark)}/stridelog-work/{name}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once when several branches of a job read it.
-
-    With a checkpoint folder configured this is a reliable checkpoint: the
-    rows are written to the shared folder, lineage is cut, and a lost
-    executor re-reads them instead of recomputing the parsing upstream.
-    Without one the frame stays lazy and each branch recomputes it: caching
-    it instead would keep it registered in the session until it is
-    unpersisted, which callers of a returned lazy frame cannot do."""
-    try:
-        has_folder = bool(df.sparkSession.sparkContext.getCheckpointDir())
-    except Exception:
-        # Sessions without SparkContext access (Spark Connect) stay lazy.
-        has_folder = False
-    if has_folder:
-        # Persist first, so writing the checkpoint reads the computed rows
-        # instead of computing them a second time.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return df
+    """Write the rows of ``df`` to the shared checkpoint folder once, for the
+    several branches of a job that read them.  A lost executor re-reads the
+    files instead of recomputing what lies upstream."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
