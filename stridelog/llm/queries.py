@@ -2,16 +2,79 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import load
-from . import simhash
+from . import html_extraction, reply_trees, secret_scan, simhash, url_filter
 
 
 def _hex64(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def _sha256_of_spans(spans: Column) -> Column:
+    return F.sha2(_span_list(spans), 256)
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as kind:start:end, joined with commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = F.col("secrets")
+    number = lambda kind: F.size(F.filter(found, lambda s: s.kind == kind)).cast("long")
+    return secret_scan.scan_secrets(load(spark, root, "documents")).select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
+        _sha256_of_spans(F.filter(found, lambda s: s.kind != "literal")).alias("base_sha256"),
+        _span_list(found).alias("spans"))
+
+
+# Host, path and verdict of each rule.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's host, path, deciding URL rule and verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(load(spark, root, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_extraction.extract_main_text(load(spark, root, "pages"))
+    return texts.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def _read_back(formatted: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, masked in zip(formatted, spans):
+        turns = reply_trees.read_turns(text)
+        loss = "".join(reply_trees.unescape(text[s["start"]:s["end"]]) for s in masked)
+        all_turns = "".join(f"{role}\n{said}\n" for role, said in turns)
+        rows.append((len(turns), sha256(all_turns.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+    return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted as chat text, described by what is read
+    back from that text: its turns, and the texts under the loss mask."""
+    read_back = F.pandas_udf(_read_back, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    chats = reply_trees.format_conversations(reply_trees.thread_by_turn(conversations))
+    return chats.select(F.col("tree").alias("conv_id"), read_back("formatted", "loss_spans").alias("r"), "formatted").select(
+        "conv_id", "r.*", F.length("formatted").cast("long").alias("formatted_chars"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint and the smallest id of its group of near copies."""
     found = simhash.near_duplicates(load(spark, root, "documents"), words=4, max_bits=4)
