@@ -8,13 +8,48 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import load
-from . import html_extraction, reply_trees, secret_scan, simhash, url_filter
+from . import decontamination, html_extraction, license_scan, line_dedup, quality, reply_trees, secret_scan, simhash, url_filter
 
 
 def _hex64(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that also stand earlier in the corpus."""
+    docs = line_dedup.remove_repeated_passages(load(spark, root, "documents"))
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = decontamination.find_contamination(load(spark, root, "documents"), load(spark, root, "benchmark"), size=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def licenses_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    places = F.col("places")
+    labels = F.transform(places, lambda p: p.label)
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    return license_scan.scan_licenses(load(spark, root, "documents")).select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size(places).cast("long").alias("n_base"),
+        F.array_min(F.transform(places, lambda p: p.word)).cast("long").alias("first_word"),
+        F.array_max(F.transform(places, lambda p: p.word)).cast("long").alias("last_word"),
+        joined(labels).alias("base_labels"), joined(F.concat(labels, "notices")).alias("labels"), "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's counts and whether it passes the quality rules."""
+    docs = load(spark, root, "documents")
+    rating = F.col("rating")
+    rated = docs.select("doc_id", quality.rate(F.col("text"), quality.train_quality_model(docs, load(spark, root, "labels"))).alias("rating"))
+    return rated.select("doc_id", "rating.*", quality.fails_limits(rating).alias("base_failed"), quality.is_kept(rating).alias("kept"))
+
+
 def _sha256_of_spans(spans: Column) -> Column:
     return F.sha2(_span_list(spans), 256)
 
