@@ -88,3 +88,8 @@ def remove_repeated_passages(docs: DataFrame, every: int = 3, long_line: int = 2
     joined = docs.join(repeats, docs[id_col].eqNullSafe(F.col("_of")), "left")
     text = F.when(F.col("_repeats").isNull(), docs[text_col]).otherwise(_without(docs[text_col], F.col("_repeats")))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+
+
+def with_length(docs: DataFrame, length_col: str = "n_chars", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``length_col`` set to the length of the text as it is now."""
+    return docs.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))

@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import load
-from . import decontamination, html_extraction, license_scan, line_dedup, quality, reply_trees, secret_scan, simhash, url_filter
+from . import (decontamination, html_extraction, license_scan, line_dedup, quality, reply_trees, secret_scan, simhash,
+               subword_sampling, url_filter)
 
 
 def _hex64(value: Column) -> Column:
@@ -17,8 +18,12 @@ def _hex64(value: Column) -> Column:
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that also stand earlier in the corpus."""
-    docs = line_dedup.remove_repeated_passages(load(spark, root, "documents"))
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return line_dedup.with_length(line_dedup.remove_repeated_passages(load(spark, root, "documents")))
+
+
+def sampled_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Two distinct segmentations of every document into vocabulary pieces."""
+    return subword_sampling.encode_samples(load(spark, root, "documents"), samples=2)
 
 
 def benchmark_passages_in_documents(spark: SparkSession, root: str) -> DataFrame:
