@@ -67,13 +67,14 @@ def repeated_chunks(docs: DataFrame, every: int = 3, long_line: int = 200,
     firsts = stage(chunks.groupBy("hash").agg(
         F.min(F.struct("id", "first", "last")).alias("at"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash", "at"))
     wanted = stage(firsts.groupBy(F.col("at.id").alias("at_id")).agg(
-        F.collect_list(F.struct("hash", "at.first", "at.last")).alias("wanted")))
+        F.collect_list(F.struct("hash", "at.first", "at.last", "at")).alias("wanted")))
     sources = texts.join(broadcast_if_small(wanted, 100), F.col("id").eqNullSafe(F.col("at_id")))
     found = stage(sources.select(F.explode(let(F.split("body", "\n"), lambda lines: F.transform(
-        F.col("wanted"), lambda c: F.struct(c["hash"].alias("hash"), _chunk_text(lines, c).alias("text"))))).alias("f"))
-        .select("f.hash", "f.text").groupBy("hash").agg(F.min("text").alias("text")))
-    later = chunks.join(firsts, "hash").filter(~(F.col("id").eqNullSafe(F.col("at.id")) & (F.col("first") == F.col("at.first"))))
-    return later.select("hash", "id", "first", "last").join(found, "hash").groupBy("id").agg(
+        F.col("wanted"), lambda c: F.struct(c["hash"].alias("hash"), c["at"].alias("at"), _chunk_text(lines, c).alias("text"))))).alias("f"))
+        .select("f.*").groupBy("hash").agg(F.min(F.struct("at", "text")).alias("source")).select("hash", "source.*"))
+    # A passage that stands in many documents is one key of this join, which adaptive execution can split.
+    later = chunks.join(found, "hash").filter(~(F.col("id").eqNullSafe(F.col("at.id")) & (F.col("first") == F.col("at.first"))))
+    return later.groupBy("id").agg(
         F.collect_list(F.struct("first", "last", "text")).alias("repeats"))
 
 
