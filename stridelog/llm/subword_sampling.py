@@ -37,7 +37,7 @@ SPACE = "▁"
 LITERAL = "\udfff"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 # Characters that are sampled together.
-SLICE = 4_000_000
+SLICE = 1_000_000
 _CHAR_BITS = 21
 
 
@@ -80,7 +80,7 @@ class Vocabulary:
             ends[node] = i, weights[rank]
         # Steps of the trie, sorted by node and character.
         steps = sorted((a << _CHAR_BITS | c, b) for (a, c), b in nodes.items())
-        self.keys = np.array([k for k, _ in steps], np.int64)
+        self.keys = np.array([k for k, _ in steps] + [np.iinfo(np.int64).max])
         self.children = np.array([b for _, b in steps], np.int64)
         self.piece = np.full(len(nodes) + 1, -1, np.int32)
         self.weight = np.zeros(len(nodes) + 1)
@@ -105,18 +105,22 @@ class Lattice:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.word_end = np.cumsum(lengths)
         self.word_start = self.word_end - lengths
-        ends = np.repeat(self.word_end, lengths)
+        ends = np.repeat(self.word_end.astype(np.int32), lengths)
         starts, stops, pieces, weights = [], [], [], []
-        start = at = np.arange(len(codes))
+        start = at = np.arange(len(codes), dtype=np.int32)
         node = np.zeros(len(codes), np.int64)
         while len(at):
             key = node << _CHAR_BITS | codes[at]
-            step = np.minimum(np.searchsorted(vocab.keys, key), len(vocab.keys) - 1)
-            known = vocab.keys[step] == key
+            step = np.searchsorted(vocab.keys, key)
+            known = np.flatnonzero(vocab.keys[step] == key)
             start, at, node = start[known], at[known] + 1, vocab.children[step[known]]
-            whole = vocab.piece[node] >= 0
-            starts.append(start[whole]); stops.append(at[whole]); pieces.append(vocab.piece[node[whole]]); weights.append(vocab.weight[node[whole]])
-            more = at < ends[start]
+            piece = vocab.piece[node]
+            whole = np.flatnonzero(piece >= 0)
+            starts.append(start[whole])
+            stops.append(at[whole])
+            pieces.append(piece[whole])
+            weights.append(vocab.weight[node[whole]])
+            more = np.flatnonzero(at < ends[start])
             start, at, node = start[more], at[more], node[more]
         # Characters without a piece are spelled in bytes; -1 marks more than one.
         has_piece = np.zeros(len(codes), bool)
@@ -125,13 +129,16 @@ class Lattice:
         code = np.where(codes[spelled] == ord(LITERAL), ord(SPACE), codes[spelled])
         size = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
         single = np.array([vocab.byte_ids.get(b, -1) for b in range(128)])
-        starts.append(spelled); stops.append(spelled + 1); weights.append(size * vocab.byte_weight)
-        pieces.append(np.where(size == 1, single[np.minimum(code, 127)], -1))
-        order = np.argsort(np.concatenate(starts), kind="stable")
-        first, self.stop = np.concatenate(starts)[order], np.concatenate(stops)[order]
-        self.piece, weight = np.concatenate(pieces)[order].astype(np.int32), np.concatenate(weights)[order]
+        starts.append(spelled.astype(np.int32))
+        stops.append(spelled.astype(np.int32) + 1)
+        weights.append(size * vocab.byte_weight)
+        pieces.append(np.where(size == 1, single[np.minimum(code, 127)], -1).astype(np.int32))
+        first = np.concatenate(starts)
+        order = np.argsort(first, kind="stable")
+        first, self.stop = first[order], np.concatenate(stops)[order]
+        self.piece, weight = np.concatenate(pieces)[order], np.concatenate(weights)[order]
         self.codes, self.start = codes, first
-        self.first_edge = np.searchsorted(first, np.arange(len(codes) + 1))
+        self.first_edge = np.concatenate(([0], np.cumsum(np.bincount(first, minlength=len(codes)))))
         self.is_only = (np.diff(self.first_edge) == 1)[first]
         # Log-probability of all ways to finish a word, from its end backwards.
         rest = np.zeros(len(codes) + 1)
@@ -147,7 +154,9 @@ class Lattice:
             edges = np.arange(counts.sum()) + np.repeat(self.first_edge[chars] - offsets, counts)
             value = weight[edges] + np.where(is_end[self.stop[edges]], 0.0, rest[self.stop[edges]])
             rest[chars] = np.logaddexp.reduceat(value, offsets)
-        self.log_chance = weight + np.where(is_end[self.stop], 0.0, rest[self.stop]) - rest[first]
+        after = rest[self.stop]
+        after[is_end[self.stop]] = 0.0
+        self.log_chance = weight + after - rest[first]
         self.chance = np.exp(self.log_chance)
         running = np.cumsum(self.chance)
         before = np.concatenate(([0.0], running))[self.first_edge[first]]
