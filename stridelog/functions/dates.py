@@ -24,8 +24,8 @@ def _month_number(abbrev: Column, months: list[str], strict: bool = False) -> Co
 
 def dmy_tokens(col: Column) -> Column:
     """Lower-case, drop all but ASCII letters, digits, white space and ':', split."""
-    cleaned = F.regexp_replace(F.lower(col), r"[^a-z0-9\s:]", "")
-    return F.split(strip(cleaned), r"\s+")
+    cleaned = F.regexp_replace(F.lower(col), r"(?U)[^a-z0-9\s:]", "")
+    return F.split(strip(cleaned), r"(?U)\s+")
 
 
 def dmy_applies_tokens(tokens: Column) -> Column:

@@ -6,7 +6,7 @@ reference that column."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, WindowSpec, functions as F
 
 from .text import strip
 
@@ -45,12 +45,20 @@ def parse_optional(col: Column) -> Column:
     return parse_number(col)
 
 
-def exact_sum(col: Column) -> Column:
+# Below this size, values add up exactly as decimals, however many there are.
+EXACT_BELOW = 1e15
+
+
+def exact_sum(col: Column, window: WindowSpec | None = None) -> Column:
     """Sum of doubles accumulated exactly (as decimals with 12 places), then
     returned as the nearest double.  Unlike a double sum, the result does not
     depend on how rows are split over partitions, so rounded labels of a total
-    are the same on every run."""
-    return F.sum(col.cast("decimal(38,12)")).cast("double")
+    are the same on every run.  Values of ``EXACT_BELOW`` or more, which no
+    real measure reaches, are added as doubles.  With a ``window``, the sums run over it."""
+    sums = (F.sum(F.when(F.abs(col) < EXACT_BELOW, col).cast("decimal(38,12)")), F.sum(F.when(F.abs(col) >= EXACT_BELOW, col)))
+    exact, huge = (s.over(window) for s in sums) if window else sums
+    exact = exact.cast("double")
+    return F.when(huge.isNull(), exact).otherwise(huge + F.coalesce(exact, F.lit(0.0)))
 
 
 def exact_avg(col: Column) -> Column:

@@ -24,7 +24,7 @@ def gear_catalog_usage(flat: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog gear with its use in the feed: activities, km, first and
     last start, and whether it was used before it was added to the catalog."""
     use = (flat.filter(F.col("gear_id").isNotNull())
-           .withColumn("_start", F.to_timestamp_ntz(F.col("started")))
+           .withColumn("_start", F.col("started").try_cast("timestamp_ntz"))
            .groupBy("gear_id").agg(
                F.count(F.lit(1)).alias("activities"), F.sum("distance_km").alias("distance_km"),
                F.min("_start").alias("first_started_at"), F.max("_start").alias("last_started_at")))

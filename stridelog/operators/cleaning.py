@@ -89,7 +89,7 @@ def normalize_speed_units(rows: DataFrame, speed_unit: str = "auto",
     elif speed_unit == "ms":
         flag = rows.withColumn("converted", F.lit(True))
     elif speed_unit == "auto":
-        means = rows.groupBy("athlete_id").agg(F.avg("avg_speed").alias("_mean_speed"))
+        means = rows.groupBy("athlete_id").agg(numbers.exact_avg(F.col("avg_speed")).alias("_mean_speed"))
         flag = (rows.join(means, "athlete_id", "left")
                 .withColumn("converted", F.coalesce(F.col("_mean_speed") < threshold, F.lit(False)))
                 .drop("_mean_speed"))

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ..functions.numbers import exact_sum
+
 SHOE_CATEGORY = "Wandelen"
-# Sums are accumulated as exact decimals, so totals do not depend on partitioning.
-_EXACT = "decimal(38,12)"
 
 
 def _kind(category_col):
@@ -22,16 +22,16 @@ def _kind(category_col):
 def _per_category(clean: DataFrame, keys: list[str]) -> DataFrame:
     return (clean.filter(F.col("gear").isNotNull())
             .groupBy(*keys, "category")
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("distance_km").cast(_EXACT)).alias("_km"),
-                 F.sum(F.col("moving_s").cast(_EXACT)).alias("_s")))
+            .agg(F.count(F.lit(1)).alias("_n"), exact_sum(F.col("distance_km")).alias("_km"),
+                 exact_sum(F.col("moving_s")).alias("_s")))
 
 
 def _dominant(per_cat: DataFrame, keys: list[str]) -> DataFrame:
     best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("category").alias("c")))
     return per_cat.groupBy(*keys).agg(
         best["c"].alias("category"), (-best["neg"]).alias("_top_n"),
-        F.sum("_n").alias("sessions"), F.sum("_km").cast("double").alias("distance_km"),
-        F.sum("_s").cast("double").alias("moving_s"))
+        F.sum("_n").alias("sessions"), exact_sum(F.col("_km")).alias("distance_km"),
+        exact_sum(F.col("_s")).alias("moving_s"))
 
 
 def gear_usage_yearly(clean: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def gear_usage_yearly(clean: DataFrame) -> DataFrame:
     career = Window.partitionBy("athlete_id", "gear")
     return yearly.select(
         *keys, "distance_km", "moving_s",
-        F.sum(F.col("distance_km").cast(_EXACT)).over(career).cast("double").alias("total_distance_km"),
-        F.sum(F.col("moving_s").cast(_EXACT)).over(career).cast("double").alias("total_moving_s"),
+        exact_sum(F.col("distance_km"), career).cast("double").alias("total_distance_km"),
+        exact_sum(F.col("moving_s"), career).cast("double").alias("total_moving_s"),
         "category")
 
 

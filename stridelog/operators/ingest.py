@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from .. import rules as R
 from ..functions import dates, numbers
-from .lookup import bounded
 from .ranking import top_k_within
 
 FLAT_FIELDS = ["started", "start_date_local", "name", "api_type", "distance_km", "elevation_m", "moving_s",
@@ -42,7 +41,7 @@ def flatten_activities(elements: DataFrame) -> DataFrame:
 
 def translate_types(flat: DataFrame, sport_types: DataFrame) -> DataFrame:
     """``activity_type``: the label of the exactly matching API type, else the API type."""
-    lookup = bounded(sport_types.select(F.col("api_type").alias("_api"), F.col("label").alias("_label")))
+    lookup = sport_types.select(F.col("api_type").alias("_api"), F.col("label").alias("_label"))
     return (flat.join(lookup, flat["api_type"] == lookup["_api"], "left")
             .withColumn("activity_type", F.coalesce(F.col("_label"), F.col("api_type")))
             .drop("_api", "_label"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, functions as F
 
@@ -38,13 +38,13 @@ def calorie_estimator(clean: DataFrame, seed: int = 7) -> DataFrame:
             .withColumn("holdout", F.col("labelled") & holdout_flag(F.col("started_at"))))
     feats = _numeric(base, numeric)
     inputs = [f"_f_{c}" for c in numeric] + [f"_m_{c}" for c in ("avg_hr", "avg_watts")] + \
-             ["hour", "month", "_cat_ix", "_type_ix"]
+             ["hour", "month", "_kinds"]
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="_cat_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="activity_type", outputCol="_type_ix", handleInvalid="keep"),
+        # Types are free text from the API, so their number has no bound.
+        FeatureHasher(inputCols=["category", "activity_type"], outputCol="_kinds", numFeatures=128),
         VectorAssembler(inputCols=inputs, outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="calories", predictionCol="_pred",
-                     maxIter=30, maxDepth=6, stepSize=0.2, maxBins=64, seed=seed),
+                     maxIter=30, maxDepth=6, stepSize=0.2, seed=seed),
     ])
     train = feats.filter(F.col("labelled") & ~F.col("holdout"))
     model = pipeline.fit(train)
@@ -62,8 +62,7 @@ def activity_type_classifier(clean: DataFrame, labels: list[str] = SNAPSHOT_TYPE
             .withColumn("holdout", holdout_flag(F.col("started_at"))))
     feats = _numeric(base, numeric)
     inputs = [f"_f_{c}" for c in numeric] + [f"_m_{c}" for c in ("avg_hr", "avg_watts")] + ["hour"]
-    indexer = StringIndexer(inputCol="activity_type", outputCol="_label", stringOrderType="alphabetAsc")
-    label_model = indexer.fit(feats)
+    label_model = StringIndexerModel.from_labels(sorted(labels), "activity_type", "_label")
     pipeline = Pipeline(stages=[
         label_model,
         VectorAssembler(inputCols=inputs, outputCol="_features"),

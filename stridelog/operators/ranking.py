@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import stage
+
 
 def _order_cols(order: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -28,8 +30,9 @@ def positions_within(df: DataFrame, group: list[str], order: list[Column | str],
     sums = sums or {}
     order_cols = _order_cols(order)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
-              .withColumn("_piece", F.spark_partition_id()))
+    # The pieces are sampled, so they are written out: counted twice from the
+    # source, they could come out differently and the offsets would not fit.
+    ranged = stage(df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)).withColumn("_piece", F.spark_partition_id())
     local_w = Window.partitionBy("_piece", *group).orderBy(*order_cols)
     run_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_fn = F.row_number() if method == "row_number" else F.rank()

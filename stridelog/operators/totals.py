@@ -30,15 +30,11 @@ def weekly_totals(clean: DataFrame) -> DataFrame:
 
 def career_totals(clean: DataFrame, athletes: DataFrame) -> DataFrame:
     """Lifetime totals and span for every athlete (zeros when no activity)."""
-    daily = (clean.withColumn("date", F.to_date("started_at"))
-             .groupBy("athlete_id", "date")
-             .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c).cast("decimal(38,12)")).alias(c) for c in SUMS],
-                  F.min("started_at").alias("first"), F.max("started_at").alias("last")))
-    per = daily.groupBy("athlete_id").agg(
-        F.sum("n").alias("sessions"), *[F.sum(c).cast("double").alias(c) for c in SUMS],
-        F.min("first").alias("first_started_at"), F.max("last").alias("last_started_at"),
-        F.count(F.lit(1)).alias("active_days"),
-        F.countDistinct(F.year("date")).cast("int").alias("active_years"))
+    per = clean.groupBy("athlete_id").agg(
+        F.count(F.lit(1)).alias("sessions"), *[exact_sum(F.col(c)).alias(c) for c in SUMS],
+        F.min("started_at").alias("first_started_at"), F.max("started_at").alias("last_started_at"),
+        F.countDistinct(F.to_date("started_at")).alias("active_days"),
+        F.size(F.collect_set(F.year("started_at"))).alias("active_years"))
     out = athletes.select("athlete_id").join(per, "athlete_id", "left")
     return out.fillna(0, subset=["sessions", "active_days", "active_years"]).fillna(0.0, subset=SUMS)
 

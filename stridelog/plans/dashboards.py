@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import stage
 from ..operators import cleaning, gear, periods, records, streaks, totals
 from ..sources import tables
 from .report import snapshot_date
@@ -24,7 +24,7 @@ def clean_table(spark: SparkSession, rows: DataFrame, out_root: str | None) -> D
     ``out_root`` is given and return the stored copy."""
     clean = cleaning.clean_activities(rows)
     if not out_root:
-        return clean.persist(StorageLevel.MEMORY_AND_DISK)
+        return stage(clean)
     clean.write.mode("overwrite").partitionBy("year").parquet(f"{out_root}/clean")
     cleaning.rejected_rows(rows).write.mode("overwrite").parquet(f"{out_root}/rejected")
     return spark.read.parquet(f"{out_root}/clean").select(*cleaning.CLEAN_COLUMNS)

@@ -210,4 +210,5 @@ def merge_snapshot(spark: SparkSession, root: str, table_root: str) -> DataFrame
     snap = refresh_snapshot(spark, root)
     (snap.repartition("athlete_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("athlete_id").parquet(table_root))
-    return spark.read.parquet(table_root).select(*SNAPSHOT_OUTPUT)
+    table = spark.read.parquet(table_root)
+    return table.withColumn("athlete_id", F.col("athlete_id").cast("bigint")).select(*SNAPSHOT_OUTPUT)

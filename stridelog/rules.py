@@ -5,22 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-# API activity type -> Dutch snapshot label; other types keep their own name.
-TYPE_LABELS = {
-    "Run": "Hardlopen",
-    "Ride": "Fietsrit",
-    "VirtualRide": "Virtuele fietsrit",
-    "Walk": "Wandelen",
-    "Swim": "Zwemmen",
-    "WeightTraining": "Krachttraining",
-    "Workout": "Training",
-    "Hike": "Wandelen",
-    "GravelRide": "Fietsrit",
-    "MountainBikeRide": "Fietsrit",
-    "E-BikeRide": "Fietsrit",
-    "Velomobile": "Fietsrit",
-}
-
 # Category rules, tried in order; a rule matches when the lower-cased type
 # contains one of its type keywords or the lower-cased name one of its name
 # keywords.  Rows matching no rule get FALLBACK_CATEGORY.
@@ -33,8 +17,6 @@ CATEGORY_RULES = [
 ]
 FALLBACK_CATEGORY = "Overig"
 
-# Display order of the categories in the sport cards.
-CATEGORY_ORDER = ["Mountainbike", "Padel", "Wandelen", "Overig"]
 
 # Categories of the monthly session charts.
 MONTHLY_CATEGORIES = ["Mountainbike", "Wandelen", "Padel"]

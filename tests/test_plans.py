@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Window, functions as F
 
+from stridelog.functions.numbers import exact_sum
 from stridelog.operators.ranking import positions_within
 from stridelog.plans import refresh, report
 
@@ -50,3 +51,23 @@ def test_plan_stays_native(spark, small, name):
     df = job(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan]
+
+
+@pytest.mark.parametrize("partitions", ["16", "200"])
+def test_positions_and_ranks_do_not_depend_on_partitions(spark, data_dir, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        book = report.logbook(spark, f"{data_dir}/sf0.1").toPandas()
+        ranks = report.athlete_distance_ranking(spark, f"{data_dir}/sf0.1").toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert (book.sort_values("position").groupby(["athlete_id", "year"]).position.apply(lambda p: list(p) == list(range(1, len(p) + 1)))).all()
+    want = ranks.groupby(["year", "category"]).distance_km.rank(method="min", ascending=False)
+    assert (ranks["rank"] == want).all()
+
+
+def test_a_huge_measure_does_not_stop_a_sum(spark):
+    df = spark.createDataFrame([(1e30,), (2.5,), (None,)], "v double")
+    assert df.select(exact_sum(F.col("v"))).first()[0] == 1e30 + 2.5
+    assert df.filter("v < 5").select(exact_sum(F.col("v"))).first()[0] == 2.5

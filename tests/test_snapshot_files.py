@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelog.plans import refresh
-from stridelog.schema import SNAPSHOT_COLUMNS, TEXT_COLUMNS
+from stridelog.schema import HEADERS, SNAPSHOT_COLUMNS, TEXT_COLUMNS
 from stridelog.sources import snapshot_csv, tables
 
 from .frames import diff_frames
@@ -110,3 +110,26 @@ def test_written_files_are_newest_first(spark, small):
         assert started == sorted(started, reverse=True)
         checked += 1
     assert checked > 0
+
+
+def _write(root, athlete, header, lines):
+    folder = os.path.join(root, f"athlete_id={athlete}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join([header, *lines]) + "\n")
+
+
+def test_unknown_and_many_columns_keep_their_rows(spark, tmp_path):
+    names = ",".join(HEADERS)
+    row = "2025-03-04 08:15:00,Rit,Fietsrit,1,2,3,4,5,6,fiets,7"
+    _write(tmp_path, 1, names + ",Notitie", [row + ",x", row + ",y"])
+    _write(tmp_path, 2, ",".join(f"extra{i}" for i in range(80)) + "," + names, ["," * 80 + row])
+    got = snapshot_csv.conform_snapshot_files(spark, str(tmp_path))
+    assert sorted((r.athlete_id, r.started, r.calories) for r in got.collect()) == [
+        (1, "2025-03-04 08:15:00", "7"), (1, "2025-03-04 08:15:00", "7"), (2, "2025-03-04 08:15:00", "7")]
+
+
+def test_renamed_start_column_fails_with_its_path(spark, tmp_path):
+    _write(tmp_path, 7, ",".join(["Datum", *HEADERS[1:]]), ["2025-03-04 08:15:00,Rit,Fietsrit,1,2,3,4,5,6,fiets,7"])
+    with pytest.raises(ValueError, match="athlete_id=7.*started"):
+        snapshot_csv.conform_snapshot_files(spark, str(tmp_path))
