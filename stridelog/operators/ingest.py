@@ -16,6 +16,9 @@ from .ranking import top_k_within
 FLAT_FIELDS = ["started", "start_date_local", "name", "api_type", "distance_km", "elevation_m", "moving_s",
                "avg_speed_kmh", "avg_hr", "avg_watts", "gear_id"]
 
+# Parts that each athlete's feed is ranked in before the parts are ranked together.
+FEED_PARTS = 64
+
 
 def feed_order() -> list:
     """Feed order, newest first: start text descending, then id descending."""
@@ -33,10 +36,11 @@ def flatten_activities(elements: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_elevation_gain"), F.lit(0.0)).alias("elevation_m"),
         F.col("moving_time").alias("moving_s"),
         (F.col("average_speed") * R.MS_TO_KMH).alias("avg_speed_kmh"),
-        F.col("average_heartrate").alias("avg_hr"), F.col("average_watts").alias("avg_watts"), "gear_id")
+        F.col("average_heartrate").alias("avg_hr"), F.col("average_watts").alias("avg_watts"), "gear_id",
+        F.coalesce("elapsed_time", "moving_time", F.lit(0)).alias("elapsed_s"))
     latest = elements.groupBy("athlete_id", "activity_id").agg(F.max(version).alias("_v"))
     return latest.select("athlete_id", "activity_id", *[F.col(f"_v.{c}").alias(c) for c in FLAT_FIELDS],
-                         F.col("_v.fetched_at").alias("fetched_at"))
+                         F.col("_v.elapsed_s").alias("elapsed_s"), F.col("_v.fetched_at").alias("fetched_at"))
 
 
 def translate_types(flat: DataFrame, sport_types: DataFrame) -> DataFrame:
@@ -122,7 +126,10 @@ def latest_activities(flat: DataFrame, page_size: int = R.FEED_PAGE_SIZE, stop_a
     """The feed as the paged fetcher reads it: whole pages until the page that
     reaches ``stop_after`` items (1,600 with 200-item pages), newest first."""
     cap = ((stop_after + page_size - 1) // page_size) * page_size
-    top = top_k_within(flat, ["athlete_id"], feed_order(), cap, out="feed_rank")
+    # A busy athlete's feed is cut in several tasks before the final ranking.
+    part = F.pmod(F.xxhash64("activity_id"), F.lit(FEED_PARTS))
+    early = top_k_within(flat.withColumn("_part", part), ["athlete_id", "_part"], feed_order(), cap, out="feed_rank")
+    top = top_k_within(early.drop("_part"), ["athlete_id"], feed_order(), cap, out="feed_rank")
     return top.withColumn("feed_rank", F.col("feed_rank").cast("int"))
 
 

@@ -62,3 +62,18 @@ def top_k_within(df: DataFrame, group: list[str], order: list[Column | str], k:
     input partition."""
     w = Window.partitionBy(*group).orderBy(*_order_cols(order))
     return df.withColumn(out, F.row_number().over(w)).filter(F.col(out) <= k)
+
+
+def greatest_before(df: DataFrame, group: list[str], at: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the rows of ``group`` with an
+    earlier ``at``, null when there is none.  Each row needs its own ``at``.
+
+    Rows are compared within their day, and days through their greatest
+    values, so that a group with a long history is spread over many tasks."""
+    days = df.withColumn("_day", F.to_date(at))
+    in_order = Window.partitionBy(*group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = (days.groupBy(*group, "_day").agg(F.max(value).alias("_top"))
+                    .select(*group, "_day", F.max("_top").over(in_order).alias("_before")))
+    same_day = Window.partitionBy(*group, "_day").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    return (days.withColumn("_earlier", F.max(value).over(same_day)).join(earlier_days, [*group, "_day"])
+            .withColumn(out, F.greatest("_earlier", "_before")).drop("_day", "_earlier", "_before"))

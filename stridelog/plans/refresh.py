@@ -71,7 +71,7 @@ def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def read_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per activity element of the landed feed payloads."""
-    return feed_src.read_feed_pages(tables.feed_pages(spark, root))
+    return feed_src.read_feed_pages(tables.feed_pages(spark, root)).drop("elapsed_time")
 
 
 def validate_feed_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ ELEMENT_SCHEMA = T.StructType([
     T.StructField("start_date_local", T.StringType()),
     T.StructField("distance", T.DoubleType()),
     T.StructField("moving_time", T.LongType()),
+    T.StructField("elapsed_time", T.LongType()),
     T.StructField("average_speed", T.DoubleType()),
     T.StructField("total_elevation_gain", T.DoubleType()),
     T.StructField("average_heartrate", T.DoubleType()),
@@ -51,9 +52,8 @@ def classify_landings(feed: DataFrame, element_schema: T.StructType = ELEMENT_SC
 def read_feed_pages(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per activity element of every array payload, with its
     0-based ``item_no``.  Copies of a landing count once when ``dedupe``."""
-    if dedupe:
-        feed = feed.dropDuplicates(["landing_id"])
-    return elements(classify_landings(feed))
+    found = elements(classify_landings(feed))
+    return found.dropDuplicates(["landing_id", "item_no"]) if dedupe else found
 
 
 def elements(landings: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def elements(landings: DataFrame) -> DataFrame:
         F.col("e.moving_time").alias("moving_time"), F.col("e.average_speed").alias("average_speed"),
         F.col("e.total_elevation_gain").alias("total_elevation_gain"),
         F.col("e.average_heartrate").alias("average_heartrate"),
-        F.col("e.average_watts").alias("average_watts"), F.col("e.gear_id").alias("gear_id"))
+        F.col("e.average_watts").alias("average_watts"), F.col("e.gear_id").alias("gear_id"),
+        F.col("e.elapsed_time").alias("elapsed_time"))
 
 
 def quarantined_landings(feed: DataFrame) -> DataFrame:
@@ -88,16 +89,16 @@ def validate_feed_pages(feed: DataFrame) -> DataFrame:
 
 def validate_landings(landings: DataFrame) -> DataFrame:
     """``validate_feed_pages`` over already classified landings."""
-    per = landings.groupBy("athlete_id").agg(
+    ids = F.when(F.col("kind") == "array", F.col("items.id"))
+    rows = landings.select("athlete_id", "landing_id", "http_status", "fetched_at", "kind", "message",
+                           F.explode_outer(ids).alias("activity_id"))
+    out = rows.groupBy("athlete_id").agg(
         F.countDistinct("landing_id").alias("landings"),
+        F.countDistinct("activity_id").alias("activities"),
         F.max((F.col("http_status") != 200) | (F.col("kind") == "object")).alias("_error"),
         F.max(F.col("kind") == "malformed").alias("_malformed"),
         F.min(F.when(F.col("kind") == "object",
                      F.struct("fetched_at", "landing_id", "message")))["message"].alias("message"))
-    acts = (landings.filter(F.col("kind") == "array")
-            .select("athlete_id", F.explode("items.id").alias("activity_id"))
-            .groupBy("athlete_id").agg(F.countDistinct("activity_id").alias("activities")))
-    out = per.join(acts, "athlete_id", "left").fillna(0, subset=["activities"])
     status = (F.when(F.col("_error"), F.lit("error")).when(F.col("_malformed"), F.lit("malformed"))
               .when(F.col("activities") == 0, F.lit("empty")).otherwise(F.lit("ok")))
     return out.select("athlete_id", "landings", "activities", status.alias("status"), "message")
