@@ -34,7 +34,7 @@ def by_query() -> dict[str, str]:
         "cumulative_distance": periods.CUMULATIVE_DISTANCE_SQL,
         "kpi_rollup": periods.KPI_ROLLUP_SQL,
     }
-    for module_name in ("gear", "totals", "streaks", "records", "ingest", "audits"):
+    for module_name in ("gear", "totals", "streaks", "records", "ingest", "audits", "insights"):
         module = __import__(f"stridelog.operators.{module_name}", fromlist=["REFERENCE_SQL"])
         out.update(getattr(module, "REFERENCE_SQL", {}))
     from .sources import details, feed

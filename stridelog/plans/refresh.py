@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import rules as R
-from ..operators import ingest
+from ..operators import ingest, insights
 from ..sources import details as details_src
 from ..sources import feed as feed_src
 from ..session import stage
@@ -169,6 +169,23 @@ def gear_catalog_usage(spark: SparkSession, root: str) -> DataFrame:
     return audits.gear_catalog_usage(_flat(spark, root), tables.gear_catalog(spark, root))
 
 
+def double_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Workouts recorded more than once: activities of an athlete that overlap in time."""
+    return insights.double_recordings(_flat(spark, root))
+
+
+def late_gear_activities(spark: SparkSession, root: str) -> DataFrame:
+    """The activities logged with a gear after it was retired."""
+    return insights.late_gear_activities(_flat(spark, root), tables.gear_catalog(spark, root),
+                                         tables.gear_retirements(spark, root))
+
+
+def gear_retirement_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every retired gear with what was still logged with it afterwards."""
+    return insights.gear_retirement_check(_flat(spark, root), tables.gear_catalog(spark, root),
+                                          tables.gear_retirements(spark, root))
+
+
 def refresh_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-athlete account of one refresh: status, rows written and the
     origin of every calorie value."""

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..operators import approx, cleaning, gear, periods, records, streaks, totals
+from ..operators import approx, cleaning, gear, insights, periods, records, streaks, totals
 from ..sources import tables
 
 
@@ -235,6 +235,21 @@ def logbook(spark: SparkSession, root: str) -> DataFrame:
     return records.logbook(_clean(spark, root))
 
 
+def record_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Every time an athlete broke a personal record, with the record it replaced."""
+    return insights.record_progression(_clean(spark, root))
+
+
+def training_load(spark: SparkSession, root: str) -> DataFrame:
+    """Last week's training time against the last four weeks, on every training day."""
+    return insights.training_load(_clean(spark, root))
+
+
+def yearly_goal_progress(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Km so far against each athlete's yearly goal, and the daily km still needed."""
+    return insights.yearly_goal_progress(_clean(spark, root), tables.athlete_goals(spark, root), _as_of(spark, root, as_of))
+
+
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distance quantiles per year and category."""
     return approx.approx_distance_quantiles(_clean(spark, root))

@@ -34,5 +34,13 @@ def gear_periods(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "gear_periods")
 
 
+def gear_retirements(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "gear_retirements")
+
+
+def athlete_goals(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "athlete_goals")
+
+
 def sport_types(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "sport_types")

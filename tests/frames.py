@@ -7,7 +7,7 @@ import math
 import pandas as pd
 
 TABLES = ["athletes", "feed_pages", "activity_rows", "activity_details", "gear_catalog", "gear_periods",
-          "sport_types"]
+          "gear_retirements", "athlete_goals", "sport_types"]
 
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:
