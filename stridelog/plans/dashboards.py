@@ -1,33 +1,50 @@
-"""The two report jobs: the year report (one dashboard per athlete and year,
-every panel a table) and the career report (all-time gear and records).
+"""The report jobs: the year report (one dashboard per athlete and year), the
+career report (all-time gear and records) and the two as one table.
 
-With an output folder, the clean table is written once (partitioned by
-year, rejected rows beside it) and every panel is computed from that copy
-and written as its own table; without one, the clean table is persisted for
-the panels of this run.
+The clean table is written once, with the rejected rows beside it; every panel
+is computed from that copy and written as its own table.  Each job returns its
+panels as one long table of shown values.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..session import stage
 from ..operators import cleaning, gear, periods, records, streaks, totals
+from ..session import work_path
 from ..sources import tables
+from .refresh import clean_stored, stored_snapshots
 from .report import snapshot_date
 
+# What identifies a row of each panel, besides athlete and year.
+YEAR_PANELS = {
+    "yearly_kpi_deltas": ["measure"],
+    "sport_summary": ["category"],
+    "gear_usage_yearly": ["gear"],
+    "monthly_sessions": ["category", "month"],
+    "weekday_hour_heatmap": ["hour"],
+    "cumulative_distance": ["day_of_year"],
+    "personal_records_yearly": ["category", "metric", "rank"],
+    "logbook": ["position"],
+    "streak_summary": [],
+}
+CAREER_PANELS = {"gear_usage_all_time": ["gear"], "personal_records_all_time": ["category", "metric", "rank"]}
+# Written and returned by the year report only.
+MORE_YEAR_PANELS = {"yearly_kpi_labels": [], "athlete_year_overview": [], "hr_zone_distribution": ["zone"]}
 
-def clean_table(spark: SparkSession, rows: DataFrame, out_root: str | None) -> DataFrame:
-    """Clean all athletes once; write it (and the quarantined rows) when
-    ``out_root`` is given and return the stored copy."""
-    clean = cleaning.clean_activities(rows)
-    if not out_root:
-        return stage(clean)
-    clean.write.mode("overwrite").partitionBy("year").parquet(f"{out_root}/clean")
+
+def clean_table(spark: SparkSession, root: str, out_root: str, snapshots: str | None = None) -> DataFrame:
+    """Clean all athletes once, write the table and the rejected rows, and
+    return the stored copy.  ``snapshots`` names a store that a refresh keeps;
+    without it, the snapshots of the data folder are read."""
+    rows = stored_snapshots(spark, root, snapshots) if snapshots else tables.activity_rows(spark, root)
+    clean = clean_stored(rows) if snapshots else cleaning.clean_activities(rows)
+    clean.write.mode("overwrite").parquet(f"{out_root}/clean")
     cleaning.rejected_rows(rows).write.mode("overwrite").parquet(f"{out_root}/rejected")
-    return spark.read.parquet(f"{out_root}/clean").select(*cleaning.CLEAN_COLUMNS)
+    return spark.read.parquet(f"{out_root}/clean")
 
 
 def write_logbook(book: DataFrame, path: str) -> None:
@@ -39,60 +56,92 @@ def write_logbook(book: DataFrame, path: str) -> None:
      .write.mode("overwrite").parquet(path))
 
 
-def year_report_panels(clean: DataFrame, athletes: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+def current_streaks(clean: DataFrame, athletes: DataFrame, as_of) -> DataFrame:
+    """Streaks as shown on the tab of the report's year, for athletes active in it."""
+    year = F.year(as_of if not isinstance(as_of, dt.date) else F.lit(as_of))
+    active = clean.select("athlete_id", "year").distinct().filter(F.col("year") == year)
+    return streaks.streak_summary(clean, athletes, as_of).join(active, "athlete_id")
+
+
+def year_panels(clean: DataFrame, athletes: DataFrame, as_of) -> dict[str, DataFrame]:
     return {
-        "kpis": periods.yearly_kpi_deltas(clean, as_of),
-        "kpi_labels": periods.yearly_kpi_labels(clean, as_of),
-        "sport_cards": periods.sport_summary(clean, as_of),
+        "yearly_kpi_deltas": periods.yearly_kpi_deltas(clean, as_of),
+        "yearly_kpi_labels": periods.yearly_kpi_labels(clean, as_of),
+        "athlete_year_overview": periods.athlete_year_overview(clean, as_of),
+        "sport_summary": periods.sport_summary(clean, as_of),
         "monthly_sessions": periods.monthly_sessions(clean),
-        "heatmap": periods.weekday_hour_heatmap(clean),
+        "weekday_hour_heatmap": periods.weekday_hour_heatmap(clean),
         "cumulative_distance": periods.cumulative_distance(clean, as_of),
-        "gear": gear.gear_usage_yearly(clean),
-        "records": records.personal_records_yearly(clean),
+        "gear_usage_yearly": gear.gear_usage_yearly(clean),
+        "personal_records_yearly": records.personal_records_yearly(clean),
         "logbook": records.logbook(clean),
-        "streaks": streaks.streak_summary(clean, athletes, as_of),
-        "zones": totals.hr_zone_distribution(clean),
+        "streak_summary": current_streaks(clean, athletes, as_of),
+        "hr_zone_distribution": totals.hr_zone_distribution(clean),
     }
 
 
-def year_report(spark: SparkSession, root: str, out_root: str | None = None,
-                as_of: dt.date | None = None) -> DataFrame:
-    """Write every panel (when ``out_root`` is given) and return the headline
-    row of each athlete-year dashboard: totals, changes, main sport and the
-    display labels."""
-    rows = tables.activity_rows(spark, root)
-    as_of = as_of or snapshot_date(tables.load(spark, root, "activity_rows"))
-    clean = clean_table(spark, rows, out_root)
-    if out_root:
-        for name, panel in year_report_panels(clean, tables.athletes(spark, root), as_of).items():
-            if name == "logbook":
-                write_logbook(panel, f"{out_root}/panels/{name}")
-            else:
-                panel.write.mode("overwrite").parquet(f"{out_root}/panels/{name}")
-    overview = periods.athlete_year_overview(clean, as_of)
-    label_cols = periods.yearly_kpi_labels(clean, as_of)
-    return overview.join(label_cols, ["athlete_id", "year"], "left")
-
-
-def career_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """All-time gear usage and records; returns one summary row per athlete
-    with activity (totals, gear count, most used gear, best distances)."""
-    rows = tables.activity_rows(spark, root)
-    clean = clean_table(spark, rows, out_root)
-    gear_all = gear.gear_usage_all_time(clean)
-    recs = records.personal_records_all_time(clean)
-    if out_root:
-        gear_all.write.mode("overwrite").parquet(f"{out_root}/panels/gear_all_time")
-        recs.write.mode("overwrite").parquet(f"{out_root}/panels/records_all_time")
-    top_gear = gear_all.groupBy("athlete_id").agg(
-        F.count(F.lit(1)).alias("gears"),
-        F.max(F.struct("distance_km", "gear"))["gear"].alias("top_gear"),
-        F.max("distance_km").alias("top_gear_km"))
-    best = (recs.filter((F.col("rank") == 1) & (F.col("metric") == "distance_km"))
-            .groupBy("athlete_id").pivot("category", ["Mountainbike", "Wandelen"]).agg(F.max("value"))
-            .withColumnRenamed("Mountainbike", "best_ride_km").withColumnRenamed("Wandelen", "best_walk_km"))
-    career = clean.groupBy("athlete_id").agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("distance_km").alias("distance_km"),
-        F.sum("moving_s").alias("moving_s"), F.min("started_at").alias("first_started_at"),
-        F.max("started_at").alias("last_started_at"))
-    return career.join(top_gear, "athlete_id", "left").join(best, "athlete_id", "left")
+def career_panels(clean: DataFrame) -> dict[str, DataFrame]:
+    return {"gear_usage_all_time": gear.gear_usage_all_time(clean),
+            "personal_records_all_time": records.personal_records_all_time(clean)}
+
+
+def shown_values(panel: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """One row per value that a panel shows: the panel, the row's keys joined
+    by '/', the column, and the value as a number or as text."""
+    def value(field: T.StructField):
+        col, number = F.col(field.name), isinstance(field.dataType, (T.NumericType, T.BooleanType))
+        shown = F.date_format(col, "yyyy-MM-dd HH:mm:ss") if isinstance(field.dataType, T.TimestampNTZType) else col
+        return F.struct(F.lit(field.name).alias("field"), (col if number else F.lit(None)).cast("double").alias("number"),
+                        (F.lit(None) if number else shown).cast("string").alias("text"))
+    year = F.col("year") if "year" in panel.columns else F.lit(None).cast("int")
+    fields = [f for f in panel.schema if f.name not in ("athlete_id", "year", *keys)]
+    item = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
+    return (panel.select("athlete_id", year.alias("year"), F.lit(name).alias("panel"), item.alias("item"),
+                         F.inline(F.array(*map(value, fields))))
+            .filter("number is not null or text is not null"))
+
+
+def write_panels(panels: dict[str, DataFrame], out_root: str) -> None:
+    for name, panel in panels.items():
+        if name == "logbook":
+            write_logbook(panel, f"{out_root}/panels/{name}")
+        else:
+            panel.write.mode("overwrite").parquet(f"{out_root}/panels/{name}")
+
+
+def read_panels(spark: SparkSession, out_root: str, keys: dict[str, list[str]]) -> DataFrame:
+    """Written panels as one table of shown values."""
+    return reduce(DataFrame.unionByName, [
+        shown_values(spark.read.parquet(f"{out_root}/panels/{name}"), name, k) for name, k in keys.items()])
+
+
+def year_report(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.date | None = None,
+                snapshots: str | None = None) -> DataFrame:
+    """Write every panel of every athlete-year and return their shown values.
+    Without ``out_root``, they go to a fresh folder below the checkpoint folder."""
+    out_root = out_root or work_path(spark, "year-report")
+    clean = clean_table(spark, root, out_root, snapshots)
+    as_of = as_of or snapshot_date(tables.activity_rows(spark, root))
+    write_panels(year_panels(clean, tables.athletes(spark, root), as_of), out_root)
+    return read_panels(spark, out_root, YEAR_PANELS | MORE_YEAR_PANELS)
+
+
+def career_report(spark: SparkSession, root: str, out_root: str | None = None, snapshots: str | None = None) -> DataFrame:
+    """Write the all-time gear and record panels and return their shown values."""
+    out_root = out_root or work_path(spark, "career-report")
+    write_panels(career_panels(clean_table(spark, root, out_root, snapshots)), out_root)
+    return read_panels(spark, out_root, CAREER_PANELS)
+
+
+def full_dashboard(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.date | None = None,
+                   snapshots: str | None = None) -> DataFrame:
+    """Every panel of each year tab and of the career tab (null year), written
+    as one finished table of shown values."""
+    out_root = out_root or work_path(spark, "dashboard")
+    clean = clean_table(spark, root, out_root, snapshots)
+    as_of = as_of or snapshot_date(tables.activity_rows(spark, root))
+    panels = year_panels(clean, tables.athletes(spark, root), as_of) | career_panels(clean)
+    keys = YEAR_PANELS | CAREER_PANELS
+    write_panels({name: panels[name] for name in keys}, out_root)
+    read_panels(spark, out_root, keys).write.mode("overwrite").parquet(f"{out_root}/dashboard")
+    return spark.read.parquet(f"{out_root}/dashboard")

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import rules as R
-from ..operators import ingest, insights
+from ..operators import cleaning, ingest, insights
+from ..operators.periods import yearly_kpis
+from ..schema import TEXT_COLUMNS
 from ..sources import details as details_src
 from ..sources import feed as feed_src
-from ..session import stage
-from ..sources import snapshot_csv, tables
+from ..session import stage, work_path
+from ..sources import snapshot_csv, tables, versions
 
 SNAPSHOT_OUTPUT = ["athlete_id", "activity_id", "started", "name", "activity_type", "distance_km", "elevation_m",
                    "moving_s", "avg_speed_kmh", "avg_hr", "avg_watts", "gear", "calories"]
@@ -220,12 +222,63 @@ def write_snapshot(spark: SparkSession, root: str, snapshot_root: str) -> DataFr
 
 def merge_snapshot(spark: SparkSession, root: str, table_root: str) -> DataFrame:
     """Upsert the refresh into the activities table at ``table_root``, keyed
-    by (athlete_id, activity_id).  The table is partitioned by athlete; each
-    ok athlete's partition is replaced whole by its refreshed rows (inserts,
-    updates and deletes at once) with dynamic partition overwrite, other
-    athletes' partitions are untouched, and a rerun yields the same table."""
-    snap = refresh_snapshot(spark, root)
-    (snap.repartition("athlete_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("athlete_id").parquet(table_root))
-    table = spark.read.parquet(table_root)
-    return table.withColumn("athlete_id", F.col("athlete_id").cast("bigint")).select(*SNAPSHOT_OUTPUT)
+    by (athlete_id, activity_id).  Rows of ok athletes are replaced by their
+    refreshed rows (inserts, updates and deletes at once), other athletes' rows
+    stay.  The new table is complete before it takes the old one's place, so a
+    stopped run changes nothing and a rerun yields the same table."""
+    fr = _frames(spark, root)
+    merged, before = fr.snapshot, versions.read_version(spark, table_root)
+    if before is not None:
+        merged = merged.unionByName(before.join(fr.ok, "athlete_id", "left_anti"))
+    return versions.switch_version(spark, table_root, versions.write_version(merged, table_root))
+
+
+def snapshot_rows(enriched: DataFrame) -> DataFrame:
+    """Refreshed activities in the layout of ``activity_rows``: measures as
+    text, written when their feed page was fetched, speeds known to be km/h."""
+    values = {"distance": "distance_km", "elevation": "elevation_m", "moving": "moving_s", "speed": "avg_speed_kmh"}
+    return enriched.select("athlete_id", F.col("fetched_at").alias("snapshot_at"),
+                           *[F.col(values.get(c, c)).cast("string").alias(c) for c in TEXT_COLUMNS],
+                           F.lit(True).alias("speed_in_kmh"))
+
+
+def stored_snapshots(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """The snapshots kept at ``store``; before the first refresh, those of the data folder."""
+    stored = versions.read_version(spark, store)
+    return stored if stored is not None else tables.activity_rows(spark, root).withColumn("speed_in_kmh", F.lit(False))
+
+
+def clean_stored(stored: DataFrame) -> DataFrame:
+    """The clean table of stored snapshots.  Only speeds whose unit is not
+    known are judged by the athlete's mean."""
+    known = F.col("speed_in_kmh")
+    return (cleaning.clean_activities(stored.filter(known), speed_unit="kmh")
+            .unionByName(cleaning.clean_activities(stored.filter(~known))))
+
+
+def refresh_store(spark: SparkSession, root: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """Refresh the snapshots kept at ``store`` and return them with the ok
+    athletes.  Calories known there are kept; athletes without a usable feed
+    keep their rows as they are."""
+    before = stored_snapshots(spark, root, store)
+    fr = refresh_frames(tables.feed_pages(spark, root), before, tables.activity_details(spark, root),
+                        tables.gear_catalog(spark, root), tables.gear_periods(spark, root), tables.sport_types(spark, root))
+    kept = before.join(fr.ok, "athlete_id", "left_anti")
+    name = versions.write_version(snapshot_rows(fr.enriched).unionByName(kept), store)
+    return versions.switch_version(spark, store, name), fr.ok
+
+
+def refresh_and_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refresh the stored snapshots, then report each athlete's yearly totals
+    from what is stored, beside the sessions known before.  Without ``store``,
+    the snapshots go to a fresh folder below the checkpoint folder."""
+    store = store or work_path(spark, "snapshots")
+    before = stored_snapshots(spark, root, store)
+    stored, ok = refresh_store(spark, root, store)
+    keys = ["athlete_id", "year"]
+    sessions_before = (cleaning.normalize_timestamps(before).groupBy("athlete_id", F.year("started_at").alias("year"))
+                       .agg(F.count(F.lit(1)).alias("sessions_before")))
+    return (yearly_kpis(clean_stored(stored)).join(sessions_before, keys, "left")
+            .join(ok.withColumn("_ok", F.lit(True)), "athlete_id", "left")
+            .select(*keys, F.coalesce("_ok", F.lit(False)).alias("refreshed"), "sessions", "distance_km", "moving_s",
+                    "calories", "elevation_m", F.coalesce("sessions_before", F.lit(0)).alias("sessions_before")))

@@ -6,18 +6,20 @@ import os
 import tempfile
 
 from stridelog.__main__ import main
+from stridelog.plans import dashboards
+from stridelog.sources.versions import read_version
 
 
 def test_year_report_writes_every_panel(spark, small):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/year"
     main(["year-report", "--data", small, "--out", out, "--as-of", "2026-10-31"])
     panels = set(os.listdir(os.path.join(out, "panels")))
-    assert {"headline", "kpis", "sport_cards", "logbook", "streaks", "cumulative_distance"} <= panels
+    assert set(dashboards.YEAR_PANELS) <= panels
     assert spark.read.parquet(os.path.join(out, "clean")).count() > 0
 
 
 def test_refresh_writes_snapshots_and_table(spark, small):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     main(["refresh", "--data", small, "--snapshots", f"{root}/snap", "--table", f"{root}/table"])
-    assert spark.read.parquet(f"{root}/table").count() > 0
+    assert read_version(spark, f"{root}/table").count() > 0
     assert any(d.startswith("athlete_id=") for d in os.listdir(f"{root}/snap"))
