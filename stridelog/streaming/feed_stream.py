@@ -1,27 +1,23 @@
 """Continuous ingest of landed feed pages and detail records.
 
 Landings arrive as files in any order, some twice, some days late.  Every
-job keeps its progress and state in a checkpoint folder, so a restart
-resumes without losing or double-counting landings, and its sink writes one
-folder per micro-batch id in overwrite mode, so a batch replayed after a
-failure replaces its own output instead of duplicating it.  No watermark is
-set: late landings are never dropped, and the state holds one small entry
-per activity.
+job keeps its progress in a checkpoint folder, so a restart resumes without
+losing or double-counting landings, and its sink writes one folder per
+micro-batch id in overwrite mode, so a batch replayed after a failure replaces
+its own output instead of duplicating it.  No watermark is set: late landings
+are never dropped.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.numbers import exact_sum
 from ..operators.ingest import FLAT_FIELDS
 from ..session import work_path
 from ..sources import details as details_src
 from ..sources import feed as feed_src
+from ..sources import versions
 
 FEED_SCHEMA = T.StructType([
     T.StructField("landing_id", T.LongType()), T.StructField("athlete_id", T.LongType()),
@@ -63,27 +59,25 @@ def _version(elements: DataFrame) -> DataFrame:
                  "gear_id").alias("v"))
 
 
-def _batch_sink(out_root: str):
+def _batch_sink(out_root: str, reduce=lambda batch: batch):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
     return write
 
 
-def _run(query_writer, checkpoint: str, out_root: str, available_now: bool):
-    writer = query_writer.option("checkpointLocation", checkpoint).foreachBatch(_batch_sink(out_root))
+def _run(query_writer, checkpoint: str, sink, available_now: bool):
+    writer = query_writer.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def start_feed_ingest(landings: DataFrame, checkpoint: str, out_root: str, quarantine_root: str,
                       available_now: bool = True):
-    """Start the ingest: a keyed max over (fetched_at, page_no, item_no)
-    keeps the latest version of every activity in the state store; each
-    micro-batch writes the versions it changed.  Error and unparseable
-    payloads go to ``quarantine_root`` through an exactly-once file sink."""
-    elements = feed_src.read_feed_pages(landings, dedupe=False)
-    latest = _version(elements).groupBy("athlete_id", "activity_id").agg(F.max("v").alias("v"))
-    main = _run(latest.writeStream.outputMode("update"), f"{checkpoint}/versions", out_root, available_now)
+    """Start the ingest: each micro-batch writes the latest version, by
+    (fetched_at, page_no, item_no), of the activities it holds.  Error and
+    unparseable payloads go to ``quarantine_root`` through an exactly-once file sink."""
+    elements = _version(feed_src.read_feed_pages(landings, dedupe=False))
+    main = _run(elements.writeStream, f"{checkpoint}/versions", _batch_sink(out_root, _latest), available_now)
     bad = (feed_src.classify_landings(landings).filter(F.col("kind").isin("object", "malformed"))
            .select(*feed_src.LANDING_COLUMNS, "kind", "message", "payload"))
     side = (bad.writeStream.format("parquet").option("path", quarantine_root)
@@ -92,89 +86,43 @@ def start_feed_ingest(landings: DataFrame, checkpoint: str, out_root: str, quara
     return main, side.start()
 
 
-def current_versions(spark: SparkSession, out_root: str) -> DataFrame:
-    """The ingest result: the latest version of every activity seen so far."""
-    changes = spark.read.parquet(out_root)
-    best = changes.groupBy("athlete_id", "activity_id").agg(F.max("v").alias("v"))
-    return best.select("athlete_id", "activity_id", *[F.col(f"v.{c}").alias(c) for c in FLAT_FIELDS
-                                                     if c != "start_date_local"],
-                       F.col("v.fetched_at").alias("fetched_at"))
-
-
-# --- daily totals over the current version of each activity ---------------
-
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("athlete_id", T.LongType()), T.StructField("date", T.DateType()),
-    T.StructField("sessions", T.LongType()), T.StructField("distance_km", T.DoubleType()),
-    T.StructField("moving_s", T.LongType())])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("order_key", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("distance_km", T.DoubleType()), T.StructField("moving_s", T.LongType())])
-
-
-def _track_versions(key, batches, state):
-    """Per activity: when a newer version arrives, emit -1 for the old
-    version's date and +1 for the new one (values moved accordingly)."""
-    athlete_id = key[0]
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.sort_values("order_key").iloc[-1]
-            if best is None or row["order_key"] > best["order_key"]:
-                best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and best["order_key"] <= old[0]):
-        return
-    km = None if pd.isna(best["distance_km"]) else float(best["distance_km"])
-    moving = None if pd.isna(best["moving_s"]) else int(best["moving_s"])
-    out = []
-    if old is not None:
-        out.append((athlete_id, old[1], -1, None if old[2] is None else -old[2], None if old[3] is None else -old[3]))
-    out.append((athlete_id, best["date"], 1, km, moving))
-    state.update((best["order_key"], best["date"], km, moving))
-    yield pd.DataFrame(out, columns=["athlete_id", "date", "sessions", "distance_km", "moving_s"])
-
-
-def _daily_sink(out_root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("athlete_id", "date").agg(
-            F.sum("sessions").alias("sessions"), F.sum("distance_km").alias("distance_km"),
-            F.sum("moving_s").alias("moving_s"))
-        summed.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
-    return write
+def _latest(found: DataFrame) -> DataFrame:
+    return found.groupBy("athlete_id", "activity_id").agg(F.max("v").alias("v"))
 
 
-def start_daily_totals(landings: DataFrame, checkpoint: str, out_root: str, available_now: bool = True):
-    """Start the daily-totals stream: per-activity state (its current version)
-    turns every change into signed deltas, pre-summed per athlete and date
-    in each micro-batch."""
-    # Ship the state function by value, so executors need not have this
-    # package installed to run it.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    elements = feed_src.read_feed_pages(landings, dedupe=False)
-    versions = elements.select(
-        "athlete_id", "activity_id",
-        F.concat_ws("|", F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-                    F.format_string("%011d", F.col("page_no")), F.format_string("%011d", F.col("item_no")))
-        .alias("order_key"),
-        F.to_date(F.substring(F.col("start_date_local"), 1, 10)).alias("date"),
-        (F.col("distance") / 1000.0).alias("distance_km"), F.col("moving_time").alias("moving_s"))
-    deltas = versions.groupBy("athlete_id", "activity_id").applyInPandasWithState(
-        _track_versions, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(_daily_sink(out_root)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def _versions_so_far(spark: SparkSession, out_root: str, compact_root: str | None) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every activity, and the batches newer than the compacted table."""
+    batches = spark.read.parquet(out_root)
+    compacted = versions.read_version(spark, compact_root) if compact_root else None
+    if compacted is None:
+        return _latest(batches), batches
+    newer = batches.filter(F.col("batch_id") > compacted.select(F.max("through")).scalar())
+    return _latest(compacted.drop("through").unionByName(newer.drop("batch_id"))), newer
+
 
+def compact_versions(spark: SparkSession, out_root: str, compact_root: str) -> None:
+    """Write the latest versions as one table, so that readers need only the
+    batches after it.  Run it between runs of the stream, as often as suits."""
+    latest, newer = _versions_so_far(spark, out_root, compact_root)
+    through = newer.agg(F.max("batch_id")).first()[0]
+    if through is not None:
+        table = latest.withColumn("through", F.lit(through))
+        versions.switch_version(spark, compact_root, versions.write_version(table, compact_root))
 
-def daily_totals_from_deltas(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current per-athlete daily totals: the sum of all deltas; dates whose
-    activities all moved away have no row."""
-    deltas = spark.read.parquet(out_root)
-    totals = deltas.groupBy("athlete_id", "date").agg(
-        F.sum("sessions").alias("sessions"), F.sum("distance_km").alias("distance_km"),
+
+def current_versions(spark: SparkSession, out_root: str, compact_root: str | None = None) -> DataFrame:
+    """The ingest result: the latest version of every activity seen so far."""
+    latest, _ = _versions_so_far(spark, out_root, compact_root)
+    return latest.select("athlete_id", "activity_id", *[F.col(f"v.{c}").alias(c) for c in FLAT_FIELDS
+                                                       if c != "start_date_local"],
+                         F.col("v.fetched_at").alias("fetched_at"))
+
+
+def daily_totals(current: DataFrame) -> DataFrame:
+    """Per athlete and day: activities in their current version, km and moving time."""
+    return current.groupBy("athlete_id", F.to_date(F.substring("started", 1, 10)).alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"), exact_sum(F.col("distance_km")).alias("distance_km"),
         F.sum("moving_s").alias("moving_s"))
-    return totals.filter(F.col("sessions") > 0)
 
 
 # --- latest calories per activity from the detail log ---------------------
@@ -187,7 +135,7 @@ def start_calorie_details(details: DataFrame, checkpoint: str, out_root: str, av
         F.max("athlete_id").alias("athlete_id"), F.count(F.lit(1)).alias("requests"),
         F.max(F.when(F.col("calories").isNotNull(), F.struct("fetched_at", "calories")))["calories"].alias("calories"),
         F.max("fetched_at").alias("last_fetched_at"))
-    return _run(agg.writeStream.outputMode("update"), checkpoint, out_root, available_now)
+    return _run(agg.writeStream.outputMode("update"), checkpoint, _batch_sink(out_root), available_now)
 
 
 def calorie_details_state(spark: SparkSession, out_root: str) -> DataFrame:
@@ -214,10 +162,8 @@ def stream_feed_ingest(spark: SparkSession, root: str, work_root: str | None = N
 
 
 def stream_daily_totals(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
-    work = work_root or work_path(spark, "stream-daily-totals")
-    landings = landing_stream(spark, table_glob(root, "feed_pages"), FEED_SCHEMA, base_path=root)
-    _await(start_daily_totals(landings, f"{work}/checkpoint", f"{work}/deltas"))
-    return daily_totals_from_deltas(spark, f"{work}/deltas")
+    """Stream ``feed_pages`` to completion and total the current versions by day."""
+    return daily_totals(stream_feed_ingest(spark, root, work_root))
 
 
 def stream_calorie_details(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
