@@ -37,7 +37,7 @@ SPACE = "▁"
 LITERAL = "\udfff"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 # Characters that are sampled together.
-SLICE = 1_000_000
+SLICE = 2_000_000
 _CHAR_BITS = 21
 
 
