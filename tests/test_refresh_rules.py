@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 import pandas as pd
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from stridelog.operators import ingest
 from stridelog.operators.backfill_rounds import calorie_backfill_rounds
@@ -134,3 +134,15 @@ def test_run_report_accounts_for_every_row(spark, small):
     ok = rep[rep.status == "ok"]
     assert (ok["from_cache"] + ok["from_details"] + ok["zero_calories"] == ok["written"]).all()
     assert (rep[rep.status != "ok"][["written", "from_cache"]] == 0).all().all()
+
+
+def test_latest_activities_of_a_busy_athlete_match_a_plain_window(spark):
+    """Made-up feed in which one athlete has 50,000 activities, many at the same time."""
+    flat = spark.range(50_300).selectExpr(
+        "if(id < 50000, 1L, 2L) AS athlete_id", "id AS activity_id",
+        "cast(timestamp_seconds(1.7e9 + pmod(xxhash64(id), 20000)) AS string) AS start_date_local")
+    newest = Window.partitionBy("athlete_id").orderBy(F.desc("start_date_local"), F.desc("activity_id"))
+    want = flat.withColumn("feed_rank", F.row_number().over(newest)).filter("feed_rank <= 1600")
+    got = ingest.latest_activities(flat).select(*want.columns)
+    assert got.count() == 1900
+    assert got.exceptAll(want).isEmpty()
