@@ -1,15 +1,15 @@
 """Removal of passages that stand in several places of the corpus.
 
-Every document is cut into chunks of lines where the content says so: after a
-line whose hash, rolled together with that of the line before, is divisible by
-``every``.  Inserted or deleted lines only shift the boundaries next to them, so
-equal passages give equal chunks wherever they stand.  A line of ``long_line``
-characters or more is a passage itself and makes a chunk of its own.
-
-Chunks are counted by hash over the whole corpus.  Of a chunk that occurs more
-than once, the first place (by id, then line) stays; the others are compared
-with its text, and removed if they are equal.  Chunks of one short line are
-left alone.
+A passage is a run of whole lines with at least ``words`` words or
+``characters`` characters.  Each line starts one shortest passage and ends
+another.  Wherever a longer passage stands, these shortest ones stand in it too
+and cover all of its lines, so looking for them alone finds every repeated
+passage from its first line to its last, whatever stands around it.
+
+Passages are compared by 128 bits of SHA-256 over their lines.  Of equal ones
+the first place (by id, then line) stays, and the lines of the others are
+removed.  Blank lines do not count: they belong to the line before them and go
+with it.
 """
 
 from __future__ import annotations
@@ -20,72 +20,107 @@ from ..session import stage
 from .expressions import broadcast_if_small, let
 
 
-def _chunks(text: Column, every: int, long_line: int) -> Column:
-    """Chunks of a text as (first, last, hash), lines counted from 1."""
-    def ends(lines: Column, hashes: Column) -> Column:
-        """Numbers of the lines that end a chunk."""
-        def is_end(i: Column) -> Column:
-            rolled = F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-            return ((F.pmod(rolled, F.lit(every)) == 0) | (F.length(F.get(lines, i - 1)) >= long_line)
-                    | (F.coalesce(F.length(F.get(lines, i)), F.lit(long_line)) >= long_line))
-        return F.filter(F.sequence(F.lit(1), F.size(lines)), is_end)
+def _lines(text: Column) -> Column:
+    """Lines of a text, each with the blank lines after it."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
-    def spans(hashes: Column, last: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            first = F.coalesce(F.get(last, k - 1), F.lit(0)) + 1
-            return F.struct(first.alias("first"), end.alias("last"),
-                            F.xxhash64(F.slice(hashes, first, end - first + 1)).alias("hash"))
-        return F.transform(last, chunk)
 
-    def of_lines(lines: Column) -> Column:
-        counted = let(F.transform(lines, lambda line: F.xxhash64(line)),
-                      lambda hashes: let(ends(lines, hashes), lambda last: spans(hashes, last)))
-        return F.filter(counted, lambda c: (c["last"] > c["first"]) | (F.length(F.get(lines, c["first"] - 1)) >= long_line))
-    return let(F.split(text, "\n"), of_lines)
+def _own(line: Column) -> Column:
+    """A line without the blank lines after it."""
+    return F.substring_index(line, "\n", 1)
+
+
+def _digests(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.sha2(_own(line), 256))
+
+
+def _digest_of_run(digests: Column, first: Column, last: Column) -> Column:
+    """Digest of the lines from ``first`` to ``last``, counted from 1."""
+    joined = F.sha2(F.array_join(F.slice(digests, first, last - first + 1), "\n"), 256)
+    return F.unhex(F.substring(F.when(first == last, F.get(digests, first - 1)).otherwise(joined), 1, 32))
+
+
+def _shortest_passages(lines: Column, words: int, characters: int) -> Column:
+    """For each line the shortest passages that start and end there, as (first, last), each once."""
+    def size_of(line: Column) -> Column:
+        # Words need no count where the characters suffice.
+        count = F.when(F.length(line) >= characters, 0).otherwise(F.size(F.filter(F.split(line, r"\s+"), lambda w: w != "")))
+        return F.struct(count.alias("words"), F.length(line).alias("characters"))
+
+    def is_enough(total: Column) -> Column:
+        return (total["words"] >= words) | (total["characters"] >= characters)
+
+    def needed(sizes: Column) -> Column:
+        """How many of the first lines make a passage; null if all do not."""
+        def add(total: Column, size: Column) -> Column:
+            return F.when(is_enough(total), total).otherwise(F.struct(
+                (total["words"] + size["words"]).alias("words"), (total["characters"] + size["characters"]).alias("characters"),
+                (total["n"] + 1).alias("n")))
+        nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("characters"), F.lit(0).alias("n"))
+        return F.aggregate(sizes, nothing, add, lambda total: F.when(is_enough(total), total["n"]))
+
+    def passages(sizes: Column) -> Column:
+        # Only the first line of a text can be without a word, so no shortest passage has more than
+        # words + 1 lines; most have few.
+        def last(first: Column) -> Column:
+            return first - 1 + F.coalesce(*[needed(F.slice(sizes, first, n)) for n in (4, words + 1)])
+
+        def first(last: Column) -> Column:
+            def lines_before(n: int) -> Column:
+                start = F.greatest(last - n + 1, F.lit(1))
+                return F.reverse(F.slice(sizes, start, last - start + 1))
+            return last + 1 - F.coalesce(*[needed(lines_before(n)) for n in (4, words + 1)])
+
+        def both(lasts: Column) -> Column:
+            starting = F.transform(lasts, lambda end, i: F.struct((i + 1).alias("first"), end.alias("last")))
+            ending = F.transform(lasts, lambda _, i: F.struct(first(i + 1).alias("first"), (i + 1).alias("last")))
+            new = F.filter(ending, lambda p: F.get(lasts, p["first"] - 1) != p["last"])
+            return F.concat(F.filter(starting, lambda p: p["last"].isNotNull()), new)
+        return let(F.transform(F.sequence(F.lit(1), F.size(sizes)), last), both)
+    return let(F.transform(lines, lambda line: size_of(_own(line))), passages)
 
 
-def _chunk_text(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first"], chunk["last"] - chunk["first"] + 1), "\n")
+def _passages(text: Column, words: int, characters: int) -> Column:
+    """The shortest passages of a text as (first, last, hash), lines counted from 1."""
+    return let(_lines(text), lambda lines: let(_digests(lines), lambda digests: F.transform(
+        _shortest_passages(lines, words, characters),
+        lambda p: F.struct(p["first"], p["last"], _digest_of_run(digests, p["first"], p["last"]).alias("hash")))))
 
 
 def _without(text: Column, repeats: Column) -> Column:
-    """``text`` without those of ``repeats`` (first, last, text) that it really holds."""
+    """``text`` without those of ``repeats`` (first, last, hash) that it really holds."""
     def of_lines(lines: Column) -> Column:
-        equal = F.filter(repeats, lambda r: _chunk_text(lines, r) == r["text"])
+        equal = let(_digests(lines), lambda digests: F.filter(
+            repeats, lambda r: _digest_of_run(digests, r["first"], r["last"]) == r["hash"]))
         gone = F.flatten(F.transform(equal, lambda r: F.sequence(r["first"], r["last"])))
         kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), gone)
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i - 1)), "\n")
-    return let(F.split(text, "\n"), of_lines)
+    return let(_lines(text), of_lines)
 
 
-def repeated_chunks(docs: DataFrame, every: int = 3, long_line: int = 200,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, repeats): for each document with chunks that also stand earlier in
-    the corpus, their lines and the text of the earlier place."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    chunks = stage(texts.select("id", F.explode(_chunks(F.col("body"), every, long_line)).alias("c")).select("id", "c.*"))
-    firsts = stage(chunks.groupBy("hash").agg(
+def repeated_passages(docs: DataFrame, words: int = 50, characters: int = 200,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, repeats): for each document with passages that also stand earlier in
+    the corpus, their lines and digests."""
+    found = docs.select(F.col(id_col).alias("id"), F.explode(_passages(F.col(text_col), words, characters)).alias("p"))
+    passages = stage(found.select("id", "p.*"))
+    firsts = stage(passages.groupBy("hash").agg(
         F.min(F.struct("id", "first", "last")).alias("at"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash", "at"))
-    wanted = stage(firsts.groupBy(F.col("at.id").alias("at_id")).agg(
-        F.collect_list(F.struct("hash", "at.first", "at.last", "at")).alias("wanted")))
-    sources = texts.join(broadcast_if_small(wanted, 100), F.col("id").eqNullSafe(F.col("at_id")))
-    found = stage(sources.select(F.explode(let(F.split("body", "\n"), lambda lines: F.transform(
-        F.col("wanted"), lambda c: F.struct(c["hash"].alias("hash"), c["at"].alias("at"), _chunk_text(lines, c).alias("text"))))).alias("f"))
-        .select("f.*").groupBy("hash").agg(F.min(F.struct("at", "text")).alias("source")).select("hash", "source.*"))
     # A passage that stands in many documents is one key of this join, which adaptive execution can split.
-    later = chunks.join(found, "hash").filter(~(F.col("id").eqNullSafe(F.col("at.id")) & (F.col("first") == F.col("at.first"))))
-    return later.groupBy("id").agg(
-        F.collect_list(F.struct("first", "last", "text")).alias("repeats"))
+    # Places that overlap the first one in its own document are part of it.
+    later = passages.join(broadcast_if_small(firsts, 100), "hash").filter(
+        ~(F.col("id").eqNullSafe(F.col("at.id")) & (F.col("first") <= F.col("at.last"))))
+    return later.groupBy("id").agg(F.collect_list(F.struct("first", "last", "hash")).alias("repeats"))
 
 
-def remove_repeated_passages(docs: DataFrame, every: int = 3, long_line: int = 200,
+def remove_repeated_passages(docs: DataFrame, words: int = 50, characters: int = 200,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the same rows and columns, and ``text_col`` without its
-    repeated chunks; a text of which nothing is left is empty, and null stays null.
+    repeated passages; a text of which nothing is left is empty, and null stays null.
 
     Rows that repeat an id count as one document: what one of them keeps, its
     equals keep too."""
-    repeats = repeated_chunks(docs, every, long_line, id_col, text_col).select(F.col("id").alias("_of"), F.col("repeats").alias("_repeats"))
+    repeats = repeated_passages(docs, words, characters, id_col, text_col).select(F.col("id").alias("_of"), F.col("repeats").alias("_repeats"))
     joined = docs.join(repeats, docs[id_col].eqNullSafe(F.col("_of")), "left")
     text = F.when(F.col("_repeats").isNull(), docs[text_col]).otherwise(_without(docs[text_col], F.col("_repeats")))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

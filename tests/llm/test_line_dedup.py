@@ -45,6 +45,40 @@ def test_long_line_is_a_passage_and_short_lines_are_not(spark):
     assert got == {i: t if i == 0 else t.replace(long_line + "\n", "") for i, t in enumerate(texts)}
 
 
+def without_earlier_runs(texts):
+    """Every run of lines compared with every earlier one, document by document."""
+    places, runs = {}, []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        for first in range(len(lines)):
+            for last in range(first, len(lines)):
+                run = tuple(lines[first:last + 1])
+                if sum(len(x.split()) for x in run) >= 50 or sum(map(len, run)) >= 200:
+                    places.setdefault(run, (i, last))
+                    runs.append((i, first, last, run))
+    gone = {(i, k) for i, first, last, run in runs if places[run] < (i, first) for k in range(first, last + 1)}
+    return ["\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in enumerate(texts)]
+
+
+def test_every_repeated_run_of_enough_lines_goes_completely(spark):
+    rng = random.Random(7)
+    pool = [line(rng, n) for n in (1, 2, 5, 9, 12, 20, 30, 45)] + ["a " * 30 + "a", "b " * 20 + "b"]
+    passages = [[rng.choice(pool) if rng.random() < 0.3 else line(rng, rng.randint(1, 12)) for _ in range(rng.randint(2, 12))] for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        parts = [rng.choice(passages) if rng.random() < 0.5 else [line(rng, rng.randint(1, 40))] for _ in range(rng.randint(1, 5))]
+        texts.append("\n".join(x for part in parts for x in part))
+    texts += ["\n".join(pool[:3] * 20), "\n".join(["x", line(rng, 40), "y"])] + texts[:5]
+    assert dict(cleaned(spark, enumerate(texts))) == dict(enumerate(without_earlier_runs(texts)))
+
+
+def test_copies_go_with_their_blank_lines(spark):
+    rng = random.Random(8)
+    text = "\n\n".join(["Short 1"] + [line(rng, 45), "Short 2", line(rng, 50), "end"])
+    got = dict(cleaned(spark, [(1, text), (2, text), (3, text + "\n\n\n"), (4, "own\n\n" + text + "\n \nown")]))
+    assert got == {1: text, 2: "", 3: "", 4: "own\n\nown"}
+
+
 def test_odd_rows(spark):
     rng = random.Random(6)
     text = "\n".join(line(rng) for _ in range(20))
