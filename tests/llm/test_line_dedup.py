@@ -79,6 +79,18 @@ def test_copies_go_with_their_blank_lines(spark):
     assert got == {1: text, 2: "", 3: "", 4: "own\n\nown"}
 
 
+def test_passages_of_few_short_lines_go_wherever_they_stand(spark):
+    rng = random.Random(9)
+    rows, own = [], {}
+    for k in range(60):
+        passage = [line(rng, 11) for _ in range(5 + k % 6)]
+        for i in (2 * k, 2 * k + 1):
+            before, after = [[line(rng, 8) for _ in range(rng.randint(3, 9))] for _ in range(2)]
+            rows.append((i, "\n".join(before + passage + after)))
+            own[i] = "\n".join(before + after) if i % 2 else rows[-1][1]
+    assert dict(cleaned(spark, rows)) == own
+
+
 def test_odd_rows(spark):
     rng = random.Random(6)
     text = "\n".join(line(rng) for _ in range(20))
