@@ -1,7 +1,8 @@
 """Main text of web pages, from the container that the pages of a host agree on.
 
-Every page scores its containers by the running text that stands in them and
-votes for the best one's path of generalised tags and classes.  The votes are
+Every page scores its containers by the running text that stands in them, goes
+from the best one out to the container of the whole article, with its title,
+and votes for that one's path of generalised tags and classes.  The votes are
 added up per host, and each page is then read again from the container on its
 host's winning path; a page without such a container uses its own best one.
 """
@@ -30,6 +31,8 @@ NOISE = frozenset("head nav header footer aside form button select dialog menu s
 # Elements that start and end a block of text but are no containers.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr hr address summary".split())
 CONTAINERS = frozenset("html body div section article main table tbody thead tfoot ul ol dl figure details center fieldset".split())
+# Containers that are part of a text, never the whole of it.
+LISTS = frozenset("ul ol dl figure details".split())
 # Words in a class, id or role that mark a part of the page beside the article.
 NOISE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo popup modal cookie cookies
     consent notice alert nav navbar navigation menu breadcrumb breadcrumbs sidebar side aside widget header footer masthead comment
@@ -116,9 +119,38 @@ def _general(path: tuple[str, ...]) -> str:
     return ">".join(label.rpartition("|")[0] for label in path)
 
 
+def _whole_article(blocks: list[Block], best: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container around ``best`` that adds only text of the same article.
+
+    An article element, or else a main element, holds all of it.  Beyond that, a
+    container belongs to the article if running text, such as a title, stands
+    directly in it.  The page's body and what surrounds an article element may
+    hold other things too, so these must add nothing else."""
+    tags = [label.partition("|")[0].partition(".")[0] for label in best]
+    marked = next((t for t in ("article", "main") if t in tags), None)
+    depth = tags.index(marked) + 1 if marked else len(best)
+    while depth and tags[depth - 1] in LISTS:
+        depth -= 1
+    beside: dict[int, list[Block]] = {}  # by the number of containers shared with the best one
+    for b in blocks:
+        if b.path[:depth] != best[:depth]:
+            shared = next((i for i, (x, y) in enumerate(zip(b.path, best)) if x != y), min(len(b.path), depth))
+            beside.setdefault(shared, []).append(b)
+    for around in sorted(beside, reverse=True):
+        is_page = not around or tags[around - 1] in ("html", "body")
+        own = [b for b in beside[around] if len(b.path) == around]
+        only_own = len(own) == len(beside[around])
+        if (sum(len(b.text) - 2 * b.linked for b in own) <= 0 or marked and is_page
+                or not only_own and (is_page or marked)):
+            break
+        depth = around
+    return best[:depth]
+
+
 def best_container(blocks: list[Block]) -> tuple[tuple[str, ...], float]:
-    """The container with most running text, and its score.  A block counts its
-    characters outside links for its own container and half as much for the one around it."""
+    """The container of the article with most running text, and the score of its
+    best part.  A block counts its characters outside links for its own container
+    and half as much for the one around it."""
     scores: dict[tuple[str, ...], float] = {}
     for b in blocks:
         running = max(0, len(b.text) - b.linked)
@@ -126,7 +158,7 @@ def best_container(blocks: list[Block]) -> tuple[tuple[str, ...], float]:
             if depth >= 0:
                 scores[b.path[:depth]] = scores.get(b.path[:depth], 0.0) + running * weight
     best = max(scores, key=lambda p: (scores[p], -len(p)), default=())
-    return best, scores.get(best, 0.0)
+    return _whole_article(blocks, best), scores.get(best, 0.0)
 
 
 def main_text(page: str | None, path: str | None) -> str:

@@ -20,6 +20,28 @@ def test_article_without_what_surrounds_it():
     assert main_text(page(f'<div class="post has-sidebar">{STORY}</div>', '<div class="cookie-notice"><p>We use them</div>'), None) == TEXT
 
 
+def test_article_keeps_what_stands_around_its_longest_part():
+    title, words = "<h1>The title</h1>", "Words of the story. " * 20
+    entry = f'<div class="entry-content"><p>{words}</p></div>'
+    want = f"The title\n{words.strip()}"
+    teasers = '<div class="more"><p>Another story of the day.</p></div>'
+    for story in (f"<article>{title}{entry}</article>", f"<main>{title}{entry}</main>", f"<main>{title}<article>{entry}</article></main>",
+                  f'<div class="post">{title}<div><div>{entry}</div></div></div>'):
+        assert main_text(page(story), None) == main_text(page(story, after=teasers), None) == want
+    assert main_text(page(title + entry), None) == want
+    assert main_text(page(f"<main><article>{entry}</article>{teasers}</main>"), None) == words.strip()
+    steps = f"<p>{'Before the list. ' * 18}</p><ul>{'<li>One of many steps to take.</li>' * 40}</ul>"
+    for story in (f"<article>{steps}</article>", f'<div class="post">{steps}</div>', steps):
+        assert main_text(page(story), None).split("\n") == [("Before the list. " * 18).strip()] + ["One of many steps to take."] * 40
+
+
+def test_title_stays_on_all_pages_of_a_host(spark):
+    story = '<article><h1>Title {0}</h1><div class="entry-content"><p>' + "Words of the story. " * 20 + "</p></div></article>"
+    pages = [(i, "http://a.com/x", page(story.format(i))) for i in range(4)]
+    texts = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted(r.main_text.split("\n")[0] for r in texts) == [f"Title {i}" for i in range(4)]
+
+
 def test_odd_pages():
     assert main_text(None, None) == main_text("", "html") == main_text("<p> </p>", None) == ""
     assert main_text("plain &am; a < b", None) == "plain &am; a < b"
