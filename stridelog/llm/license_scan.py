@@ -1,11 +1,15 @@
 """License notices in documents: fixed phrases, and notices close to known ones.
 
-Known notices are found by a set-similarity join of their words with the words
-of every line.  Words are ordered by how many lines of the corpus hold them.  A
-line that holds ``threshold`` of a notice's n words lacks at most n - needed of
-them, so it holds one of the rarest n - needed + 1: only these are joined.
-Lines with too few words left from the joined one on are dropped, and the
-shared words of the rest are counted.
+A notice is found where one line, or as many words in a row as the notice has,
+hold ``threshold`` of its distinct words.  The latter finds notices that are
+wrapped over several lines.
+
+Documents that can hold a notice are found by a set-similarity join of its words
+with theirs.  Words are ordered by how many documents hold them.  A document
+that holds ``needed`` of a notice's n words lacks at most n - needed of them, so
+it holds one of the rarest n - needed + 1: only these are joined.  Documents with
+too few words left from the joined one on are dropped, and the shared words of
+the rest are counted.  Lines and rows of words are read in what is left.
 """
 
 from __future__ import annotations
@@ -61,17 +65,31 @@ def _phrase_places(text: Column, words: Column, phrases: dict[str, str]) -> Colu
     return F.when(text.rlike(holds), let(F.transform(words, lambda w: F.lower(w)), places)).otherwise(none)
 
 
+def _most_held(text: Column, tokens: Column, length: Column) -> Column:
+    """The most of the distinct ``tokens`` that one line or ``length`` words in a row hold."""
+    def held(words: Column) -> Column:
+        return F.size(F.array_intersect(words, tokens))
+
+    def in_a_row(words: Column) -> Column:
+        # The best row of words can start at one of the tokens.
+        starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_contains(tokens, F.get(words, i - 1)))
+        return F.array_max(F.transform(starts, lambda i: held(F.slice(words, i, length))))
+    in_lines = F.array_max(F.transform(F.split(text, "\n"), lambda line: held(words_of(line))))
+    return F.greatest(in_lines, let(words_of(text), in_a_row))
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.85,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, notices, score): labels of the notices of which one line of the
-    document holds at least ``threshold`` of the words, and the highest share held."""
+    document, or as many words in a row as the notice has, hold at least
+    ``threshold`` of the words, and the highest share held."""
     spark = docs.sparkSession
+    words = words_of(F.lower("notice"))
     known = spark.createDataFrame(notices, "label string, notice string").select(
-        "label", F.array_distinct(words_of(F.lower("notice"))).alias("tokens")).collect()
+        "label", F.array_distinct(words).alias("tokens"), F.size(words).alias("length")).collect()
     vocabulary = sorted({t for k in known for t in k.tokens})
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "body"))
-    tokens = F.array_intersect(words_of(F.lower("body")), F.lit(vocabulary))
-    held = lines.select("id", "line", tokens.alias("held")).filter(F.size("held") > 0)
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("body"))
+    held = texts.select("id", "body", F.array_intersect(words_of(F.col("body")), F.lit(vocabulary)).alias("held"))
     # One row for each word of the notices.
     counts = {r.token: r["count"] for r in held.select(F.explode("held").alias("token")).groupBy("token").count().collect()}
     rank = {t: i for i, t in enumerate(sorted(vocabulary, key=lambda t: (counts.get(t, 0), t)))}
@@ -79,24 +97,27 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, thre
     for number, k in enumerate(known):
         ordered = sorted(k.tokens, key=rank.get)
         needed = math.ceil(threshold * len(ordered))
-        entries += [(t, place, number, k.label, ordered, needed) for place, t in enumerate(ordered[:len(ordered) - needed + 1])]
-    index = spark.createDataFrame(entries, "token string, place int, number int, label string, tokens array<string>, needed int")
+        entries += [(t, place, number, k.label, ordered, needed, k.length) for place, t in enumerate(ordered[:len(ordered) - needed + 1])]
+    index = spark.createDataFrame(entries, "token string, place int, number int, label string, tokens array<string>, needed int, length int")
     fewest = min(e[5] for e in entries)
     prefixes = F.lit(sorted({e[0] for e in entries}))
     candidates = held.filter((F.size("held") >= fewest) & F.arrays_overlap("held", prefixes)).select(
-        "id", "line", "held", F.explode(F.array_intersect("held", prefixes)).alias("token"))
-    shared = F.size(F.array_intersect("held", "tokens"))
+        "id", "body", "held", F.explode(F.array_intersect("held", prefixes)).alias("token"))
+    shared = F.array_intersect("tokens", "held")
+    # A document meets a notice at each joined word it holds; the rarest one counts.
     close = (candidates.join(F.broadcast(index), "token")
              .filter((F.size("held") >= F.col("needed")) & (F.size("tokens") - F.col("place") >= F.col("needed")))
-             .withColumn("shared", shared).filter("shared >= needed"))
-    return close.groupBy("id").agg(F.collect_set("label").alias("notices"), F.max(F.col("shared") / F.size("tokens")).alias("score"))
+             .filter((F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("token")))
+             .select("id", "label", "needed", F.size("tokens").alias("n"), _most_held(F.col("body"), F.col("tokens"), F.col("length")).alias("most"))
+             .filter("most >= needed"))
+    return close.groupBy("id").agg(F.collect_set("label").alias("notices"), F.max(F.col("most") / F.col("n")).alias("score"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
                   threshold: float = 0.85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col``, n_words, places (label and word
     number, from 0, of each phrase), notices (labels of known notices) and score
-    (the highest share of a notice's words in one line; 0 without a notice).
+    (the highest share of a notice's words in one place; 0 without a notice).
 
     Null texts have no words.  Notices are gathered by id, so rows that repeat an id share them."""
     text = F.coalesce(F.col(text_col), F.lit(""))

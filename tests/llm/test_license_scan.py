@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 
 from stridelog.llm.license_scan import NOTICES, PHRASES, scan_licenses
 
@@ -22,8 +23,9 @@ def plain(text):
     shares = {}
     for label, notice in NOTICES:
         tokens = set(words(notice))
-        for line in (text or "").split("\n"):
-            shared = len(tokens & set(words(line)))
+        length = len(words(notice))
+        for place in [words(line) for line in (text or "").split("\n")] + [have[i:i + length] for i in range(len(have))]:
+            shared = len(tokens & set(place))
             if shared >= math.ceil(0.85 * len(tokens)):
                 shares[label] = max(shares.get(label, 0), shared / len(tokens))
     return len(have), places, sorted(shares), round(max(shares.values(), default=0.0), 9)
@@ -41,6 +43,17 @@ def test_matches_plain_loops(spark):
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = {}
+    for label, notice in NOTICES:
+        for width in (20, 72, 80):
+            for before in ("", "Some words that stand before the notice on its first line. "):
+                texts[len(texts)] = (label, "Title\n\n" + "\n".join(" * " + x for x in textwrap.wrap(before + notice, width)) + "\n\nText")
+    df = spark.createDataFrame([(i, t, "x", "y") for i, (_, t) in texts.items()], SCHEMA)
+    found = {r.doc_id: r for r in scan_licenses(df).collect()}
+    assert [i for i, (label, _) in texts.items() if label not in found[i].notices or found[i].score < 1] == []
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, NOTICES[0][1], "x", "y"), (1, NOTICES[0][1], "x", "y"), (None, NOTICES[0][1], None, None)], SCHEMA)
     assert [r.notices for r in scan_licenses(df).collect()] == [["apache-2.0"]] * 3
