@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import load
-from . import (decontamination, html_extraction, license_scan, line_dedup, quality, reply_trees, secret_scan, simhash,
-               subword_sampling, url_filter)
+from . import (decontamination, html_extraction, lexical_search, license_scan, line_dedup, odd_sketch, quality, reply_trees,
+               secret_scan, simhash, subword_sampling, url_filter, whitening)
 
 
 def _hex64(value: Column) -> Column:
@@ -119,3 +119,24 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint and the smallest id of its group of near copies."""
     found = simhash.near_duplicates(load(spark, root, "documents"), words=4, max_bits=4)
     return found.withColumn("fingerprint", _hex64(F.col("fingerprint")))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding along the 32 main directions, with unit variance."""
+    rows, fit = whitening.whiten(load(spark, root, "embeddings"), components=32)
+    shares = F.array(*(F.lit(float(v / fit.total_variance)) for v in fit.variances)) if fit else F.array()
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.count if fit else 0).cast("long").alias("n"), "deviation",
+        F.col("value").alias("whitened"), F.get(shares, "at").cast("double").alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
+
+
+def documents_with_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id of the group that shares most of its word triples."""
+    found = odd_sketch.near_duplicates(load(spark, root, "documents"), words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(load(spark, root, "documents"), load(spark, root, "benchmark"), k=10)
