@@ -112,7 +112,7 @@ def canonicalize_gear(clean: DataFrame, renames=R.GEAR_RENAMES, cutover=R.GEAR_C
     for needle, replacement in renames:
         staged = staged.withColumn("_g", F.when(F.lower(g).contains(needle), F.lit(replacement)).otherwise(g))
     since, category, label = cutover
-    g = F.when((F.col("category") == category) & (F.col("started_at") >= F.lit(since)), F.lit(label)).otherwise(g)
+    g = F.when((F.col("category") == category) & (F.col("started_at") >= F.lit(since).cast("timestamp_ntz")), F.lit(label)).otherwise(g)
     return staged.withColumn("gear", F.when(g != "", g)).drop("_g")
 
 

@@ -7,7 +7,7 @@ candidates -> enrich calories from detail records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .. import rules as R
 from ..functions import dates, numbers
@@ -27,7 +27,8 @@ def feed_order() -> list:
 
 def flatten_activities(elements: DataFrame) -> DataFrame:
     """One row per (athlete_id, activity_id): the occurrence from the latest
-    landing (then highest page, then highest item), units converted."""
+    landing (then highest page, then highest item), units converted.  Elements
+    without an id are no activities."""
     version = F.struct(
         "fetched_at", "page_no", "item_no",
         F.regexp_replace(F.regexp_replace("start_date_local", "T", " "), "Z", "").alias("started"),
@@ -38,7 +39,7 @@ def flatten_activities(elements: DataFrame) -> DataFrame:
         (F.col("average_speed") * R.MS_TO_KMH).alias("avg_speed_kmh"),
         F.col("average_heartrate").alias("avg_hr"), F.col("average_watts").alias("avg_watts"), "gear_id",
         F.coalesce("elapsed_time", "moving_time", F.lit(0)).alias("elapsed_s"))
-    latest = elements.groupBy("athlete_id", "activity_id").agg(F.max(version).alias("_v"))
+    latest = elements.filter("activity_id is not null").groupBy("athlete_id", "activity_id").agg(F.max(version).alias("_v"))
     return latest.select("athlete_id", "activity_id", *[F.col(f"_v.{c}").alias(c) for c in FLAT_FIELDS],
                          F.col("_v.elapsed_s").alias("elapsed_s"), F.col("_v.fetched_at").alias("fetched_at"))
 
@@ -61,25 +62,50 @@ def resolve_gear_names(flat: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.withColumn("gear", gear).drop("_gid", "_gname")
 
 
+def _gear_timeline(periods: DataFrame) -> DataFrame:
+    """One row per athlete and activity type: ``_changes``, the moments at which
+    the gear of the valid rule changes, as (at, gear) from the earliest on.
+
+    Only a rule's start and end can change it.  At each of these the latest
+    ``valid_from`` (then highest ``period_id``) among the valid rules wins."""
+    rules = F.col("_rules")
+
+    def winner(at: Column) -> Column:
+        valid = F.filter(rules, lambda r: (r["valid_from"] <= at) & (r["valid_to"].isNull() | (at < r["valid_to"])))
+        return F.struct(at.alias("at"), F.get(valid, F.lit(0))["gear_name"].alias("gear"))
+    gathered = (periods.filter("valid_from is not null")
+                .groupBy(F.col("athlete_id").alias("_pa"), F.col("activity_type").alias("_pt"))
+                .agg(F.sort_array(F.collect_list(F.struct("valid_from", "period_id", "valid_to", "gear_name")), asc=False).alias("_rules")))
+    moments = F.array_sort(F.array_distinct(F.array_compact(F.concat(rules["valid_from"], rules["valid_to"]))))
+    return gathered.select("_pa", "_pt", F.transform(moments, winner).alias("_changes"))
+
+
+def _latest_change(changes: Column, at: Column) -> Column:
+    """The last of the sorted ``changes`` not after ``at``, by halving the array."""
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        is_after = F.get(changes, middle)["at"] > at
+        return F.when(span["low"] >= span["high"], span).when(
+            is_after, F.struct(span["low"].alias("low"), middle.alias("high"))).otherwise(
+            F.struct((middle + 1).alias("low"), span["high"].alias("high")))
+    whole = F.struct(F.lit(0).alias("low"), F.size(changes).alias("high"))
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(changes) + 1)).cast("int"))
+    return F.get(changes, F.aggregate(steps, whole, halve, lambda span: span["low"] - 1))
+
+
 def assign_gear_by_date(flat: DataFrame, periods: DataFrame, ride_types: list[str] = R.RIDE_TYPES) -> DataFrame:
     """Rides take the gear of the athlete's rule valid at their start (latest
     ``valid_from``, then highest ``period_id``); ``gear_resolved`` keeps the
-    name before the rule."""
+    name before the rule.
+
+    An athlete's rules become one sorted array, which each ride searches in its
+    own row, so neither many rules nor many rides multiply rows or need sorting."""
     base = (flat.withColumn("started_at", dates.parse_iso(F.col("started")))
             .withColumnRenamed("gear", "gear_resolved"))
-    rule = periods.select(F.col("athlete_id").alias("_pa"), F.col("activity_type").alias("_pt"),
-                          F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
-                          F.col("period_id").alias("_pid"), F.col("gear_name").alias("_rule_gear"))
-    cond = ((base["athlete_id"] == rule["_pa"]) & (base["activity_type"] == rule["_pt"])
-            & base["activity_type"].isin(*ride_types)
-            & (rule["_from"] <= base["started_at"])
-            & (rule["_to"].isNull() | (base["started_at"] < rule["_to"])))
-    joined = base.join(rule, cond, "left")
-    best = Window.partitionBy("athlete_id", "activity_id").orderBy(
-        F.col("_from").desc_nulls_last(), F.col("_pid").desc_nulls_last())
-    picked = joined.withColumn("_rn", F.row_number().over(best)).filter(F.col("_rn") == 1)
-    return (picked.withColumn("gear", F.coalesce(F.col("_rule_gear"), F.col("gear_resolved")))
-            .drop("_pa", "_pt", "_from", "_to", "_pid", "_rule_gear", "_rn"))
+    timeline = _gear_timeline(periods.filter(F.col("activity_type").isin(*ride_types)))
+    joined = base.join(timeline, (base["athlete_id"] == timeline["_pa"]) & (base["activity_type"] == timeline["_pt"]), "left")
+    rule = F.when(F.col("_changes").isNotNull() & F.col("started_at").isNotNull(), _latest_change(F.col("_changes"), F.col("started_at")))
+    return joined.withColumn("gear", F.coalesce(rule["gear"], F.col("gear_resolved"))).drop("_pa", "_pt", "_changes")
 
 
 def calorie_cache(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@ swap in its own; the defaults are the dashboard's standard rules."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 # Category rules, tried in order; a rule matches when the lower-cased type
 # contains one of its type keywords or the lower-cased name one of its name
 # keywords.  Rows matching no rule get FALLBACK_CATEGORY.
@@ -32,8 +30,8 @@ UNKNOWN_ZONE = "Onbekend"
 
 # Gear rules of the report, applied in order (case-insensitive substrings).
 GEAR_RENAMES = [("merida", "Trek E-MTB"), ("proracer", "")]
-# Rides from this day on are relabelled to this gear, whatever they had.
-GEAR_CUTOVER = (dt.datetime(2022, 9, 1), "Mountainbike", "Trek E-MTB")
+# Rides from this local time on are relabelled to this gear, whatever they had.
+GEAR_CUTOVER = ("2022-09-01 00:00:00", "Mountainbike", "Trek E-MTB")
 
 # Activity types whose gear the refresh job assigns from date-bounded rules.
 RIDE_TYPES = ["Fietsrit", "Virtuele fietsrit"]

@@ -7,7 +7,7 @@ mid-way.  Payloads are parsed with a declared schema, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 ELEMENT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -15,8 +15,9 @@ ELEMENT_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("start_date_local", T.StringType()),
     T.StructField("distance", T.DoubleType()),
-    T.StructField("moving_time", T.LongType()),
-    T.StructField("elapsed_time", T.LongType()),
+    # Whole seconds, sometimes written as 12.0.
+    T.StructField("moving_time", T.DoubleType()),
+    T.StructField("elapsed_time", T.DoubleType()),
     T.StructField("average_speed", T.DoubleType()),
     T.StructField("total_elevation_gain", T.DoubleType()),
     T.StructField("average_heartrate", T.DoubleType()),
@@ -30,17 +31,38 @@ ID_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 LANDING_COLUMNS = ["landing_id", "athlete_id", "page_no", "fetched_at", "http_status"]
 
 
+def _in_array(payload: Column) -> Column:
+    """A payload as the first of two elements, the second being ``[]``.  The parser
+    ignores what follows a value; here such text spoils the array or its length."""
+    return F.concat(F.lit("["), payload, F.lit(",[]]"))
+
+
+def _only(values: Column) -> Column:
+    """The payload's own value in a parsed ``_in_array``."""
+    return F.when(F.size(values) == 2, values[0])
+
+
+def _elements(payload: Column, element_schema: T.StructType) -> Column:
+    """The elements of an array payload; null when it is not valid JSON.  Elements
+    that are no objects, which the schema rejects, count as objects without fields."""
+    def parse(kind: T.DataType) -> Column:
+        return _only(F.from_json(_in_array(payload), T.ArrayType(T.ArrayType(kind))))
+    loose = F.transform(parse(T.StringType()), lambda e: F.from_json(e, element_schema))
+    return F.coalesce(parse(element_schema), loose)
+
+
 def classify_landings(feed: DataFrame, element_schema: T.StructType = ELEMENT_SCHEMA) -> DataFrame:
     """Add ``kind`` (array, object, malformed or other), ``items`` (the
-    parsed array) and ``message`` (of an error object).  Each payload is
+    parsed array) and ``message`` (of an error object).  The whole payload must be
+    one JSON value: text before or after it makes it malformed.  Each payload is
     parsed once; the kind then only looks at the parsed column."""
     head = F.regexp_extract(F.col("payload"), r"^\s*(.)", 1)
     staged = feed.withColumn("_head", head).withColumn(
-        "items", F.when(F.col("_head") == "[", F.from_json(F.col("payload"), T.ArrayType(element_schema))))
+        "items", F.when(F.col("_head") == "[", _elements(F.col("payload"), element_schema)))
     is_array = F.col("_head") == "["
+    is_json = F.coalesce(F.json_array_length(_in_array(F.col("payload"))) == 2, F.lit(False))
     kind = (F.when(is_array & F.col("items").isNotNull(), F.lit("array"))
-            .when(is_array, F.lit("malformed"))
-            .when(F.try_parse_json(F.col("payload")).isNull(), F.lit("malformed"))
+            .when(is_array | ~is_json, F.lit("malformed"))
             .when(F.col("_head") == "{", F.lit("object"))
             .otherwise(F.lit("other")))
     classified = staged.withColumn("kind", kind)
@@ -64,11 +86,11 @@ def elements(landings: DataFrame) -> DataFrame:
         "landing_id", "athlete_id", "page_no", "fetched_at", F.col("item_no").cast("int"),
         F.col("e.id").alias("activity_id"), F.col("e.name").alias("name"), F.col("e.type").alias("api_type"),
         F.col("e.start_date_local").alias("start_date_local"), F.col("e.distance").alias("distance"),
-        F.col("e.moving_time").alias("moving_time"), F.col("e.average_speed").alias("average_speed"),
+        F.round("e.moving_time").cast("long").alias("moving_time"), F.col("e.average_speed").alias("average_speed"),
         F.col("e.total_elevation_gain").alias("total_elevation_gain"),
         F.col("e.average_heartrate").alias("average_heartrate"),
         F.col("e.average_watts").alias("average_watts"), F.col("e.gear_id").alias("gear_id"),
-        F.col("e.elapsed_time").alias("elapsed_time"))
+        F.round("e.elapsed_time").cast("long").alias("elapsed_time"))
 
 
 def quarantined_landings(feed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from stridelog.operators import cleaning
 
@@ -91,3 +92,15 @@ def test_strict_months_rejects_unknown_names(spark):
     lenient = {r["name"] for r in cleaning.normalize_timestamps(rows).collect()}
     strict = {r["name"] for r in cleaning.normalize_timestamps(rows, strict_months=True).collect()}
     assert lenient == {"a", "b"} and strict == {"b"}
+
+
+def test_gear_cutover_is_local_time_in_every_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Europe/Amsterdam")
+    time.tzset()
+    try:
+        rows = frame(spark, [row(started=s, activity_type="Fietsrit", gear="Old") for s in ("2022-08-31 23:30:00", "2022-09-01 00:00:00")])
+        out = cleaning.clean_activities(rows).orderBy("started_at").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [r["gear"] for r in out] == ["Old", "Trek E-MTB"]

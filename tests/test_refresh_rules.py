@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pandas as pd
 from pyspark.sql import Window, functions as F
@@ -15,6 +16,8 @@ from stridelog.sources import details as details_src
 from stridelog.sources import feed as feed_src
 from stridelog.sources import tables
 
+from .rows import frame
+
 FEED_SCHEMA = "landing_id bigint, athlete_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, payload string"
 
 
@@ -43,6 +46,50 @@ def test_payload_kinds_and_status(spark):
     assert {r["landing_id"] for r in feed_src.quarantined_landings(feed).collect()} == {3, 4, 6, 7}
 
 
+def test_whole_payload_must_be_one_json_value(spark):
+    one = json.dumps([_activity(1, "2026-10-01T10:00:00Z")])
+    kinds = {one: "array", one + " <html>502": "malformed", one + "]": "malformed", one + "," + one: "malformed", "[1, 2]": "array",
+             " [] ": "array", "[]x": "malformed", "": "malformed", "7": "other", '{"message": "no"}': "object", '{"message": "no"} x': "malformed"}
+    t = dt.datetime(2026, 11, 1)
+    feed = spark.createDataFrame([(i, i, 1, t, 200, p) for i, p in enumerate(kinds)], FEED_SCHEMA)
+    assert {r["payload"]: r["kind"] for r in feed_src.classify_landings(feed).collect()} == kinds
+    elements = feed_src.read_feed_pages(feed)
+    assert sorted((r["landing_id"], r["item_no"], r["activity_id"]) for r in elements.collect()) == [(0, 0, 1), (4, 0, None), (4, 1, None)]
+    assert ingest.flatten_activities(elements).count() == 1
+
+
+def test_damaged_page_keeps_the_snapshot(spark):
+    """A page with text after its activities must not replace what is known of the athlete."""
+    t = dt.datetime(2026, 11, 1)
+    page = json.dumps([_activity(1, "2026-10-01T10:00:00Z") | {"moving_time": 1800.0}])
+    feed = spark.createDataFrame([(1, 1, 1, t, 200, page), (2, 2, 1, t, 200, page + "<html>502 Bad Gateway</html>")], FEED_SCHEMA)
+    nothing = {name: spark.createDataFrame([], schema) for name, schema in {
+        "details": "activity_id bigint, athlete_id bigint, fetched_at timestamp_ntz, http_status int, body string",
+        "catalog": "gear_id string, athlete_id bigint, gear_name string", "types": "api_type string, label string", "periods": PERIODS}.items()}
+    fr = refresh.refresh_frames(feed, frame(spark, []), nothing["details"], nothing["catalog"], nothing["periods"], nothing["types"])
+    assert [(r["athlete_id"], r["moving_s"]) for r in fr.snapshot.collect()] == [(1, 1800)]
+
+
+PERIODS = "period_id bigint, athlete_id bigint, activity_type string, valid_from timestamp_ntz, valid_to timestamp_ntz, gear_name string"
+
+
+def test_gear_of_many_overlapping_rules(spark):
+    """Against a search through all rules for every ride."""
+    pick, start = random.Random(4), dt.datetime(2024, 1, 1)
+    day = lambda: start + dt.timedelta(days=pick.randrange(60))
+    rules = [(i, pick.randrange(3), pick.choice(["Fietsrit", "Wandelen"]), day(), pick.choice([None, day(), day()]), f"gear {i}") for i in range(80)]
+    rides = [(pick.randrange(4), i, pick.choice(["Fietsrit", "Wandelen"]), str(day()), "old") for i in range(300)] + [(0, 300, "Fietsrit", None, "old")]
+    flat = spark.createDataFrame(rides, "athlete_id bigint, activity_id bigint, activity_type string, started string, gear string")
+    got = {r["activity_id"]: r["gear"] for r in ingest.assign_gear_by_date(flat, spark.createDataFrame(rules, PERIODS)).collect()}
+
+    def want(athlete, kind, started):
+        valid = [(r[3], r[0], r[5]) for r in rules if started and kind == "Fietsrit" and r[1:3] == (athlete, kind)
+                 and str(r[3]) <= started and (r[4] is None or started < str(r[4]))]
+        return max(valid)[2] if valid else "old"
+    assert got == {i: want(a, kind, started) for a, i, kind, started, _ in rides}
+    assert len(set(got.values())) > 10
+
+
 def test_latest_version_wins_and_units(spark):
     early, late = dt.datetime(2026, 11, 1), dt.datetime(2026, 11, 3)
     feed = spark.createDataFrame([
