@@ -18,8 +18,9 @@ from ..schema import TEXT_COLUMNS
 from ..sources import details as details_src
 from ..sources import feed as feed_src
 from ..session import stage, work_path
-from ..sources import snapshot_csv, tables, versions
+from ..sources import changes, snapshot_csv, tables
 
+ACTIVITY_KEYS = ["athlete_id", "activity_id"]
 SNAPSHOT_OUTPUT = ["athlete_id", "activity_id", "started", "name", "activity_type", "distance_km", "elevation_m",
                    "moving_s", "avg_speed_kmh", "avg_hr", "avg_watts", "gear", "calories"]
 
@@ -222,15 +223,12 @@ def write_snapshot(spark: SparkSession, root: str, snapshot_root: str) -> DataFr
 
 def merge_snapshot(spark: SparkSession, root: str, table_root: str) -> DataFrame:
     """Upsert the refresh into the activities table at ``table_root``, keyed
-    by (athlete_id, activity_id).  Rows of ok athletes are replaced by their
-    refreshed rows (inserts, updates and deletes at once), other athletes' rows
-    stay.  The new table is complete before it takes the old one's place, so a
+    by (athlete_id, activity_id).  Of the ok athletes, new and changed activities
+    are appended and missing ones marked as deleted; nothing else is written.  A
     stopped run changes nothing and a rerun yields the same table."""
     fr = _frames(spark, root)
-    merged, before = fr.snapshot, versions.read_version(spark, table_root)
-    if before is not None:
-        merged = merged.unionByName(before.join(fr.ok, "athlete_id", "left_anti"))
-    return versions.switch_version(spark, table_root, versions.write_version(merged, table_root))
+    changes.update(spark, table_root, fr.snapshot, ACTIVITY_KEYS, fr.ok)
+    return changes.read(spark, table_root, ACTIVITY_KEYS)
 
 
 def snapshot_rows(enriched: DataFrame) -> DataFrame:
@@ -244,7 +242,7 @@ def snapshot_rows(enriched: DataFrame) -> DataFrame:
 
 def stored_snapshots(spark: SparkSession, root: str, store: str) -> DataFrame:
     """The snapshots kept at ``store``; before the first refresh, those of the data folder."""
-    stored = versions.read_version(spark, store)
+    stored = changes.read(spark, store, ["athlete_id"])
     return stored if stored is not None else tables.activity_rows(spark, root).withColumn("speed_in_kmh", F.lit(False))
 
 
@@ -259,13 +257,14 @@ def clean_stored(stored: DataFrame) -> DataFrame:
 def refresh_store(spark: SparkSession, root: str, store: str) -> tuple[DataFrame, DataFrame]:
     """Refresh the snapshots kept at ``store`` and return them with the ok
     athletes.  Calories known there are kept; athletes without a usable feed
-    keep their rows as they are."""
+    keep their rows as they are.  Only athletes whose rows changed are written."""
     before = stored_snapshots(spark, root, store)
+    if changes.read(spark, store, ["athlete_id"]) is None:
+        changes.update(spark, store, before, ["athlete_id"])
     fr = refresh_frames(tables.feed_pages(spark, root), before, tables.activity_details(spark, root),
                         tables.gear_catalog(spark, root), tables.gear_periods(spark, root), tables.sport_types(spark, root))
-    kept = before.join(fr.ok, "athlete_id", "left_anti")
-    name = versions.write_version(snapshot_rows(fr.enriched).unionByName(kept), store)
-    return versions.switch_version(spark, store, name), fr.ok
+    changes.update(spark, store, snapshot_rows(fr.enriched), ["athlete_id"], fr.ok)
+    return changes.read(spark, store, ["athlete_id"]), fr.ok
 
 
 def refresh_and_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ import tempfile
 
 from stridelog.__main__ import main
 from stridelog.plans import dashboards
-from stridelog.sources.versions import read_version
+from stridelog.plans.refresh import ACTIVITY_KEYS
+from stridelog.sources import changes
 
 
 def test_year_report_writes_every_panel(spark, small):
@@ -21,5 +22,5 @@ def test_year_report_writes_every_panel(spark, small):
 def test_refresh_writes_snapshots_and_table(spark, small):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     main(["refresh", "--data", small, "--snapshots", f"{root}/snap", "--table", f"{root}/table"])
-    assert read_version(spark, f"{root}/table").count() > 0
+    assert changes.read(spark, f"{root}/table", ACTIVITY_KEYS).count() > 0
     assert any(d.startswith("athlete_id=") for d in os.listdir(f"{root}/snap"))

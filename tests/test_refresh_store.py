@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stridelog.plans import dashboards, refresh
-from stridelog.sources import tables, versions
+from stridelog.sources import changes, tables, versions
 
 
 def test_a_version_counts_only_once_it_is_switched_to(spark):
@@ -20,10 +20,41 @@ def test_a_version_counts_only_once_it_is_switched_to(spark):
     assert versions.read_version(spark, root).count() == 2
 
 
+def _table(spark, rows):
+    return spark.createDataFrame(rows, "a long, b string, v double")
+
+
+def test_only_changes_are_written(spark, tmp_path):
+    root, keys = str(tmp_path), ["a", "b"]
+    assert changes.read(spark, root, keys) is None
+    first = [(i, None if i % 3 else "x", i / 2) for i in range(90)] + [(7, None, 1.0)] * 2
+    assert changes.update(spark, root, _table(spark, first), keys).count() == 90
+    assert changes.update(spark, root, _table(spark, first), keys).count() == 0  # again: nothing to do
+    assert len(list((tmp_path / "log").iterdir())) == 1
+    second = [(i, b, v + (i == 4)) for i, b, v in first if i not in (5, 50)] + [(500, "new", 0.0)]
+    scope = spark.range(20).union(spark.range(500, 501)).withColumnRenamed("id", "a")
+    done = changes.update(spark, root, _table(spark, [r for r in second if r[0] < 20 or r[0] == 500]), keys, scope)
+    assert sorted((r.a, r.is_deleted) for r in done.collect()) == [(4, False), (5, True), (500, False)]
+    pieces = [spark.read.parquet(f"{p}/rows").count() for p in tmp_path.glob("piece-*")]
+    assert sorted(pieces) == [2, 92]
+    want = sorted(second + [(50, None, 25.0)], key=str)  # 50 was out of scope
+    for _ in range(2):
+        assert sorted((tuple(r) for r in changes.read(spark, root, keys).collect()), key=str) == want
+        changes.compact(spark, root, keys)
+    assert len(list((tmp_path / "log").iterdir())) == 3
+
+
+def test_a_stopped_update_changes_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    changes.update(spark, root, _table(spark, [(1, "x", 1.0)]), ["a"])
+    _table(spark, [(1, "y", 2.0)]).write.parquet(f"{root}/piece-unfinished/rows")
+    assert changes.read(spark, root, ["a"]).first().b == "x"
+
+
 def test_refreshed_snapshots_reach_the_report_and_keep_their_calories(spark, small):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = {(r.athlete_id, r.year): r for r in refresh.refresh_and_report(spark, small, store).collect()}
-    stored = versions.read_version(spark, store)
+    stored = changes.read(spark, store, ["athlete_id"])
     ok = refresh.validate_feed_pages(spark, small).filter("status = 'ok'").select("athlete_id")
     old = tables.activity_rows(spark, small)
     kept = old.join(ok, "athlete_id", "left_anti")

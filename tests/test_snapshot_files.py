@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from stridelog.plans import refresh
+from stridelog.operators import cleaning
+from stridelog.operators.standing import headline_figures
+from stridelog.plans import current, refresh
 from stridelog.schema import HEADERS, SNAPSHOT_COLUMNS, TEXT_COLUMNS
 from stridelog.sources import snapshot_csv, tables
 
@@ -133,3 +136,51 @@ def test_renamed_start_column_fails_with_its_path(spark, tmp_path):
     _write(tmp_path, 7, ",".join(["Datum", *HEADERS[1:]]), ["2025-03-04 08:15:00,Rit,Fietsrit,1,2,3,4,5,6,fiets,7"])
     with pytest.raises(ValueError, match="athlete_id=7.*started"):
         snapshot_csv.conform_snapshot_files(spark, str(tmp_path))
+
+
+def test_readers_always_find_one_complete_file(spark, tmp_path):
+    """A reader looks at the files all the time while they are replaced."""
+    sizes, seen, stop = {1: 400, 2: 900}, set(), threading.Event()
+
+    def versions(size):
+        return frame(spark, [row(athlete_id=a, name=f"v{size}", started=str(i)) for a in range(6) for i in range(size)])
+
+    def look():
+        while not stop.is_set():
+            for folder in tmp_path.glob("athlete_id=*"):
+                files = list(folder.glob("*.csv"))
+                seen.add((len(files), files[0].read_text().count("\n") if files else 0))
+    snapshot_csv.write_snapshot_csv(versions(sizes[1]), str(tmp_path))
+    reader = threading.Thread(target=look)
+    reader.start()
+    try:
+        snapshot_csv.write_snapshot_csv(versions(sizes[2]), str(tmp_path))
+    finally:
+        stop.set()
+        reader.join()
+    assert seen == {(1, 401), (1, 901)}
+    assert {p.name.split("=")[0] for p in tmp_path.iterdir()} == {"athlete_id"}
+
+
+def test_files_written_by_spark_are_replaced(spark, tmp_path):
+    rows = frame(spark, [row(athlete_id=1, name="old")])
+    _write_with_headers(rows, str(tmp_path), snapshot_csv.SNAPSHOT_COLUMNS)
+    assert list(tmp_path.glob("*/.*.crc"))
+    snapshot_csv.write_snapshot_csv(frame(spark, [row(athlete_id=1, name="new")]), str(tmp_path))
+    assert [r["name"] for r in snapshot_csv.read_activity_csv(spark, str(tmp_path)).collect()] == ["new"]
+
+
+def test_current_figures_equal_a_full_computation(spark, small, tmp_path):
+    files, store, rows = str(tmp_path / "files"), str(tmp_path / "store"), tables.activity_rows(spark, small)
+    snapshot_csv.write_snapshot_csv(rows.filter("started is null or started not like '%1'"), files)
+    first = current.update_figures(spark, files, store)
+    assert first.count() == current.current_figures(spark, store).count() > 0
+    snapshot_csv.write_snapshot_csv(rows.filter("athlete_id % 4 = 0"), files)
+    old = next((tmp_path / "files").glob("*[13579]"))
+    old.rename(tmp_path / old.name)
+    changed = current.update_figures(spark, files, store).toPandas()
+    gone = int(old.name.split("=")[1])
+    assert set(changed.athlete_id[changed.athlete_id % 4 != 0]) == {gone} and (changed.sessions[changed.athlete_id == gone] == 0).all()
+    want = headline_figures(cleaning.clean_activities(snapshot_csv.read_activity_csv(spark, files))).toPandas()
+    assert diff_frames(current.current_figures(spark, store).toPandas(), want) is None
+    assert current.update_figures(spark, files, store).count() == 0
