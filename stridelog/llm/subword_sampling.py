@@ -37,7 +37,7 @@ SPACE = "▁"
 LITERAL = "\udfff"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 # Characters that are sampled together.
-SLICE = 2_000_000
+SLICE = 500_000
 _CHAR_BITS = 21
 
 
@@ -66,7 +66,7 @@ class Vocabulary:
         ranks = np.arange(2, size + 2)
         weights = -np.log(ranks) - np.log((1 / ranks).sum())
         self.byte_weight = weights[-1]
-        nodes: dict[tuple[int, int], int] = {}
+        nodes: dict[int, int] = {}  # by the node before and the character
         ends: dict[int, tuple[int, float]] = {}
         normal = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         for rank, i in enumerate(normal):
@@ -76,12 +76,12 @@ class Vocabulary:
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
             node = 0
             for c in piece:
-                node = nodes.setdefault((node, ord(c)), len(nodes) + 1)
+                node = nodes.setdefault(node << _CHAR_BITS | ord(c), len(nodes) + 1)
             ends[node] = i, weights[rank]
-        # Steps of the trie, sorted by node and character.
-        steps = sorted((a << _CHAR_BITS | c, b) for (a, c), b in nodes.items())
-        self.keys = np.array([k for k, _ in steps] + [np.iinfo(np.int64).max])
-        self.children = np.array([b for _, b in steps], np.int64)
+        keys = np.fromiter(nodes.keys(), np.int64, len(nodes))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.children = np.fromiter(nodes.values(), np.int64, len(nodes))[order]
         self.piece = np.full(len(nodes) + 1, -1, np.int32)
         self.weight = np.zeros(len(nodes) + 1)
         for node, (i, w) in ends.items():
@@ -303,9 +303,10 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def encode_samples(docs: DataFrame, model: str | None = None, samples: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id_col``, sample, pieces, log_prob, log_inclusion): up to ``samples``
+    """(``id_col``, sample, pieces, log_prob, log_inclusion, is_exact): up to ``samples``
     distinct segmentations of every text, numbered from 1, with the logarithms of
-    a segmentation's probability and of that to be among the samples.
+    a segmentation's probability and of that to be among the samples.  Every one is
+    decoded again, and ``is_exact`` tells whether that gives the text.
 
     Rows are seeded by ``id_col``, so equal rows are sampled alike.  Texts with
     fewer segmentations return them all; null and empty texts return one without pieces."""
@@ -316,16 +317,19 @@ def encode_samples(docs: DataFrame, model: str | None = None, samples: int = 2,
         for batch in batches:
             ids, seeds, texts = batch.columns
             for a, b in _slices(texts):
-                found = sample_texts(texts[a:b].to_pylist(), seeds[a:b].to_numpy(), vocab, samples)
-                flat = [(a + i, n, *one) for i, several in enumerate(found) for n, one in enumerate(several, 1)]
-                rows, number, pieces, log_prob, log_inclusion = zip(*flat)
+                part = texts[a:b].to_pylist()
+                found = sample_texts(part, seeds[a:b].to_numpy(), vocab, samples)
+                flat = [(a + i, n, *one, decode_pieces(one[0].tolist(), vocab) == (part[i] or ""))
+                        for i, several in enumerate(found) for n, one in enumerate(several, 1)]
+                rows, number, pieces, log_prob, log_inclusion, is_exact = zip(*flat)
                 offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows)), pa.array(number, pa.int32()), pa.ListArray.from_arrays(offsets, np.concatenate(pieces)),
-                     pa.array(log_prob), pa.array(log_inclusion)], [id_col, "sample", "pieces", "log_prob", "log_inclusion"])
+                     pa.array(log_prob), pa.array(log_inclusion), pa.array(is_exact)],
+                    [id_col, "sample", "pieces", "log_prob", "log_inclusion", "is_exact"])
     read = docs.select(F.col(id_col), F.xxhash64(id_col).alias("_seed"), F.col(text_col))
     kind = read.schema[id_col].dataType.simpleString()
-    return read.mapInArrow(encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double")
+    return read.mapInArrow(encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double, is_exact boolean")
 
 
 def decode_pieces(ids: list[int], vocab: Vocabulary) -> str:

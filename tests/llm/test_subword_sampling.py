@@ -52,6 +52,7 @@ def test_round_trip_does_not_depend_on_partitions(spark):
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(None, "no key", 7), (9, "x", 7)]
     df = spark.createDataFrame(rows, "doc_id long, text string, sample int")
     one = ss.encode_samples(df.coalesce(1)).withColumn("back", ss.decode(F.col("pieces")))
+    assert one.filter("not is_exact").isEmpty()
     got = [tuple(r) for r in one.collect()]
     assert {(r[0], r[-1]) for r in got} == {(i, t or "") for i, t, _ in rows}
     assert sorted(map(str, got)) == sorted(str(tuple(r)) for r in ss.encode_samples(df.repartition(5)).withColumn("back", ss.decode(F.col("pieces"))).collect())
