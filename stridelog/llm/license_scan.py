@@ -80,7 +80,7 @@ def _most_held(text: Column, tokens: Column, length: Column) -> Column:
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.85,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, notices, score): labels of the notices of which one line of the
+    """(id, digest, notices, score) of different texts: labels of the notices of which one line of the
     document, or as many words in a row as the notice has, hold at least
     ``threshold`` of the words, and the highest share held."""
     spark = docs.sparkSession
@@ -88,8 +88,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, thre
     known = spark.createDataFrame(notices, "label string, notice string").select(
         "label", F.array_distinct(words).alias("tokens"), F.size(words).alias("length")).collect()
     vocabulary = sorted({t for k in known for t in k.tokens})
-    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("body"))
-    held = texts.select("id", "body", F.array_intersect(words_of(F.col("body")), F.lit(vocabulary)).alias("held"))
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")).alias("of"), F.lower(text_col).alias("body"))
+    held = texts.select("of", "body", F.array_intersect(words_of(F.col("body")), F.lit(vocabulary)).alias("held"))
     # One row for each word of the notices.
     counts = {r.token: r["count"] for r in held.select(F.explode("held").alias("token")).groupBy("token").count().collect()}
     rank = {t: i for i, t in enumerate(sorted(vocabulary, key=lambda t: (counts.get(t, 0), t)))}
@@ -102,15 +102,15 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, thre
     fewest = min(e[5] for e in entries)
     prefixes = F.lit(sorted({e[0] for e in entries}))
     candidates = held.filter((F.size("held") >= fewest) & F.arrays_overlap("held", prefixes)).select(
-        "id", "body", "held", F.explode(F.array_intersect("held", prefixes)).alias("token"))
+        "of", "body", "held", F.explode(F.array_intersect("held", prefixes)).alias("token"))
     shared = F.array_intersect("tokens", "held")
     # A document meets a notice at each joined word it holds; the rarest one counts.
     close = (candidates.join(F.broadcast(index), "token")
              .filter((F.size("held") >= F.col("needed")) & (F.size("tokens") - F.col("place") >= F.col("needed")))
              .filter((F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("token")))
-             .select("id", "label", "needed", F.size("tokens").alias("n"), _most_held(F.col("body"), F.col("tokens"), F.col("length")).alias("most"))
+             .select("of", "label", "needed", F.size("tokens").alias("n"), _most_held(F.col("body"), F.col("tokens"), F.col("length")).alias("most"))
              .filter("most >= needed"))
-    return close.groupBy("id").agg(F.collect_set("label").alias("notices"), F.max(F.col("most") / F.col("n")).alias("score"))
+    return close.groupBy("of").agg(F.collect_set("label").alias("notices"), F.max(F.col("most") / F.col("n")).alias("score")).select("of.*", "notices", "score")
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
@@ -119,11 +119,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     number, from 0, of each phrase), notices (labels of known notices) and score
     (the highest share of a notice's words in one place; 0 without a notice).
 
-    Null texts have no words.  Notices are gathered by id, so rows that repeat an id share them."""
+    Null texts have no words.  Notices are gathered by id and text, so rows that share an id keep their own."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = docs.select(F.col(id_col), let(words_of(text), lambda words: F.struct(
+    counted = docs.select(F.col(id_col), F.xxhash64(text_col).alias("_text"), let(words_of(text), lambda words: F.struct(
         F.size(words).alias("n_words"), _phrase_places(text, words, phrases).alias("places"))).alias("w"))
     found = find_notices(docs, notices, threshold, id_col, text_col).withColumnRenamed("id", "_of")
-    return counted.join(found, counted[id_col].eqNullSafe(found["_of"]), "left").select(
+    return counted.join(found, counted[id_col].eqNullSafe(found["_of"]) & (F.col("_text") == F.col("digest")), "left").select(
         id_col, "w.n_words", "w.places", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -7,6 +7,8 @@ import random
 import re
 import textwrap
 
+import pytest
+
 from stridelog.llm.license_scan import NOTICES, PHRASES, scan_licenses
 
 SCHEMA = "doc_id long, text string, label string, score string"
@@ -58,3 +60,9 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(1, NOTICES[0][1], "x", "y"), (1, NOTICES[0][1], "x", "y"), (None, NOTICES[0][1], None, None)], SCHEMA)
     assert [r.notices for r in scan_licenses(df).collect()] == [["apache-2.0"]] * 3
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("shared", [7, None])
+def test_texts_that_share_an_id_keep_their_own_notices(spark, shared):
+    df = spark.createDataFrame([(shared, NOTICES[0][1], "x", "y"), (shared, "nothing here", "x", "y"), (shared, None, "x", "y")], SCHEMA)
+    assert sorted((r.notices, r.score) for r in scan_licenses(df).collect()) == [([], 0.0), ([], 0.0), (["apache-2.0"], 1.0)]
