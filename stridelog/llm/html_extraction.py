@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, functions as F
 from ..session import stage
 from .url_filter import host_and_path
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.DOTALL)
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Repeats never give back what they took, and a tag has up to 1,000 quoted and unquoted parts, so that broken markup costs little.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"']++){0,1000}+)>""", re.DOTALL)
+_CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,6 +40,9 @@ NOISE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
     comments disqus respond complementary contentinfo share sharing social related recommended newsletter subscribe login signup search pagination""".split())
 # Elements that hold the page or the article itself, whatever their classes say.
 KEPT = frozenset("html body article main".split())
+# These are never cleared of being noise, however much text they hold.
+NEVER_CLEARED = RAW | frozenset("""head nav footer aside select svg comment comments disqus respond ad ads advert adverts advertisement
+    advertising banner sponsor sponsored promo popup modal cookie cookies consent""".split())
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -48,23 +52,38 @@ class Block(NamedTuple):
     linked: int  # characters inside links
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's tag with its classes, digits generalised; whether these mark noise."""
+def _label(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's tag with its classes, digits generalised; the words that mark it as noise."""
     if "=" not in attributes:
-        return tag, False
-    names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)).lower().split()
-    # Names like has-sidebar tell what stands beside the element, not what it is.
-    own = " ".join(n for n in names if not n.startswith(("has-", "with-", "no-")))
-    marked = tag not in KEPT and not NOISE_WORDS.isdisjoint(_WORDS.findall(own))
-    return ".".join([tag, *sorted({_DIGITS.sub("#", n) for n in names})]), marked
+        return tag, frozenset()
+    found = [(kind.lower(), (a or b or c).lower().split()) for kind, a, b, c in _CLASS.findall(attributes)]
+    names = {n for _, several in found for n in several}
+    # Names like has-sidebar tell what stands beside the element, not what it is, and a
+    # paragraph's id tells what it is about.
+    own = " ".join(n for kind, several in found for n in several
+                   if not n.startswith(("has-", "with-", "no-")) and not (kind == "id" and tag in TEXT_BLOCKS))
+    marks = frozenset() if tag in KEPT else NOISE_WORDS.intersection(_WORDS.findall(own))
+    return ".".join([tag, *sorted({_DIGITS.sub("#", n) for n in names})]), marks
+
+
+class _Noise:
+    """An element that looks like noise, with the running text inside it."""
+
+    def __init__(self, around: _Noise | None, is_final: bool):
+        self.around, self.is_final, self.running = around, is_final or bool(around and around.is_final), 0
 
 
 def text_blocks(page: str | None) -> list[Block]:
     """Blocks of text in page order, without the noise, each with white space
-    made single and character references decoded."""
+    made single and character references decoded.
+
+    An element that its tag or classes mark as noise is none if most of the page's
+    running text stands in it, and no article element outside: such a form or
+    sidebar layout goes around the article.
+    Headers inside an article element belong to it."""
     page = page or ""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, label, whether the element is noise or stands in it
+    blocks: list[tuple[Block, _Noise | None]] = []
+    stack: list[tuple[str, str, _Noise | None]] = []  # tag, label, innermost noise around
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -72,13 +91,13 @@ def text_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(tuple(label for _, label, _ in stack), text, linked))
+            blocks.append((Block(tuple(label for _, label, _ in stack), text, linked), stack[-1][2] if stack else None))
         parts.clear()
         linked = 0
 
     while True:
-        tag = _TAG.search(page, at)
-        if not (stack and stack[-1][2]):
+        tag = _TAG.search(page, at) if page.find(">", at) >= 0 or page.find("<!--", at) >= 0 else None
+        if not (stack and stack[-1][2] and stack[-1][2].is_final):
             text = page[at:tag.start() if tag else len(page)]
             parts.append(text)
             linked += len(text) if in_link else 0
@@ -104,15 +123,32 @@ def text_blocks(page: str | None) -> list[Block]:
             # A paragraph ends where the next block starts, an item where the next item does.
             while stack and (stack[-1][0] == "p" or stack[-1][0] == name and name in TEXT_BLOCKS):
                 stack.pop()
-        label, marked = _label(name, tag[3])
-        if marked or name in CONTAINERS or name in NOISE:
+        label, marks = _label(name, tag[3])
+        if (name == "header" or marks == {"header"}) and any(t == "article" for t, _, _ in stack):
+            marks, is_noise = frozenset(), False
+        else:
+            is_noise = bool(marks) or name in NOISE
+        if is_noise or name in CONTAINERS or name in NOISE:
             end_block()
-            stack.append((name, f"{label}|{at}", marked or name in NOISE or bool(stack) and stack[-1][2]))
+            around = stack[-1][2] if stack else None
+            inner = _Noise(around, name in NEVER_CLEARED or not marks.isdisjoint(NEVER_CLEARED)) if is_noise else around
+            stack.append((name, f"{label}|{at}", inner))
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
     end_block()
-    return blocks
+    total = 0
+    has_article = any(noise is None and any(re.match(r"(article|main)\b", label) for label in block.path) for block, noise in blocks)
+    for block, noise in blocks:
+        running = max(0, len(block.text) - block.linked)
+        total += running
+        while noise:
+            noise.running += running
+            noise = noise.around
+
+    def is_kept(noise: _Noise | None) -> bool:
+        return noise is None or not (noise.is_final or has_article) and 2 * noise.running > total and is_kept(noise.around)
+    return [block for block, noise in blocks if is_kept(noise)]
 
 
 def _general(path: tuple[str, ...]) -> str:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import time
+from collections import Counter
+
 from stridelog.llm.html_extraction import extract_main_text, host_paths, main_text
 
 STORY = "<h1>Title &amp; more</h1><p>First\n  <b>para</b>graph.<br>Same.<p class=x>Second one, which is longer than menus &lt;b&gt;.</p>"
@@ -35,6 +39,40 @@ def test_article_keeps_what_stands_around_its_longest_part():
         assert main_text(page(story), None).split("\n") == [("Before the list. " * 18).strip()] + ["One of many steps to take."] * 40
 
 
+def test_layouts_around_the_article():
+    body = f"<p>{'Words of the story. ' * 20}</p>"
+    want = "The title\n" + ("Words of the story. " * 20).strip()
+    article = f"<article><h1>The title</h1>{body}</article>"
+    menu = '<div class="sidebar"><p>Read this too.</p></div>'
+    for story in (f'<div class="content-sidebar-wrap">{article}{menu}</div>', f'<div class="layout sidebar-right">{article}</div>',
+                  f'<form action="/">{article}<input name=q></form>', f'<form><div class="post"><h1>The title</h1>{body}</div></form>',
+                  f'<article><div class="entry-header"><h1>The title</h1></div>{body}</article>',
+                  f"<article><header><h1>The title</h1></header>{body}</article>",
+                  f'<article><h1 id="related-work">The title</h1>{body}</article>'):
+        assert main_text(page(story), None) == want, story
+    advert = f'<div class="ad"><p>{"Buy this now. " * 50}</div>'
+    assert main_text(page("<article><h1>Short</h1></article>", advert), None) == "Short"
+
+
+def test_broken_markup_takes_little_time():
+    start = time.process_time()
+    for broken in ("<a" * 500_000, "<a" * 500_000 + ">", '<a "' * 5_000 + ">", "<!" * 100_000):
+        main_text(broken, None)
+    assert time.process_time() - start < 2
+
+
+def test_host_vote_against_counting(spark):
+    pick = random.Random(1)
+    kinds = ["post", "entry", "story"]
+    pages = [(i, f"http://h{pick.randrange(4)}.com/{i}", page(f'<div class="{pick.choice(kinds)}">{STORY}</div>')) for i in range(60)]
+    votes = {}
+    for _, url, text in pages:
+        kind = next(k for k in kinds if f'class="{k}"' in text)
+        votes.setdefault(url.split("/")[2], Counter())[kind] += 1
+    got = {r.host: r.path for r in host_paths(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {h: f"html>body>div.{max(c, key=lambda k: (c[k], k))}" for h, c in votes.items()}
+
+
 def test_title_stays_on_all_pages_of_a_host(spark):
     story = '<article><h1>Title {0}</h1><div class="entry-content"><p>' + "Words of the story. " * 20 + "</p></div></article>"
     pages = [(i, "http://a.com/x", page(story.format(i))) for i in range(4)]
