@@ -15,27 +15,40 @@ from stridelog.sources.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  Null texts have no words and do not."""
     model = quality.train_quality_model(load(spark, root, "documents"), load(spark, root, "labels"))
     rated = docs.select(F.struct(*docs.columns).alias("doc"), quality.rate(F.col("text"), model).alias("rating"))
     return rated.filter(quality.is_kept(F.col("rating"))).select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that stand earlier in the corpus."""
+    """Documents without the passages that stand earlier in the corpus.  None is left
+    out, not even when nothing of its text remains."""
     return line_dedup.with_length(line_dedup.remove_repeated_passages(docs))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(key, text, doc) of each row.  Ids may be missing or shared, so a row is known
+    by its id and its text; among keys, those with an id come first."""
+    key = F.struct(F.col("doc_id").isNull().alias("is_unknown"), "doc_id", F.xxhash64("text").alias("digest"))
+    return docs.select(key.alias("key"), "text", F.struct(*docs.columns).alias("doc"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near copies; of equal rows,
+    one.  Texts without words are copies of each other."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, id_col="key", words=4, max_bits=4)
+    first = groups.filter("key = component_id").select("key")
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = decontamination.find_contamination(docs, load(spark, root, "benchmark"), size=10)
-    return docs.join(found.filter(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of the benchmark.  Each row is judged by its own
+    text, whatever its id; null texts hold none."""
+    keyed = _keyed(docs)
+    found = decontamination.find_contamination(keyed, load(spark, root, "benchmark"), size=10, id_col="key")
+    return keyed.join(found.filter(F.size("spans") > 0).select("key"), "key", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
