@@ -6,6 +6,8 @@ and shared by both readings.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column, functions as F
 
 from ..rules import DUTCH_MONTHS
@@ -63,11 +65,40 @@ def _start_from(parts: Column, months: list[str], strict_months: bool) -> Column
         iso_from_text(stripped))
 
 
-def parse_start(col: Column, months: list[str] = DUTCH_MONTHS, strict_months: bool = False) -> Column:
+_CLOCK = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?: ?([ap])m)?)?"
+# Month (a name or a number), day, year, and the parts of the clock time.
+_MONTH_FIRST = rf"^(?:([a-z]+) ([0-9]{{1,2}}) |([0-9]{{1,2}}) ?/ ?([0-9]{{1,2}}) ?/ ?)([0-9]{{4}}){_CLOCK}$"
+_ENGLISH_MONTHS = [calendar.month_name[i].lower() for i in range(1, 13)]
+
+
+def month_first(col: Column) -> Column:
+    """English month-first texts such as 'Mar 4, 2025, 8:15:07 PM' or '3/4/2025
+    20:15'; without a time midnight.  Between slashes, a first number above 12 is the day."""
+    text = strip(F.regexp_replace(F.lower(col), r"(?U)[,\s]+", " "))
+    numbers = {name: i for i, full in enumerate(_ENGLISH_MONTHS, 1) for name in (full, full[:3])}
+    named = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
+
+    def read(parts: Column) -> Column:
+        def number(i: int) -> Column:
+            return F.get(parts, i).try_cast("int")
+        is_named, first, second = F.get(parts, 0) != "", number(2), number(3)
+        month = F.when(is_named, F.try_element_at(named, F.get(parts, 0))).when(first > 12, second).otherwise(first)
+        day = F.when(is_named, number(1)).when(first > 12, first).otherwise(second)
+        half, hour = F.get(parts, 8), F.coalesce(number(5), F.lit(0))
+        hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
+        minute, second = F.coalesce(number(6), F.lit(0)), F.coalesce(number(7), F.lit(0))
+        return F.when((hour < 24) & (minute < 60) & (second < 60), F.try_make_timestamp_ntz(number(4), month, day, hour, minute, second))
+    groups = "|".join(f"${i}" for i in range(1, 10))
+    return let(text, lambda t: F.when(t.rlike(_MONTH_FIRST), let(F.split(F.regexp_replace(t, _MONTH_FIRST, groups), r"\|"), read)))
+
+
+def parse_start(col: Column, months: list[str] = DUTCH_MONTHS, strict_months: bool = False, english: bool = False) -> Column:
     """The start time of ``col``, or null when it cannot be read.  The
-    stripped text and its tokens are computed once per row."""
+    stripped text and its tokens are computed once per row.  With ``english``,
+    texts that the other rules cannot read may be month-first dates."""
     parts = F.struct(strip(col).alias("text"), dmy_tokens(col).alias("tokens"))
-    return let(parts, lambda p: _start_from(p, months, strict_months))
+    start = let(parts, lambda p: _start_from(p, months, strict_months))
+    return F.coalesce(start, month_first(col)) if english else start
 
 
 def start_reason(col: Column) -> Column:

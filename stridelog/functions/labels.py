@@ -66,3 +66,21 @@ def delta_label(delta: Column, unit: str) -> Column:
     """'▲ 3.5 km' for a rise (or no change), '▼ 1.2 km' for a fall."""
     arrow = F.when(delta >= 0, F.lit("▲")).otherwise(F.lit("▼"))
     return F.concat(arrow, F.lit(" "), one_decimal(F.abs(delta)), F.lit(" " + unit))
+
+
+def plain_whole(x: Column) -> Column:
+    """'1235' for 1234.6."""
+    return round_half_even_scaled(x, 0).cast("string")
+
+
+def short_duration(seconds: Column) -> Column:
+    """'1u 05m', and '45m' below one hour; seconds dropped."""
+    minutes = F.floor(seconds / 60).cast("bigint")
+    return F.when(minutes < 60, F.format_string("%dm", minutes)).otherwise(duration_label(seconds))
+
+
+def span_label(start: Column, end: Column, length: Column, start_format: str = "dd MMM yy") -> Column:
+    """'(04 Mar 25 - 10 Mar 25)', or only the start for a length of 1."""
+    shown = F.date_format(start, start_format)
+    return F.when(length == 1, F.concat(F.lit("("), shown, F.lit(")"))).otherwise(
+        F.concat(F.lit("("), shown, F.lit(" - "), F.date_format(end, "dd MMM yy"), F.lit(")")))

@@ -37,12 +37,13 @@ def coerce_numerics(rows: DataFrame) -> DataFrame:
 
 
 def normalize_timestamps(rows: DataFrame, months: list[str] = R.DUTCH_MONTHS,
-                         keep_unreadable: bool = False, strict_months: bool = False) -> DataFrame:
+                         keep_unreadable: bool = False, strict_months: bool = False, english: bool = False) -> DataFrame:
     """Add ``started_at`` read from ``started``; rows that cannot be read are
     dropped (or kept with a null start when ``keep_unreadable``).  By default
-    an unknown month name reads as January; ``strict_months`` rejects it."""
+    an unknown month name reads as January; ``strict_months`` rejects it.
+    ``english`` also reads the month-first dates of English-language exports."""
     out = text.with_settled_column(rows, "started_at",
-                                   dates.parse_start(F.col("started"), months, strict_months))
+                                   dates.parse_start(F.col("started"), months, strict_months, english))
     return out if keep_unreadable else out.filter(F.col("started_at").isNotNull())
 
 
@@ -130,13 +131,14 @@ def hr_zones(clean: DataFrame, zones=R.HR_ZONES, top: str = R.TOP_ZONE, unknown:
 
 def clean_activities(rows: DataFrame, speed_unit: str = "auto", months: list[str] = R.DUTCH_MONTHS,
                      category_rules=R.CATEGORY_RULES, renames=R.GEAR_RENAMES, cutover=R.GEAR_CUTOVER,
-                     keep: list[str] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, english: bool = False) -> DataFrame:
     """The full cleaning chain over snapshot text rows of all athletes.
 
     Exact duplicate lines stay separate rows.  ``keep`` names extra input
-    columns to carry through (for example an id used as a tie-breaker)."""
+    columns to carry through (for example an id used as a tie-breaker);
+    ``english`` is that of ``normalize_timestamps``."""
     out = (rows.transform(coerce_numerics)
-           .transform(normalize_timestamps, months)
+           .transform(normalize_timestamps, months, english=english)
            .transform(classify_activities, category_rules)
            .transform(normalize_speed_units, speed_unit)
            .transform(canonicalize_gear, renames, cutover)

@@ -13,8 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..functions import labels
 from ..operators import cleaning, gear, periods, records, streaks, totals
-from ..session import work_path
+from ..session import stage, work_path
 from ..sources import tables
 from .refresh import clean_stored, stored_snapshots
 from .report import snapshot_date
@@ -145,3 +146,33 @@ def full_dashboard(spark: SparkSession, root: str, out_root: str | None = None,
     write_panels({name: panels[name] for name in keys}, out_root)
     read_panels(spark, out_root, keys).write.mode("overwrite").parquet(f"{out_root}/dashboard")
     return spark.read.parquet(f"{out_root}/dashboard")
+
+
+def _record_labels(board: DataFrame, panel: str) -> DataFrame:
+    value = (F.when(F.col("metric") == "moving_s", labels.short_duration(F.col("value")))
+             .otherwise(F.concat(labels.one_decimal(F.col("value")), F.when(F.col("metric") == "distance_km", " km").otherwise(" km/u"))))
+    year = F.col("year") if "year" in board.columns else F.lit(None).cast("int")
+    return board.select("athlete_id", year.alias("year"), F.lit(panel).alias("panel"), F.concat_ws("/", "category", "metric", "rank").alias("item"),
+                        value.alias("value_label"), F.date_format("started_at", "dd-MM-yy").alias("date_label"))
+
+
+def dashboard_labels(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The values and dates of the streak box, the record boards and the logbook, as shown."""
+    clean = stage(cleaning.clean_activities(tables.activity_rows(spark, root)))
+    as_of = as_of or snapshot_date(tables.activity_rows(spark, root))
+
+    def streak(item: str, unit: str, start_format: str):
+        length, start, end = (F.col(c) for c in (f"max_{item}s", f"max_{item}_start", f"max_{item}_end"))
+        return F.struct(F.lit(f"{item}s").alias("item"), F.concat(length.cast("string"), F.lit(f" {unit}")).alias("value_label"),
+                        labels.span_label(start, end, length, start_format).alias("date_label"))
+    box = current_streaks(clean, tables.athletes(spark, root), as_of).select(
+        "athlete_id", "year", F.lit("streak_summary").alias("panel"),
+        F.inline(F.array(streak("day", "dagen", "dd MMM"), streak("week", "weken", "dd MMM yy"))))
+    book = records.logbook(clean)
+    shown = lambda name, label: F.struct(F.concat(F.col("position").cast("string"), F.lit(f"/{name}")).alias("item"),
+                                         F.coalesce(label, F.lit("-")).alias("value_label"))
+    lines = book.select("athlete_id", "year", F.lit("logbook").alias("panel"), F.date_format("started_at", "dd-MM").alias("date_label"),
+                        F.inline(F.array(shown("km", labels.one_decimal(F.col("distance_km"))), shown("bpm", labels.plain_whole(F.col("avg_hr"))))))
+    boards = [_record_labels(records.personal_records_yearly(clean), "personal_records_yearly"),
+              _record_labels(records.personal_records_all_time(clean), "personal_records_all_time")]
+    return reduce(DataFrame.unionByName, [box, *boards, lines])

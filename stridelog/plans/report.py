@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..operators import approx, cleaning, gear, insights, periods, records, streaks, totals
+from ..operators import approx, cleaning, forecast, gear, insights, periods, records, streaks, suspects, totals
 from ..sources import tables
 
 
@@ -250,6 +250,21 @@ def yearly_goal_progress(spark: SparkSession, root: str, as_of: dt.date | None =
     return insights.yearly_goal_progress(_clean(spark, root), tables.athlete_goals(spark, root), _as_of(spark, root, as_of))
 
 
+def record_outliers(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
+    """Recordings far above what the athlete usually does, with the record places they take."""
+    return suspects.record_outliers(_clean(spark, root), factor)
+
+
+def speed_unit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes' speed units by distance and time, beside the guess by the mean speed."""
+    return suspects.speed_unit_check(cleaning.clean_activities(_rows(spark, root), keep=["avg_speed", "converted"]))
+
+
+def year_end_forecast(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Km expected by the end of the year, tested on the year before."""
+    return forecast.year_end_forecast(_clean(spark, root), _as_of(spark, root, as_of))
+
+
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distance quantiles per year and category."""
     return approx.approx_distance_quantiles(_clean(spark, root))
