@@ -31,10 +31,14 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_VALUE = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'`,;(){}\[\]+]+)"""
-_PAIR = re.compile(rf"""(?<![\w$.-])["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*({_VALUE}(?:[ \t]*\+[ \t]*{_VALUE})*)""", re.ASCII)
-_ONE_VALUE = re.compile(_VALUE)
-_NAME = re.compile(r"[A-Za-z_][\w.-]*", re.ASCII)
+_TRIPLE = "|".join(rf"{q}(?:(?!{q})(?:[^\\]|\\.)){{0,4000}}+{q}" for q in ('"""', "'''"))
+_VALUE = rf"""(?:{_TRIPLE}|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'`,;(){{}}\[\]+]+)"""
+# A type between a name and its value, as in "name: str = value".
+_TYPE = r"(?:[ \t]*:[ \t]*[A-Za-z_][\w.]*+(?:[<\[][\w., |<>\[\]]{0,80}[>\]])?(?=[ \t]*=(?!=)))?"
+_PAIR = re.compile(rf"""(?<![\w$.-])["']?([A-Za-z_][\w.-]*)["']?\]?{_TYPE}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*({_VALUE}(?:[ \t]*\+[ \t]*{_VALUE})*)""", re.ASCII | re.DOTALL)
+_ONE_VALUE = re.compile(_VALUE, re.ASCII | re.DOTALL)
+# Settings in markup name their target in one attribute and hold its value in the next.
+_ATTRIBUTES = re.compile(r"""\b(?:key|name)\s*=\s*["']([\w.:-]+)["']\s+value\s*=\s*("[^"<>]*"|'[^'<>]*')""", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How strongly a word in a target's name says that its value is secret.
@@ -52,32 +56,72 @@ def name_weight(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in set(_NAME_PARTS.findall(name))))
 
 
-def literal_strength(value: str) -> float:
-    """How much a literal looks generated, from 0 to 1: characters' entropy in bits over 3.5."""
-    if len(value) < LEAST_LENGTH or PLACEHOLDERS.search(value):
+def literal_strength(counts: Counter) -> float:
+    """How much a literal looks generated, from 0 to 1: the entropy of its characters,
+    given by how often each occurs, in bits over 3.5."""
+    size = counts.total()
+    if size < LEAST_LENGTH:
         return 0.0
-    counts = Counter(value).values()
-    return min(1.0, -sum(n / len(value) * math.log2(n / len(value)) for n in counts) / 3.5)
+    return min(1.0, -sum(n / size * math.log2(n / size) for n in counts.values()) / 3.5)
+
+
+class _Value:
+    """What a name stands for: literals, as places in the text, and earlier values.
+    The characters are counted once, when a sensitive name asks for them."""
+
+    __slots__ = ("parts", "counts", "is_placeholder", "is_reported")
+
+    def __init__(self, parts: list[tuple[int, int] | _Value]):
+        self.parts, self.counts, self.is_placeholder, self.is_reported = parts, None, False, False
+
+    def strength(self, text: str) -> float:
+        open_ = [self]
+        while open_:
+            value = open_[-1]
+            earlier = [p for p in value.parts if isinstance(p, _Value) and p.counts is None]
+            if value.counts is None and earlier:
+                open_ += earlier
+                continue
+            open_.pop()
+            if value.counts is None:
+                value.counts = Counter()
+                for p in value.parts:
+                    literal = "" if isinstance(p, _Value) else text[p[0]:p[1]]
+                    value.counts.update(p.counts if isinstance(p, _Value) else literal)
+                    value.is_placeholder |= p.is_placeholder if isinstance(p, _Value) else bool(PLACEHOLDERS.search(literal))
+        return 0.0 if self.is_placeholder else literal_strength(self.counts)
+
+    def report(self) -> list[Span]:
+        """The literals' places, without those already reported."""
+        spans, open_ = [], [self]
+        while open_:
+            value = open_.pop()
+            if not value.is_reported:
+                value.is_reported = True
+                open_ += [p for p in value.parts if isinstance(p, _Value)]
+                spans += [Span("literal", *p) for p in value.parts if not isinstance(p, _Value)]
+        return spans
 
 
 def _assigned_literals(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or over other names."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, _Value] = {}
     found = set()
+
+    def judge(name: str, value: _Value) -> None:
+        weight = name_weight(name)
+        if weight and weight * value.strength(text) >= THRESHOLD:
+            found.update(value.report())
     for pair in _PAIR.finditer(text):
-        name, spans = pair[1], []
+        parts = []
         for value in _ONE_VALUE.finditer(text, pair.start(2), pair.end(2)):
-            quoted = value[0][0] in "\"'"
-            if not quoted and value[0] in constants:
-                spans += constants[value[0]]
-            else:
-                spans.append((value.start() + quoted, value.end() - quoted))
-        # A name that repeats itself (a = a + a) keeps each literal once.
-        spans = list(dict.fromkeys(spans))
-        constants[name] = spans
-        weight = name_weight(name)
-        if weight and weight * literal_strength("".join(text[a:b] for a, b in spans)) >= THRESHOLD:
-            found.update(Span("literal", a, b) for a, b in spans)
+            quotes = (3 if value[0][:3] in ('"""', "'''") and len(value[0]) >= 6 else 1) if value[0][0] in "\"'" else 0
+            known = None if quotes else constants.get(value[0])
+            parts.append(known or (value.start() + quotes, value.end() - quotes))
+        constants[pair[1]] = _Value(parts)
+        judge(pair[1], constants[pair[1]])
+    for pair in _ATTRIBUTES.finditer(text) if "value" in text else ():
+        judge(pair[1], _Value([(pair.start(2) + 1, pair.end(2) - 1)]))
     return list(found)
 
 
