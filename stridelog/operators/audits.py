@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..functions.numbers import exact_sum
+
 
 def device_usage(flat: DataFrame, parsed_details: DataFrame) -> DataFrame:
     """Per athlete and recording device (of each activity's latest successful
@@ -16,7 +18,7 @@ def device_usage(flat: DataFrame, parsed_details: DataFrame) -> DataFrame:
               .select("athlete_id", "activity_id", F.col("_l.d").alias("device_name")))
     joined = flat.join(latest, ["athlete_id", "activity_id"])
     return joined.groupBy("athlete_id", "device_name").agg(
-        F.count(F.lit(1)).alias("activities"), F.sum("distance_km").alias("distance_km"),
+        F.count(F.lit(1)).alias("activities"), exact_sum(F.col("distance_km")).alias("distance_km"),
         F.sum("moving_s").alias("moving_s"))
 
 
@@ -26,7 +28,7 @@ def gear_catalog_usage(flat: DataFrame, catalog: DataFrame) -> DataFrame:
     use = (flat.filter(F.col("gear_id").isNotNull())
            .withColumn("_start", F.col("started").try_cast("timestamp_ntz"))
            .groupBy("gear_id").agg(
-               F.count(F.lit(1)).alias("activities"), F.sum("distance_km").alias("distance_km"),
+               F.count(F.lit(1)).alias("activities"), exact_sum(F.col("distance_km")).alias("distance_km"),
                F.min("_start").alias("first_started_at"), F.max("_start").alias("last_started_at")))
     out = catalog.join(use, "gear_id", "left")
     return out.select(
