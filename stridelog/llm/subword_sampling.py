@@ -197,8 +197,9 @@ class _Path:
         self.log_prob = float(total[-1])
         self.before = total - logs
         self.turned: dict[int, list[int]] = {}
-        # Blocks further on are less likely than the smallest number.
-        near = int(np.searchsorted(-self.before, 700.0))
+        # All blocks further on together have a chance below exp(-60), and noise is never
+        # so small that one of them could come next.
+        near = int(np.searchsorted(-self.before, 60.0))
         edges, places = edges[:near], places[:near]
         others = np.where(lattice.is_only[edges], 0.0, 1.0 - lattice.chance[edges])
         others[:since] = 0.0
