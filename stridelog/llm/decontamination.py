@@ -1,138 +1,129 @@
 """Benchmark passages in documents, by a prefix-filtered join.
 
 A window is ``size`` consecutive words of a benchmark item, or a whole shorter
-item.  A document can only hold a window if it holds all its words, so it is
-enough to join on the one that is rarest in the corpus.  Each place of that
-word gives one possible start; starts outside the document are dropped, and the
-words there are compared with the window in full.
+item.  A document can only hold a window if it holds each of its shingles (runs
+of a few words), so it is enough to join on the shingle that is rarest in the
+corpus.  Each place of that shingle gives one possible start of the window;
+there, the words are compared in full.
 
-The benchmark is the query set: it is read in blocks of bounded size, each of
-which meets every document once.
+Documents and benchmark stay distributed.  Hashes of shingles only find
+candidates: whether a window occurs is decided by its words.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
-
-# Characters of benchmark text whose windows are held in memory at a time.
-BLOCK_CHARS = 8_000_000
-
-# Maps A-Z to a-z and everything that is no word character to a space.
-_FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-
-Window = tuple[bytes, ...]
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of ASCII letters (in lower case), digits and non-ASCII characters."""
-    return (text or "").encode("utf-8", "replace").translate(_FOLD).split()
-
-
-def item_windows(items: list[tuple[str | None, str | None]], size: int) -> dict[Window, set[str]]:
-    """The windows of (item id, text) pairs with the ids of the items that have them."""
-    windows = defaultdict(set)
-    for item, text in items:
-        words = words_of(text)
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            windows[tuple(words[i:i + size])].update([] if item is None else [item])
-    return dict(windows)
-
-
-def prefix_index(windows: Mapping[Window, set[str]], counts: Mapping[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
-    """For each window's rarest word: its places in windows, as (offset, window length)."""
-    index = defaultdict(set)
-    for w in windows:
-        at = min(range(len(w)), key=lambda i: (counts.get(w[i], 0), w[i], i))
-        index[w[at]].add((at, len(w)))
-    return {word: sorted(places) for word, places in index.items()}
-
-
-def occurrences(words: list[bytes], windows: Mapping[Window, set[str]],
-                index: Mapping[bytes, list[tuple[int, int]]]) -> tuple[list[tuple[int, int]], set[str]]:
-    """Spans of words where a window stands, and the items whose windows do."""
-    spans, items = set(), set()
-    for i, word in enumerate(words):
-        for offset, length in index.get(word, ()):
-            start = i - offset
-            if start >= 0 and start + length <= len(words) and (found := windows.get(tuple(words[start:start + length]))) is not None:
-                spans.add((start, start + length))
-                items |= found
-    return sorted(spans), items
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
-def _corpus_counts(docs: DataFrame, text_col: str, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
-    """How many documents hold each word of ``vocabulary``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = Counter()
-        for batch in batches:
-            for text in batch[text_col]:
-                total.update(vocabulary.intersection(words_of(text)))
-        yield pd.DataFrame({"word": list(total.keys()), "n": list(total.values())})
-    rows = docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    return {bytes(r.word): r.n for r in rows}
-
-
-def _scan(docs: DataFrame, text_col: str, windows: dict[Window, set[str]], counts: dict[bytes, int]) -> DataFrame:
-    """(id, digest, n_words, spans, items) of every document for one block of windows."""
-    sent = docs.sparkSession.sparkContext.broadcast((windows, prefix_index(windows, counts)))
-
-    def find(texts: pd.Series) -> pd.DataFrame:
-        held, index = sent.value
-        rows = []
-        for text in texts:
-            words = words_of(text)
-            spans, items = occurrences(words, held, index)
-            rows.append((len(words), [{"start": a, "end": b} for a, b in _merged(spans)], sorted(items)))
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-    found = F.pandas_udf(find, "n_words long, spans array<struct<start: int, end: int>>, items array<string>")
-    return docs.select("id", F.xxhash64(text_col).alias("digest"), found(text_col).alias("f")).select("id", "digest", "f.*")
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+from pyspark.sql import Column, DataFrame, functions as F
+
+from ..session import stage
+from .expressions import broadcast_if_small, let
+
+# Runs of characters that are no ASCII letters or digits and not beyond ASCII.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN_WORDS), "")
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def _fold(text: Column) -> Column:
+    """Lower case in all alphabets, which is faster than in ASCII alone.  Texts equal
+    but for the case of ASCII letters stay equal: only the form of a small sigma
+    depends on what stands around it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
+def _runs(words: Column, length: Column | int, make: Callable[[Column, Column], Column]) -> Column:
+    """``make`` of (start, words) for each run of ``length`` words, starts counted from 0."""
+    length = F.lit(length) if isinstance(length, int) else length
+    starts = F.when((length > 0) & (F.size(words) >= length), F.sequence(F.lit(0), F.size(words) - length))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: make(i, F.slice(words, i + 1, length)))
+
+
+def _windows(items: DataFrame, size: int) -> DataFrame:
+    """(item, window) for each window, its words joined by spaces."""
+    found = let(_words(_lower_ascii(F.col("text"))), lambda words: _runs(
+        words, F.least(F.size(words), F.lit(size)), lambda _, run: F.array_join(run, " ")))
+    return items.select("item", F.explode(found).alias("window")).distinct()
+
+
+def _window_shingles(windows: DataFrame, shingle: int) -> DataFrame:
+    """(window, length, offset, hash) for each shingle of each distinct window."""
+    words = F.split(_fold(F.col("window")), " ")
+    hashes = let(words, lambda w: _runs(w, F.least(F.size(w), F.lit(shingle)), lambda _, run: F.xxhash64(run)))
+    return windows.select("window").distinct().select(
+        "window", F.size(words).alias("length"), F.posexplode(hashes).alias("offset", "hash"))
+
+
+def _shingle_places(texts: DataFrame, shingles: DataFrame, lengths: list[int]) -> DataFrame:
+    """(of, at, hash) wherever one of ``shingles`` stands in a text."""
+    places = let(_words(_fold(F.col("text"))), lambda words: F.concat(*[
+        _runs(words, n, lambda i, run: F.struct(i.alias("at"), F.xxhash64(run).alias("hash"))) for n in lengths]))
+    return texts.select("of", F.explode(places).alias("p")).select("of", "p.*").join(broadcast_if_small(shingles, 16), "hash")
+
+
+def _window_starts(places: DataFrame, shingles: DataFrame) -> DataFrame:
+    """(of, start, length) wherever the rarest shingle of a window stands.  Windows
+    with a shingle that stands nowhere are left out."""
+    counts = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    rarest = shingles.join(counts, "hash", "left").groupBy("window", "length").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "hash")).alias("s")).filter("s.n > 0")
+    prefixes = stage(rarest.select("s.hash", "s.offset", "length").distinct())
+    return places.join(broadcast_if_small(prefixes, 24), "hash").select(
+        "of", (F.col("at") - F.col("offset")).alias("start"), "length").filter("start >= 0").distinct()
+
+
+def _occurrences(texts: DataFrame, starts: DataFrame, windows: DataFrame) -> DataFrame:
+    """(of, span, window) for those of ``starts`` where a window really stands."""
+    wanted = starts.groupBy("of").agg(F.collect_list(F.struct("start", "length")).alias("starts"))
+    there = let(_words(F.col("text")), lambda words: F.transform(F.filter("starts", lambda s: s["start"] + s["length"] <= F.size(words)), lambda s: F.struct(
+        F.struct(s["start"].alias("start"), (s["start"] + s["length"]).alias("end")).alias("span"),
+        _lower_ascii(F.array_join(F.slice(words, s["start"] + 1, s["length"]), " ")).alias("window"))))
+    read = texts.join(broadcast_if_small(wanted, 24, starts), "of").select("of", F.explode(there).alias("t")).select("of", "t.*")
+    return read.join(windows.select("window").distinct(), "window", "left_semi").distinct()
+
+
+def _merged(lists: pd.Series) -> pd.Series:
+    """Spans in order, those that overlap or touch joined."""
+    def merge(spans: list[dict]) -> list[dict]:
+        out: list[dict] = []
+        for start, end in sorted((s["start"], s["end"]) for s in spans):
+            if out and start <= out[-1]["end"]:
+                out[-1]["end"] = max(end, out[-1]["end"])
+            else:
+                out.append({"start": start, "end": end})
+        return out
+    return lists.map(merge)
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, shingle: int = 5, id_col: str = "doc_id",
+                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col``, n_words, spans (places of
     benchmark windows as word numbers, ends exclusive, overlaps joined), and
     items (ids, as sorted strings, of the items with a window there).
 
     Null texts have no words, and items without words match nothing.  Items
-    without an id mark spans but are not listed."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_chars))
-    number = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    parts = []
-    for b in range(blocks):
-        windows = item_windows([tuple(r) for r in items.filter(number == b).collect()], size)
-        counts = _corpus_counts(texts, "text", frozenset(w for window in windows for w in window)) if windows else {}
-        parts.append(_scan(texts, "text", windows, counts))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    # Equal rows are scanned alike, so they are joined here and dealt out again.
-    whole = found.groupBy("id", "digest", "n_words").agg(
-        (F.count(F.lit(1)) / blocks).cast("int").alias("copies"),
-        F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("items")).alias("items"))
-    merge = F.pandas_udf(_merge_spans, "array<struct<start: int, end: int>>")
-    return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        F.col("id").alias(id_col), "n_words", merge("spans").alias("spans"),
-        F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items"))
-
-
-def _merge_spans(lists: pd.Series) -> pd.Series:
-    return lists.map(lambda spans: [{"start": a, "end": b} for a, b in _merged([(s["start"], s["end"]) for s in spans])])
+    without an id mark spans but are not listed.  Rows that share an id are told
+    apart by their texts."""
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")).alias("of"), F.col(text_col).alias("text"))
+    windows = stage(_windows(benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")), size))
+    shingles = stage(_window_shingles(windows, shingle))
+    lengths = [r[0] for r in shingles.select(F.least("length", F.lit(shingle))).distinct().collect()]  # at most ``shingle`` numbers
+    places = stage(_shingle_places(texts, stage(shingles.select("hash").distinct()), lengths or [shingle]))
+    found = stage(_occurrences(texts, stage(_window_starts(places, shingles)), windows))
+    items = found.select("of", "window").distinct().join(windows.filter("item IS NOT NULL"), "window").select("of", "item").distinct()
+    parts = stage(found.select("of", "span", F.lit(None).cast("string").alias("item")).unionByName(items, allowMissingColumns=True))
+    merge = F.pandas_udf(_merged, "array<struct<start: int, end: int>>")
+    whole = parts.groupBy("of").agg(F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("item")).alias("items")).select(
+        "of", merge("spans").alias("spans"), "items")
+    counted = texts.select("of", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(broadcast_if_small(whole, 64, parts), "of", "left").select(
+        F.col("of.id").alias(id_col), "n_words", F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>")).alias("spans"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))

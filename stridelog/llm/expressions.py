@@ -15,8 +15,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, row_bytes: int, parts: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcasting when its rows, of about ``row_bytes`` each,
     are few enough; otherwise as it is, for a join that shuffles both sides.
-    ``df`` should be staged, since its rows are counted."""
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+    Where rows of ``df`` hold lists, ``parts`` are the rows gathered in them, which
+    are counted instead.  What is counted should be staged."""
+    counted = df if parts is None else parts
+    return F.broadcast(df) if counted.count() * row_bytes <= BROADCAST_BYTES else df

@@ -34,12 +34,28 @@ def test_matches_a_full_search(spark):
     docs = [(i, text(rng.randint(0, 90)) + rng.choice(items[:30])[1].upper(), "x") for i in range(60)]
     docs += [(60, None, "x"), (61, "", "x"), (62, "a b " * 20000, "x")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (10 ** 6, 100):
+    for shingle in (1, 2, 5):
         got = {r.doc_id: (r.n_words, sum(s.end - s.start for s in r.spans), r["items"])
-               for r in find_contamination(spark.createDataFrame(docs, SCHEMA), benchmark, 5, block_chars=block).collect()}
+               for r in find_contamination(spark.createDataFrame(docs, SCHEMA), benchmark, 5, shingle).collect()}
         assert got == {i: plain(t, items, 5) for i, t, _ in docs}
 
 
+def test_letters_beyond_ascii_are_told_apart_by_case_and_context(spark):
+    items = [(1, "ΟΔΟΣ b c"), (2, "É d e"), (3, "İ k\u212a f")]
+    docs = [(1, "x ΟΔΟΣ.B C", "x"), (2, "é d e", "x"), (3, "É D e", "x"), (4, "οδος b c", "x"), (5, "İ K\u212a F", "x"), (6, "İ kk f", "x")]
+    found = find_contamination(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: r["items"] for r in found.collect()} == {i: plain(t, items, 10)[2] for i, t, _ in docs}
+
+
+def test_items_that_share_their_windows_are_all_listed(spark):
+    shared = " ".join(f"w{i}" for i in range(25))
+    items = [(i, f"{shared} own{i}") for i in range(300)]
+    docs = [(i, f"{i} {shared} own{i} {shared}", "x") for i in range(40)]
+    found = find_contamination(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id: ([tuple(s) for s in r.spans], len(r["items"])) for r in found.collect()}
+    assert got == {i: ([(1, 52)], 300) for i in range(40)}
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c", "x"), (1, "a b c", "x"), (None, "a b c", None), (2, "c", "x")], SCHEMA)
     benchmark = spark.createDataFrame([(None, "a b c"), (7, "c"), (7, "c")], "item_id long, text string")
