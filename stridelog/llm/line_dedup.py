@@ -98,19 +98,24 @@ def _without(text: Column, repeats: Column) -> Column:
     return let(_lines(text), of_lines)
 
 
+def _row_of(id_col: str, text_col: str) -> Column:
+    """What a row is known by: ids may be missing or shared by different texts."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+
+
 def repeated_passages(docs: DataFrame, words: int = 50, characters: int = 200,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, repeats): for each document with passages that also stand earlier in
-    the corpus, their lines and digests."""
-    found = docs.select(F.col(id_col).alias("id"), F.explode(_passages(F.col(text_col), words, characters)).alias("p"))
-    passages = stage(found.select("id", "p.*"))
+    """(of, repeats): for each document with passages that also stand earlier in
+    the corpus, its id and digest, and the lines and digests of those passages."""
+    found = docs.select(_row_of(id_col, text_col).alias("of"), F.explode(_passages(F.col(text_col), words, characters)).alias("p"))
+    passages = stage(found.select("of", "p.*"))
     firsts = stage(passages.groupBy("hash").agg(
-        F.min(F.struct("id", "first", "last")).alias("at"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash", "at"))
+        F.min(F.struct("of", "first", "last")).alias("at"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash", "at"))
     # A passage that stands in many documents is one key of this join, which adaptive execution can split.
     # Places that overlap the first one in its own document are part of it.
     later = passages.join(broadcast_if_small(firsts, 100), "hash").filter(
-        ~(F.col("id").eqNullSafe(F.col("at.id")) & (F.col("first") <= F.col("at.last"))))
-    return later.groupBy("id").agg(F.collect_list(F.struct("first", "last", "hash")).alias("repeats"))
+        ~((F.col("of") == F.col("at.of")) & (F.col("first") <= F.col("at.last"))))
+    return later.groupBy("of").agg(F.collect_list(F.struct("first", "last", "hash")).alias("repeats"))
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = 50, characters: int = 200,
@@ -118,12 +123,15 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, characters: int =
     """``docs`` with the same rows and columns, and ``text_col`` without its
     repeated passages; a text of which nothing is left is empty, and null stays null.
 
-    Rows that repeat an id count as one document: what one of them keeps, its
-    equals keep too."""
-    repeats = repeated_passages(docs, words, characters, id_col, text_col).select(F.col("id").alias("_of"), F.col("repeats").alias("_repeats"))
-    joined = docs.join(repeats, docs[id_col].eqNullSafe(F.col("_of")), "left")
-    text = F.when(F.col("_repeats").isNull(), docs[text_col]).otherwise(_without(docs[text_col], F.col("_repeats")))
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    Rows without an id come first.  Rows that share an id are told apart by their
+    texts; those with the same text too count as one document, so what one of them
+    keeps, its equals keep as well."""
+    repeats = repeated_passages(docs, words, characters, id_col, text_col)
+    rows = docs.select(_row_of(id_col, text_col).alias("of"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    text = F.col("doc")[text_col]
+    left = F.when(F.col("repeats").isNull(), text).otherwise(_without(text, F.col("repeats")))
+    return rows.join(repeats, "of", "left").select("doc", left.alias("left")).select(
+        *[F.col("left").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def with_length(docs: DataFrame, length_col: str = "n_chars", text_col: str = "text") -> DataFrame:

@@ -100,3 +100,21 @@ def test_odd_rows(spark):
     kept = [t for _, t in got if t and text.split("\n")[10] in t]
     assert len(kept) == 1 and kept[0].startswith(text)
     assert spark.createDataFrame([], SCHEMA).transform(remove_repeated_passages).count() == 0
+
+
+def test_rows_without_an_id_and_rows_sharing_one_are_told_apart(spark):
+    rng = random.Random(10)
+    passage, own = "\n".join(line(rng, 12) for _ in range(8)), [line(rng, 3) for _ in range(4)]
+    rows = [(None, f"{own[0]}\n{passage}"), (None, f"{own[1]}\n{passage}"), (5, f"{own[2]}\n{passage}"), (5, f"{passage}\n{own[3]}")]
+    left = [t for _, t in cleaned(spark, rows)]
+    assert sum(passage in t for t in left) == 1
+    assert all(sum(o in t.split("\n") for t in left) == 1 for o in own)
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    rng = random.Random(11)
+    text = "\n".join(line(rng, 12) for _ in range(8))
+    names = ["doc_id", "of", "repeats", "doc", "text", "first", "digest", "_of", "_repeats"]
+    out = remove_repeated_passages(spark.createDataFrame([(i, 1, 2, 3, text, 4, 5, 6, 7) for i in (1, 2)], names))
+    assert out.columns == names
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 1, 2, 3, text, 4, 5, 6, 7), (2, 1, 2, 3, "", 4, 5, 6, 7)]
