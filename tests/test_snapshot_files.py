@@ -46,6 +46,19 @@ def test_round_trip_of_sample_snapshot(spark, small):
     assert diff_frames(_blank_as_null(back).toPandas(), _blank_as_null(rows).toPandas()) is None
 
 
+def test_many_files_are_listed_as_one_folder(spark, tmp_path, capsys):
+    """A path per file would be listed one after the other, before any task starts."""
+    snapshot_csv.write_snapshot_csv(frame(spark, [row(athlete_id=a) for a in range(5)]), str(tmp_path))
+    files = snapshot_csv.read_activity_csv(spark, str(tmp_path))
+    files.explain("formatted")
+    assert "InMemoryFileIndex [" in capsys.readouterr().out and files.count() == 5
+
+
+def test_files_may_have_other_headers(spark, tmp_path):
+    snapshot_csv.write_snapshot_csv(frame(spark, [row(athlete_id=3, name="a, b")]), str(tmp_path), columns=[("name", "Naam"), ("gear", "Fiets")])
+    assert (tmp_path / "athlete_id=3" / "snapshot.csv").read_text() == 'Naam,Fiets\n"a, b",\n'
+
+
 def _write_with_headers(rows, folder, headers):
     out = rows.select("athlete_id", *[F.col(c).alias(h) for c, h in headers])
     (out.repartition("athlete_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
