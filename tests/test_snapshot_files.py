@@ -197,3 +197,17 @@ def test_current_figures_equal_a_full_computation(spark, small, tmp_path):
     want = headline_figures(cleaning.clean_activities(snapshot_csv.read_activity_csv(spark, files))).toPandas()
     assert diff_frames(current.current_figures(spark, store).toPandas(), want) is None
     assert current.update_figures(spark, files, store).count() == 0
+
+
+def test_an_update_reads_each_file_once(spark, tmp_path, monkeypatch, capsys):
+    """What the stored tables are computed from has been read from the files before."""
+    files, update = str(tmp_path / "files"), current.changes.update
+
+    def explained(session, root, rows, *rest):
+        rows.explain()
+        return update(session, root, rows, *rest)
+    monkeypatch.setattr(current.changes, "update", explained)
+    snapshot_csv.write_snapshot_csv(frame(spark, [row(athlete_id=a) for a in range(3)]), files)
+    assert current.update_figures(spark, files, str(tmp_path / "store")).count() == 6
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "FileScan" not in plans
