@@ -6,20 +6,33 @@ reported hold-out error is an honest estimate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import stage
+
 SNAPSHOT_TYPES = ["Wandelen", "Hardlopen", "Fietsrit", "Virtuele fietsrit", "Zwemmen", "Training", "Krachttraining"]
 MISSING = -1.0
+TASK_ROWS = 100_000
 
 
 def holdout_flag(ts_col) -> F.Column:
     return (F.second(ts_col) % 5) == 0
 
 
+def _dealt_out(train: DataFrame) -> DataFrame:
+    """Training keeps its rows in memory and reads them once per tree level, one
+    partition per task.  More rows than ``TASK_ROWS`` are dealt over more
+    partitions, so that a task's share grows neither with the table nor with one athlete."""
+    parts = math.ceil(train.count() / TASK_ROWS)
+    return train.repartition(max(parts, train.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else train
+
+
 def _numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Nulls become MISSING with an indicator column, so trees can split on absence."""
     out = df
@@ -33,7 +46,7 @@ def calorie_estimator(clean: DataFrame, seed: int = 7) -> DataFrame:
     """Predict calories from the other clean measures for every row; rows
     with calories > 0 are the labelled set."""
     numeric = ["distance_km", "moving_s", "elevation_m", "avg_speed_kmh", "avg_hr", "avg_watts"]
-    base = (clean.withColumn("hour", F.hour("started_at")).withColumn("month", F.month("started_at"))
+    base = (stage(clean).withColumn("hour", F.hour("started_at")).withColumn("month", F.month("started_at"))
             .withColumn("labelled", F.col("calories") > 0)
             .withColumn("holdout", F.col("labelled") & holdout_flag(F.col("started_at"))))
     feats = _numeric(base, numeric)
@@ -47,7 +60,7 @@ def calorie_estimator(clean: DataFrame, seed: int = 7) -> DataFrame:
                      maxIter=30, maxDepth=6, stepSize=0.2, seed=seed),
     ])
     train = feats.filter(F.col("labelled") & ~F.col("holdout"))
-    model = pipeline.fit(train)
+    model = pipeline.fit(_dealt_out(train))
     scored = model.transform(feats)
     return scored.select("athlete_id", "started_at", "category", "calories", "holdout",
                          F.greatest(F.col("_pred"), F.lit(0.0)).alias("predicted_calories"))

@@ -77,3 +77,10 @@ def test_quality_report_matches_direct_count(spark, data_dir):
     assert got["rows"].sum() == len(rows)
     assert got["bad_dates"].sum() == len(rows) - len(clean_starts)
     assert isinstance(got, pd.DataFrame)
+
+
+def test_training_rows_are_dealt_out(spark, monkeypatch):
+    """However many rows one partition holds, a task trains on a bounded share."""
+    monkeypatch.setattr(learning, "TASK_ROWS", 10)
+    dealt = learning._dealt_out(spark.range(100, numPartitions=1))
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 20
