@@ -70,7 +70,7 @@ def activity_type_classifier(clean: DataFrame, labels: list[str] = SNAPSHOT_TYPE
     """Predict the snapshot activity type from distance, time, elevation,
     heart rate, watts and start hour only."""
     numeric = ["distance_km", "moving_s", "elevation_m", "avg_hr", "avg_watts"]
-    base = (clean.filter(F.col("activity_type").isin(*labels))
+    base = (stage(clean).filter(F.col("activity_type").isin(*labels))
             .withColumn("hour", F.hour("started_at").cast("double"))
             .withColumn("holdout", holdout_flag(F.col("started_at"))))
     feats = _numeric(base, numeric)
@@ -83,5 +83,5 @@ def activity_type_classifier(clean: DataFrame, labels: list[str] = SNAPSHOT_TYPE
                                numTrees=40, maxDepth=12, maxBins=64, seed=seed),
         IndexToString(inputCol="_pred", outputCol="predicted_type", labels=label_model.labels),
     ])
-    model = pipeline.fit(feats.filter(~F.col("holdout")))
+    model = pipeline.fit(_dealt_out(feats.filter(~F.col("holdout"))))
     return model.transform(feats).select("athlete_id", "started_at", "activity_type", "holdout", "predicted_type")
