@@ -9,10 +9,13 @@ ends at feed position ``c + budget``, so the filled count follows
 
     c(k+1) = F(min(n, c(k) + budget)),   c(0) = 0,
 
-where F(q) counts fillable activities among the first q.  Instead of
+where F(q) counts fillable activities among the first q.  Activities that
+cannot be filled keep their places in the window, so none behind the first
+``budget`` of them is ever requested; only those before can have a run.  Instead of
 running that recurrence sequentially per athlete, it is solved for all
 athletes at once by pointer doubling: jump tables for 1, 2, 4, ... runs are
-built with self-joins (each level checkpointed to cut lineage), and every
+built with self-joins (each level checkpointed to cut lineage) until longer
+jumps lead no further, and every
 activity finds its run by binary lifting.  All steps are joins keyed by
 (athlete, count); no athlete's rows are gathered in one task.
 """
@@ -26,14 +29,6 @@ from .ingest import feed_order
 from .ranking import positions_within
 
 
-def _levels(max_fillable: int) -> int:
-    """Jump levels so that the longest jump covers max_fillable + 1 runs."""
-    levels = 1
-    while (1 << (levels - 1)) < max_fillable + 1:
-        levels += 1
-    return levels
-
-
 def calorie_backfill_rounds(cached: DataFrame, ok: DataFrame, best_details: DataFrame,
                             budget: int = R.DETAIL_BUDGET) -> DataFrame:
     """One row per initially open activity of an ok athlete: ``filled_round``
@@ -45,25 +40,26 @@ def calorie_backfill_rounds(cached: DataFrame, ok: DataFrame, best_details: Data
                  .select("athlete_id", "activity_id", "start_date_local", "_fill"))
     ranked = positions_within(open_rows, ["athlete_id"], feed_order(), out="pos",
                               sums={"fcount": F.col("_fill").cast("long")}).checkpoint()
-    stats = ranked.groupBy("athlete_id").agg(F.max("pos").alias("n"), F.max("fcount").alias("nf"))
-    max_nf = stats.agg(F.max("nf")).first()[0] or 0
+    stats = ranked.groupBy("athlete_id").agg(F.max("pos").alias("n"))
+    within_reach = ranked.filter(F.col("pos") - F.col("fcount") <= budget)
 
-    # F(q) for q = 0..n and the counts c = 0..nf at which a run can start.
-    prefix = ranked.select("athlete_id", F.col("pos").alias("q"), F.col("fcount").alias("fq")).unionByName(
+    # F(q) for every q in reach and the counts c at which a run can start.
+    prefix = within_reach.select("athlete_id", F.col("pos").alias("q"), F.col("fcount").alias("fq")).unionByName(
         stats.select("athlete_id", F.lit(0).alias("q"), F.lit(0).cast("long").alias("fq")))
-    starts = ranked.filter(F.col("_fill")).select("athlete_id", F.col("fcount").alias("c")).unionByName(
+    starts = within_reach.filter(F.col("_fill")).select("athlete_id", F.col("fcount").alias("c")).unionByName(
         stats.select("athlete_id", F.lit(0).cast("long").alias("c")))
     step = (starts.join(stats, "athlete_id")
             .withColumn("q", F.least(F.col("n"), F.col("c") + budget))
             .join(prefix, ["athlete_id", "q"])
             .select("athlete_id", "c", F.col("fq").alias("to")))
-    jumps = [step.checkpoint()]
-    for _ in range(1, _levels(max_nf)):
+    jumps, longer = [], step.withColumn("_on", F.lit(True)).checkpoint()
+    while not jumps or not longer.filter("_on").isEmpty():
+        jumps.append(longer.drop("_on"))
         prev = jumps[-1]
-        nxt = (prev.alias("a").join(prev.alias("b"), (F.col("a.athlete_id") == F.col("b.athlete_id"))
-                                    & (F.col("a.to") == F.col("b.c")))
-               .select(F.col("a.athlete_id").alias("athlete_id"), F.col("a.c").alias("c"), F.col("b.to").alias("to")))
-        jumps.append(nxt.checkpoint())
+        longer = (prev.alias("a").join(prev.alias("b"), (F.col("a.athlete_id") == F.col("b.athlete_id"))
+                                       & (F.col("a.to") == F.col("b.c")))
+                  .select(F.col("a.athlete_id").alias("athlete_id"), F.col("a.c").alias("c"), F.col("b.to").alias("to"),
+                          (F.col("b.to") > F.col("a.to")).alias("_on")).checkpoint())
 
     def lift(targets: DataFrame) -> DataFrame:
         """Smallest k with c(k) >= target: binary lifting from c = 0."""
@@ -83,7 +79,7 @@ def calorie_backfill_rounds(cached: DataFrame, ok: DataFrame, best_details: Data
     done = lift(top.select("athlete_id", F.col("fixed").alias("target")).filter(F.col("target") > 0))
     rounds = (stats.select("athlete_id").join(done.select("athlete_id", "k"), "athlete_id", "left")
               .select("athlete_id", (F.coalesce(F.col("k") + 1, F.lit(0)) + 1).cast("int").alias("rounds")))
-    fillable = (ranked.filter(F.col("_fill")).join(top, "athlete_id")
+    fillable = (within_reach.filter(F.col("_fill")).join(top, "athlete_id")
                 .filter(F.col("fcount") <= F.col("fixed"))
                 .select("athlete_id", "activity_id", F.col("fcount").alias("target")))
     filled = lift(fillable).select("athlete_id", "activity_id", (F.col("k") + 1).cast("int").alias("filled_round"))

@@ -153,6 +153,21 @@ def test_backfill_rounds_match_simulation(spark, medium):
         assert (m["rounds"] == m["rounds_w"]).all()
 
 
+def test_backfill_follows_only_activities_in_reach(spark, monkeypatch):
+    """Behind a full window that cannot be filled, no run ever looks; jumps are not built for it."""
+    starts = [f"2025-{9999 - i}" for i in range(600)]
+    cached = spark.createDataFrame([(1, i, s, 0.0) for i, s in enumerate(starts)],
+                                   "athlete_id long, activity_id long, start_date_local string, cached_calories double")
+    best = spark.createDataFrame([(1, i, 5.0, True) for i in range(600) if not 10 <= i < 20],
+                                 "athlete_id long, activity_id long, detail_calories double, has_detail boolean")
+    written, checkpoint = [], type(cached).checkpoint
+    monkeypatch.setattr(type(cached), "checkpoint", lambda df, *a, **k: written.append(df) or checkpoint(df, *a, **k))
+    got = calorie_backfill_rounds(cached, cached.select("athlete_id").distinct(), best, budget=10).toPandas()
+    filled = got.set_index("activity_id")["filled_round"]
+    assert filled.notna().sum() == 10 and (filled.loc[list(range(10))] == 1).all() and (got["rounds"] == 2).all()
+    assert len(written) <= 8
+
+
 def test_snapshot_changes_match_brute_force(spark, medium):
     got = refresh.snapshot_changes(spark, medium).toPandas()
     ok = set(refresh.validate_feed_pages(spark, medium).filter("status = 'ok'").toPandas()["athlete_id"])
