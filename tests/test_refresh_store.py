@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -72,3 +73,21 @@ def test_refreshed_snapshots_reach_the_report_and_keep_their_calories(spark, sma
 
     values = dashboards.career_report(spark, small, snapshots=store)
     assert values.filter((F.col("panel") == "gear_usage_all_time") & (F.col("field") == "distance_km")).count() > 0
+
+
+def test_refreshed_rows_are_computed_once(spark, small, tmp_path, monkeypatch, capsys):
+    """Comparing and storing them reads a copy, which is gone afterwards."""
+    update, plans, read = changes.update, [], []
+
+    def watched(session, root, rows, *rest):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        read.extend(rows.inputFiles())
+        return update(session, root, rows, *rest)
+    monkeypatch.setattr(changes, "update", watched)
+    assert refresh.merge_snapshot(spark, small, str(tmp_path / "table")).count() > 0
+    refresh.refresh_store(spark, small, str(tmp_path / "store"))
+    assert len(plans) == 3 and all("FileScan parquet" in p and "Join" not in p for p in plans)
+    copies = [f.removeprefix("file://") for f in read if "/copy-" in f]
+    assert copies and not any(os.path.exists(f) for f in copies)
