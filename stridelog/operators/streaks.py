@@ -23,7 +23,12 @@ def _islands(points: DataFrame, col: str, step_days: int) -> DataFrame:
 
 
 def active_dates(clean: DataFrame) -> DataFrame:
-    return clean.select("athlete_id", F.to_date("started_at").alias("date")).distinct()
+    """Distinct active dates, the athletes dealt over all shuffle partitions.
+
+    Rows this narrow take little room until they are sorted, so partitions merged
+    by their size in bytes would put the dates of most athletes in one task."""
+    dates = clean.select("athlete_id", F.to_date("started_at").alias("date")).distinct()
+    return dates.repartition(int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")), "athlete_id")
 
 
 def active_weeks(clean: DataFrame, start_dayofweek: int = WEEK_START_DAYOFWEEK) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from stridelog.operators import cleaning, gear, periods, records, streaks
 
@@ -26,6 +29,14 @@ def test_week_streak_crosses_monday(spark):
     assert out["start_date"] == dt.date(2026, 3, 3) and out["end_date"] == dt.date(2026, 3, 16)
 
 
+def test_dates_of_many_athletes_are_dealt_over_the_tasks(spark):
+    clean = spark.range(4000).selectExpr("id div 10 athlete_id", "timestamp_ntz'2026-03-01 08:00:00' + make_dt_interval(int(id % 5)) started_at")
+    held = streaks.active_dates(clean).groupBy("athlete_id", F.spark_partition_id().alias("task")).count().collect()
+    assert len(held) == 400 and {r["count"] for r in held} == {5}
+    per_task = Counter(r["task"] for r in held)
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(per_task.values()) < 100
+
+
 def test_lapsed_day_streak_counts_one_short(spark):
     clean = _clean(spark, [row(started=f"2026-03-0{d} 10:00:00") for d in (1, 2, 3)])
     ath = _athletes(spark, [1, 2])
@@ -109,7 +120,6 @@ def test_cumulative_distance_reaches_yearly_total(spark, small):
 
 
 def test_category_totals_add_up_to_year_totals(spark, small):
-    from pyspark.sql import functions as F
     from stridelog.plans import report
     clean = report.clean_activities(spark, small)
     cards = periods.sport_summary(clean, AS_OF).groupBy("athlete_id", "year").agg(
