@@ -54,6 +54,19 @@ def test_many_files_are_listed_as_one_folder(spark, tmp_path, capsys):
     assert "InMemoryFileIndex [" in capsys.readouterr().out and files.count() == 5
 
 
+def test_listing_takes_a_few_tasks_for_each_core(spark, tmp_path):
+    snapshot_csv.write_snapshot_csv(frame(spark, [row(athlete_id=a) for a in range(60)]), str(tmp_path))
+    context, status = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("listing", "list the files of many athletes")
+    try:
+        files = snapshot_csv.read_activity_csv(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [status.getStageInfo(i) for job in status.getJobIdsForGroup("listing") for i in status.getJobInfo(job).stageIds]
+    assert stages and sum(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert files.count() == 60
+
+
 def test_files_may_have_other_headers(spark, tmp_path):
     snapshot_csv.write_snapshot_csv(frame(spark, [row(athlete_id=3, name="a, b")]), str(tmp_path), columns=[("name", "Naam"), ("gear", "Fiets")])
     assert (tmp_path / "athlete_id=3" / "snapshot.csv").read_text() == 'Naam,Fiets\n"a, b",\n'
