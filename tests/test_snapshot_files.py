@@ -158,6 +158,17 @@ def test_unknown_and_many_columns_keep_their_rows(spark, tmp_path):
         (1, "2025-03-04 08:15:00", "7"), (1, "2025-03-04 08:15:00", "7"), (2, "2025-03-04 08:15:00", "7")]
 
 
+def test_headers_are_the_same_read_whole_or_by_lines(spark, tmp_path):
+    texts = {1: "Naam,Afstand\nRit,1\n", 2: '\ufeff"Naam", Gewicht\r\nRit,2\r\n', 3: "", 4: "Calorieën"}
+    for athlete, text in texts.items():
+        (tmp_path / str(athlete)).mkdir()
+        (tmp_path / str(athlete) / "a.csv").write_bytes(text.encode())
+    for whole_below in (0, 18, 1000):
+        found = snapshot_csv._file_headers(spark, str(tmp_path), whole_below).collect()
+        assert sorted((r["_file"][-7], r["_names"]) for r in found) == [
+            ("1", ["Naam", "Afstand"]), ("2", ["Naam", "Gewicht"]), ("4", ["Calorieën"])]
+
+
 def test_renamed_start_column_fails_with_its_path(spark, tmp_path):
     _write(tmp_path, 7, ",".join(["Datum", *HEADERS[1:]]), ["2025-03-04 08:15:00,Rit,Fietsrit,1,2,3,4,5,6,fiets,7"])
     with pytest.raises(ValueError, match="athlete_id=7.*started"):
