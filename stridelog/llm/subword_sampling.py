@@ -10,16 +10,17 @@ ever written out.
 
 The model is a merge table without probabilities, so pieces are weighted by
 their rank (Zipf's law).  No piece crosses the start of a word or a line break,
-so lattices are built once for each distinct word of a batch.  All random
+so lattices are built once for each distinct word of many texts.  All random
 numbers are hashes of the row's key and the place in the text: a row is sampled
 alike in every run and partitioning.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -36,9 +37,12 @@ SPACE = "▁"
 # Stands for a SPACE sign in the text itself; it cannot occur in valid text.
 LITERAL = "\udfff"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-# Characters that are sampled together.
+# Characters of texts that share the lattices of their words, and of those sampled together.
+SHARED = 2_000_000
 SLICE = 500_000
-_CHAR_BITS = 21
+# Constants of splitmix64.
+STEP, MIX = 0x9E3779B97F4A7C15, ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_64_BITS = 2 ** 64 - 1
 
 
 def default_model() -> str:
@@ -47,14 +51,31 @@ def default_model() -> str:
 
 def uniform(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
     """Numbers in [0, 1) that depend on the keys and counters alone (splitmix64)."""
-    z = keys + (counters.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53
+    z = counters.astype(np.uint64)
+    z += np.uint64(1)
+    z *= np.uint64(STEP)
+    z += keys
+    for shift, factor in MIX:
+        z ^= z >> np.uint64(shift)
+        z *= np.uint64(factor)
+    z ^= z >> np.uint64(31)
+    z >>= np.uint64(11)
+    return z * 2.0 ** -53
+
+
+def uniform_number(key: int, counter: int) -> float:
+    """The same for one key and counter."""
+    z = key + (counter + 1) * STEP & _64_BITS
+    for shift, factor in MIX:
+        z = (z ^ z >> shift) * factor & _64_BITS
+    return ((z ^ z >> 31) >> 11) * 2.0 ** -53
 
 
 class Vocabulary:
-    """Pieces of a model as a trie, with their log-probabilities."""
+    """Pieces of a model as a trie, with their log-probabilities.
+
+    A node's child by a character stands at the node's ``base`` plus the number of
+    the character, if ``parent`` there is the node."""
 
     def __init__(self, model: str):
         sp = SentencePieceProcessor(model_file=model)
@@ -66,7 +87,7 @@ class Vocabulary:
         ranks = np.arange(2, size + 2)
         weights = -np.log(ranks) - np.log((1 / ranks).sum())
         self.byte_weight = weights[-1]
-        nodes: dict[int, int] = {}  # by the node before and the character
+        children: list[dict[int, int]] = [{}]  # of each node, by character
         ends: dict[int, tuple[int, float]] = {}
         normal = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         for rank, i in enumerate(normal):
@@ -76,16 +97,41 @@ class Vocabulary:
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
             node = 0
             for c in piece:
-                node = nodes.setdefault(node << _CHAR_BITS | ord(c), len(nodes) + 1)
+                if (child := children[node].get(ord(c))) is None:
+                    child = children[node][ord(c)] = len(children)
+                    children.append({})
+                node = child
             ends[node] = i, weights[rank]
-        keys = np.fromiter(nodes.keys(), np.int64, len(nodes))
-        order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.children = np.fromiter(nodes.values(), np.int64, len(nodes))[order]
-        self.piece = np.full(len(nodes) + 1, -1, np.int32)
-        self.weight = np.zeros(len(nodes) + 1)
+        chars = Counter(c for several in children for c in several)
+        number = {c: n for n, (c, _) in enumerate(chars.most_common(), 1)}
+        self.number = np.zeros(0x110000, np.int32)
+        self.number[list(number)] = list(number.values())
+        # Nodes with several children come first, each behind the one before; the rest fill the gaps.
+        taken, place, base = bytearray(len(number) + 2), [0] * len(children), [0] * len(children)
+        taken[0] = 1
+        several = sorted((n for n, c in enumerate(children) if len(c) > 1), key=lambda n: -len(children[n]))
+        for group in several, [n for n, c in enumerate(children) if len(c) == 1]:
+            at = 1
+            for node in group:
+                steps = sorted(map(number.get, children[node]))
+                at = taken.index(0, max(at, steps[0]) if len(steps) > 1 else at)
+                while any(taken[at - steps[0] + n] for n in steps):
+                    at = taken.index(0, at + 1)
+                base[node] = at - steps[0]
+                for c, child in children[node].items():
+                    place[child] = base[node] + number[c]
+                    taken[place[child]] = 1
+                taken.extend(bytes(max(0, base[node] + steps[-1] + len(number) + 2 - len(taken))))
+        size = len(taken)
+        self.base, self.parent = np.zeros(size, np.int32), np.full(size + len(number) + 1, -1, np.int32)
+        self.base[place] = base
+        for node, several in enumerate(children):
+            for child in several.values():
+                self.parent[place[child]] = place[node]
+        self.piece, self.weight = np.full(size, -1, np.int32), np.zeros(size)
         for node, (i, w) in ends.items():
-            self.piece[node], self.weight[node] = i, w
+            self.piece[place[node]], self.weight[place[node]] = i, w
+        self.spelling = pa.array(self.bytes_of, pa.large_binary())
 
 
 @lru_cache(maxsize=2)
@@ -98,7 +144,7 @@ class Lattice:
 
     Edges are sorted by the character they start at.  ``chance`` is an edge's
     probability among those of its character, given that the rest of the word is
-    sampled too, and ``upto`` its running sum plus the character's number."""
+    sampled too, ``since`` the sum of those before it and ``others`` that of all others."""
 
     def __init__(self, words: list[str], vocab: Vocabulary):
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
@@ -108,12 +154,11 @@ class Lattice:
         ends = np.repeat(self.word_end.astype(np.int32), lengths)
         starts, stops, pieces, weights = [], [], [], []
         start = at = np.arange(len(codes), dtype=np.int32)
-        node = np.zeros(len(codes), np.int64)
+        node, numbers = np.zeros(len(codes), np.int32), vocab.number[codes]
         while len(at):
-            key = node << _CHAR_BITS | codes[at]
-            step = np.searchsorted(vocab.keys, key)
-            known = np.flatnonzero(vocab.keys[step] == key)
-            start, at, node = start[known], at[known] + 1, vocab.children[step[known]]
+            child = vocab.base[node] + numbers[at]
+            known = np.flatnonzero(vocab.parent[child] == node)
+            start, at, node = start[known], at[known] + 1, child[known]
             piece = vocab.piece[node]
             whole = np.flatnonzero(piece >= 0)
             starts.append(start[whole])
@@ -139,34 +184,47 @@ class Lattice:
         self.piece, weight = np.concatenate(pieces)[order], np.concatenate(weights)[order]
         self.codes, self.start = codes, first
         self.first_edge = np.concatenate(([0], np.cumsum(np.bincount(first, minlength=len(codes)))))
-        self.is_only = (np.diff(self.first_edge) == 1)[first]
         # Log-probability of all ways to finish a word, from its end backwards.
+        # What follows a word's last character is the last entry, which stays zero.
         rest = np.zeros(len(codes) + 1)
         left = (ends - np.arange(len(codes)))
-        by_left = np.argsort(left, kind="stable")
+        by_left = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(1, int(left.max(initial=0)) + 2))
         is_end = np.zeros(len(codes) + 1, bool)
         is_end[self.word_end] = True
+        after = np.where(is_end[self.stop], len(codes), self.stop)
         for a, b in zip(bounds[:-1], bounds[1:]):
             chars = by_left[a:b]
             counts = self.first_edge[chars + 1] - self.first_edge[chars]
             offsets = np.cumsum(counts) - counts
             edges = np.arange(counts.sum()) + np.repeat(self.first_edge[chars] - offsets, counts)
-            value = weight[edges] + np.where(is_end[self.stop[edges]], 0.0, rest[self.stop[edges]])
+            value = weight[edges] + rest[after[edges]]
             rest[chars] = np.logaddexp.reduceat(value, offsets)
-        after = rest[self.stop]
-        after[is_end[self.stop]] = 0.0
-        self.log_chance = weight + after - rest[first]
+        self.log_chance = weight + rest[after] - rest[first]
         self.chance = np.exp(self.log_chance)
-        running = np.cumsum(self.chance)
-        before = np.concatenate(([0.0], running))[self.first_edge[first]]
-        self.upto = first + np.minimum(running - before, 1.0)
-        self.upto[self.first_edge[1:] - 1] = np.arange(1, len(codes) + 1)
+        self.others = np.where((np.diff(self.first_edge) == 1)[first], 0.0, 1.0 - self.chance)
+        self.since = np.zeros(len(first))
+        self.last_edge = self.first_edge[1:] - 1
+        edge, last = self.first_edge[:-1], self.last_edge
+        while len(edge):
+            more = edge < last
+            edge, last = edge[more] + 1, last[more]
+            self.since[edge] = self.since[edge - 1] + self.chance[edge - 1]
 
     def draw(self, char: np.ndarray, u: np.ndarray) -> np.ndarray:
         """An edge at each of the given characters, picked by numbers in [0, 1)."""
-        edge = np.searchsorted(self.upto, char + u, side="right")
-        return np.clip(edge, self.first_edge[char], self.first_edge[char + 1] - 1)
+        edge = self.last_edge[char]
+        early = np.flatnonzero(u < self.since[edge])
+        while len(early):
+            edge[early] -= 1
+            early = early[u[early] < self.since[edge[early]]]
+        return edge
+
+    def draw_one(self, char: int, u: float) -> int:
+        edge = int(self.last_edge[char])
+        while u < self.since[edge]:
+            edge -= 1
+        return edge
 
 
 def _sample(lattice: Lattice, word: np.ndarray, place: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
@@ -190,22 +248,9 @@ class _Path:
     A block's value is kept as exp(-value), which is the parent's plus an
     exponential number over the block's probability."""
 
-    def __init__(self, lattice: Lattice, places: np.ndarray, edges: np.ndarray, since: int, value: float, key: np.uint64):
-        self.places, self.edges, self.value, self.key = places, edges, value, key
-        logs = lattice.log_chance[edges]
-        total = np.cumsum(logs)
-        self.log_prob = float(total[-1])
-        self.before = total - logs
+    def __init__(self, places: np.ndarray, edges: np.ndarray, since: int, value: float, key: int):
+        self.places, self.edges, self.since, self.value, self.key = places, edges, since, value, key
         self.turned: dict[int, list[int]] = {}
-        # All blocks further on together have a chance below exp(-60), and noise is never
-        # so small that one of them could come next.
-        near = int(np.searchsorted(-self.before, 60.0))
-        edges, places = edges[:near], places[:near]
-        others = np.where(lattice.is_only[edges], 0.0, 1.0 - lattice.chance[edges])
-        others[:since] = 0.0
-        noise = -np.log1p(-uniform(key, places + (1 << 52)))
-        with np.errstate(divide="ignore", over="ignore"):
-            self.blocks = np.where(others > 1e-12, value + noise * np.exp(-self.before[:near]) / others, np.inf)
 
     def turn(self, lattice: Lattice, at: int, value: float) -> int:
         """Another edge at decision ``at``, leaving the block to those still unused."""
@@ -213,8 +258,7 @@ class _Path:
         used = self.turned.setdefault(at, [int(self.edges[at])])
         edges = np.array([e for e in range(lattice.first_edge[char], lattice.first_edge[char + 1]) if e not in used])
         chance = np.cumsum(lattice.chance[edges])
-        spin = np.array([len(used), len(used) + 100], np.uint64) * np.uint64(1 << 40) + np.uint64(self.places[at])
-        u, noise = uniform(self.key, spin)
+        u, noise = (uniform_number(self.key, (len(used) + n << 40) + int(self.places[at])) for n in (0, 100))
         edge = int(edges[min(np.searchsorted(chance, u * chance[-1], side="right"), len(edges) - 1)])
         used.append(edge)
         left = float(lattice.chance[edges].sum() - lattice.chance[edge]) if len(edges) > 1 else 0.0
@@ -223,35 +267,79 @@ class _Path:
         return edge
 
 
-def _distinct_paths(lattice: Lattice, samples: list[np.ndarray], base: int, keys: list[np.uint64]) -> Iterator[tuple[np.ndarray, float, float]]:
-    """Edges, log-probability and log inclusion probability of a text's paths.
-    ``samples`` holds a fresh path through the whole text for each to return."""
-    places = np.flatnonzero(samples[0] >= 0)
-    first = -np.log1p(-float(uniform(keys[0], np.array([1 << 50]))[0]))
-    paths = [_Path(lattice, places, samples[0][places], 0, first, keys[0])]
-    while True:
-        source = min(paths, key=lambda p: p.blocks.min())
-        at = int(source.blocks.argmin())
-        value = float(source.blocks[at])
-        if len(paths) == len(samples) or not np.isfinite(value):
-            break
-        fresh, key = samples[len(paths)], keys[len(paths)]
-        place, edge = int(source.places[at]), source.turn(lattice, at, value)
-        new_places, new_edges = [place], [edge]
-        word_end = lattice.word_end[np.searchsorted(lattice.word_end, lattice.start[edge], side="right")]
-        while (char := lattice.stop[edge]) < word_end:
-            place += int(char - lattice.start[edge])
-            edge = int(lattice.draw(np.array([char]), uniform(key, np.array([place + (1 << 51)])))[0])
-            new_places.append(place)
-            new_edges.append(edge)
-        place += int(word_end - lattice.start[edge])
-        tail = np.flatnonzero(fresh[place:] >= 0) + place
-        paths.append(_Path(lattice, np.concatenate([source.places[:at], new_places, tail]),
-                           np.concatenate([source.edges[:at], new_edges, fresh[tail]]), at + 1, value, key))
+def _open_blocks(lattice: Lattice, paths: list[_Path]) -> None:
+    """Gives paths of many texts their log-probabilities and the values of their blocks."""
+    logs, start = lattice.log_chance[np.concatenate([p.edges for p in paths])], 0
     for p in paths:
+        own = logs[start:start + len(p.edges)]
+        start += len(own)
+        total = own.cumsum()
+        p.log_prob = float(total[-1])
+        # All blocks further on together have a chance below exp(-45), and noise is never
+        # so small that one of them could come next.
+        near = 1 + int((-total).searchsorted(45.0))
+        p.before = total[:near] - own[:near]
+    sizes = [len(p.before) for p in paths]
+    others = lattice.others[np.concatenate([p.edges[:n] for p, n in zip(paths, sizes)])]
+    places = np.concatenate([p.places[:n] for p, n in zip(paths, sizes)])
+    noise = -np.log(1.0 - uniform(np.repeat(np.array([p.key for p in paths], np.uint64), sizes), places + (1 << 52)))
+    values = np.repeat([p.value for p in paths], sizes)
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        blocks = np.where(others > 1e-12, values + noise * np.exp(-np.concatenate([p.before for p in paths])) / others, np.inf)
+    start = 0
+    for p, n in zip(paths, sizes):
+        p.blocks = blocks[start:start + n]
+        p.blocks[:p.since] = np.inf
+        start += n
+
+
+def _next_path(lattice: Lattice, paths: list[_Path], fresh: np.ndarray, key: int) -> _Path | None:
+    """The best path of a text besides the given ones, if there is one.  ``fresh`` is
+    a new path through the whole text, which it follows from the next word on."""
+    source = min(paths, key=lambda p: p.blocks.min())
+    at = int(source.blocks.argmin())
+    value = float(source.blocks[at])
+    if not np.isfinite(value):
+        return None
+    place, edge = int(source.places[at]), source.turn(lattice, at, value)
+    new_places, new_edges = [place], [edge]
+    word_end = lattice.word_end[lattice.word_end.searchsorted(lattice.start[edge], side="right")]
+    while (char := lattice.stop[edge]) < word_end:
+        place += int(char - lattice.start[edge])
+        edge = lattice.draw_one(char, uniform_number(key, place + (1 << 51)))
+        new_places.append(place)
+        new_edges.append(edge)
+    place += int(word_end - lattice.start[edge])
+    tail = np.flatnonzero(fresh[place:] >= 0) + place
+    return _Path(np.concatenate([source.places[:at], new_places, tail]),
+                 np.concatenate([source.edges[:at], new_edges, fresh[tail]]), at + 1, value, key)
+
+
+def _distinct_paths(lattice: Lattice, samples: list[list[np.ndarray]], keys: list[list[int]]) -> Iterator[list[tuple[np.ndarray, float, float]]]:
+    """Edges, log-probability and log inclusion probability of each text's paths.
+    ``samples`` holds, for each path to return, a fresh one through every whole text."""
+    found = []
+    for sample, key in zip(samples[0], keys[0]):
+        places = np.flatnonzero(sample >= 0)
+        found.append([_Path(places, sample[places], 0, -float(np.log1p(-uniform_number(key, 1 << 50))), key)])
+    fresh = [paths[0] for paths in found]
+    for several, round_keys in zip(samples[1:], keys[1:]):
+        if not fresh:
+            break
+        _open_blocks(lattice, fresh)
+        fresh = []
+        for paths, sample, key in zip(found, several, round_keys):
+            if path := _next_path(lattice, paths, sample, key):
+                paths.append(path)
+                fresh.append(path)
+    if fresh:
+        _open_blocks(lattice, fresh)
+    for paths in found:
         # Probability of a value above the largest one left out.
-        gap = p.log_prob + np.log(value) if np.isfinite(value) else np.inf
-        yield p.edges, p.log_prob, float(gap if gap < -30 else np.log(-np.expm1(-np.exp(min(gap, 50.0)))))
+        value = min(float(p.blocks.min()) for p in paths)
+        gaps = [p.log_prob + math.log(value) if math.isfinite(value) else math.inf for p in paths]
+        yield [(p.edges, p.log_prob, gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 50.0))))))
+               for p, gap in zip(paths, gaps)]
 
 
 def _ids(lattice: Lattice, edges: np.ndarray, vocab: Vocabulary) -> np.ndarray:
@@ -274,33 +362,55 @@ def sample_texts(texts: list[str | None], keys: np.ndarray, vocab: Vocabulary, k
     if not numbers:
         return [[(np.array([], np.int32), 0.0, 0.0)] for _ in texts]
     lattice = Lattice(list(numbers), vocab)
+    rounds = [keys.astype(np.uint64) + np.uint64(r * 0xD1342543DE82EF95 % 2 ** 64) for r in range(k)]
+    lengths = [len(m) for m in marked]
+    return [several for a, b in _slices(lengths, SLICE)
+            for several in _sample_slice(lattice, word[a:b], lengths[a:b], [r[a:b] for r in rounds], vocab)]
+
+
+def _sample_slice(lattice: Lattice, word: list[np.ndarray], sizes: list[int], rounds: list[np.ndarray], vocab: Vocabulary) -> Iterator[list[tuple[np.ndarray, float, float]]]:
+    """The segmentations of each text, given as numbers of words and its length with the first SPACE."""
     owner, words = [len(w) for w in word], np.concatenate(word)
     lengths = (lattice.word_end - lattice.word_start)[words]
     places = np.cumsum(lengths) - lengths
-    ends = np.cumsum([len(m) for m in marked]).tolist()
-    at, bounds = ends[-1], list(zip([0, *ends[:-1]], ends))
-    starts = np.repeat([a for a, _ in bounds], owner)
+    ends = np.cumsum(sizes)
+    starts = np.repeat(ends - sizes, owner)
     by_word = np.argsort(words, kind="stable")
-    rounds = [keys.astype(np.uint64) + np.uint64(r * 0xD1342543DE82EF95 % 2 ** 64) for r in range(k)]
     samples = []
     for r in rounds:
         # Random numbers count from the text's own start, wherever it stands in the slice.
-        own = np.repeat(r, owner)[by_word] - starts[by_word].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        samples.append(_sample(lattice, words[by_word], places[by_word], own, at))
-    return [[(_ids(lattice, edges, vocab), p, q) for edges, p, q in
-             _distinct_paths(lattice, [s[a:b] for s in samples], a, [r[i] for r in rounds])]
-            if b > a else [(np.array([], np.int32), 0.0, 0.0)] for i, (a, b) in enumerate(bounds)]
+        own = np.repeat(r, owner)[by_word] - starts[by_word].astype(np.uint64) * np.uint64(STEP)
+        samples.append(_sample(lattice, words[by_word], places[by_word], own, int(ends[-1])))
+    full = [(i, b - size, b) for i, (b, size) in enumerate(zip(ends.tolist(), sizes)) if size]
+    found = _distinct_paths(lattice, [[s[a:b] for _, a, b in full] for s in samples], [[int(r[i]) for i, _, _ in full] for r in rounds])
+    for size in sizes:
+        yield [(_ids(lattice, edges, vocab), p, q) for edges, p, q in next(found)] if size else [(np.array([], np.int32), 0.0, 0.0)]
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _slices(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with up to so many characters together; a longer text stands alone."""
     start = size = 0
-    for i, n in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
-        if size and size + n > SLICE:
+    for i, n in enumerate(lengths):
+        if size and size + n > most:
             yield start, i
             start, size = i, 0
         size += n
-    if start < len(texts):
-        yield start, len(texts)
+    if start < len(lengths):
+        yield start, len(lengths)
+
+
+def _encode_batch(batch: pa.RecordBatch, vocab: Vocabulary, samples: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``encode_samples`` for a batch of ids, seeds and texts."""
+    ids, seeds, texts = batch.columns
+    for a, b in _slices(pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), SHARED):
+        found = sample_texts(texts[a:b].to_pylist(), seeds[a:b].to_numpy(), vocab, samples)
+        flat = [(a + i, n, *one) for i, several in enumerate(found) for n, one in enumerate(several, 1)]
+        rows, number, pieces, log_prob, log_inclusion = zip(*flat)
+        rows, offsets = pa.array(rows), np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, np.concatenate(pieces))
+        yield pa.RecordBatch.from_arrays(
+            [ids.take(rows), pa.array(number, pa.int32()), lists, pa.array(log_prob), pa.array(log_inclusion), spells(lists, texts.take(rows), vocab)],
+            [batch.schema.names[0], "sample", "pieces", "log_prob", "log_inclusion", "is_exact"])
 
 
 def encode_samples(docs: DataFrame, model: str | None = None, samples: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -316,23 +426,21 @@ def encode_samples(docs: DataFrame, model: str | None = None, samples: int = 2,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(path)
         for batch in batches:
-            ids, seeds, texts = batch.columns
-            for a, b in _slices(texts):
-                part = texts[a:b].to_pylist()
-                found = sample_texts(part, seeds[a:b].to_numpy(), vocab, samples)
-                flat = [(a + i, n, *one, decode_pieces(one[0].tolist(), vocab) == (part[i] or ""))
-                        for i, several in enumerate(found) for n, one in enumerate(several, 1)]
-                rows, number, pieces, log_prob, log_inclusion, is_exact = zip(*flat)
-                offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(rows)), pa.array(number, pa.int32()), pa.ListArray.from_arrays(offsets, np.concatenate(pieces)),
-                     pa.array(log_prob), pa.array(log_inclusion), pa.array(is_exact)],
-                    [id_col, "sample", "pieces", "log_prob", "log_inclusion", "is_exact"])
+            yield from _encode_batch(batch, vocab, samples)
+
     read = docs.select(F.col(id_col), F.xxhash64(id_col).alias("_seed"), F.col(text_col))
     kind = read.schema[id_col].dataType.simpleString()
     return read.mapInArrow(encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double, is_exact boolean")
 
 
+def spells(lists: pa.ListArray, texts: pa.Array, vocab: Vocabulary) -> pa.Array:
+    """Whether each list of piece ids gives its text, byte for byte; no pieces give a null or empty one."""
+    space, nothing = (pa.scalar(b, pa.large_binary()) for b in (b" ", b""))
+    spelled = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, vocab.spelling.take(lists.values)), nothing)
+    texts = pc.fill_null(texts.cast(pa.large_binary()), nothing)
+    return pc.equal(spelled, pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, texts, nothing)))
+
+
 def decode_pieces(ids: list[int], vocab: Vocabulary) -> str:
     return b"".join(map(vocab.bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
 

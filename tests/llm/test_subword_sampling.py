@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stridelog.llm import subword_sampling as ss
@@ -57,3 +58,32 @@ def test_round_trip_does_not_depend_on_partitions(spark):
     assert {(r[0], r[-1]) for r in got} == {(i, t or "") for i, t, _ in rows}
     assert sorted(map(str, got)) == sorted(str(tuple(r)) for r in ss.encode_samples(df.repartition(5)).withColumn("back", ss.decode(F.col("pieces"))).collect())
     assert ss.encode_samples(df.limit(0)).count() == 0
+
+
+def test_words_of_many_texts_are_prepared_once(monkeypatch):
+    vocab, prepared = ss.vocabulary(ss.default_model()), []
+
+    class Recorded(ss.Lattice):
+        def __init__(self, words, vocab):
+            prepared.extend(words)
+            super().__init__(words, vocab)
+    texts = [f"The cat number {i} sat. " * 12_000 for i in range(5)]
+    assert sum(map(len, texts)) > 2 * ss.SLICE
+    batch = pa.record_batch([pa.array(range(5)), pa.array(range(5)), pa.array(texts)], ["doc_id", "seed", "text"])
+    alone = [[(i, p.tolist()) for p, _, _ in ss.sample_texts([t], np.array([i]), vocab, 2)[0]] for i, t in enumerate(texts)]
+    monkeypatch.setattr(ss, "Lattice", Recorded)
+    got = [row for part in ss._encode_batch(batch, vocab, 2) for row in part.to_pylist()]
+    assert len(prepared) == len(set(prepared)) > 0
+    assert [(r["doc_id"], r["pieces"]) for r in got] == sum(alone, []) and all(r["is_exact"] for r in got)
+
+
+def test_wrong_pieces_do_not_spell_the_text():
+    vocab, texts = ss.vocabulary(ss.default_model()), ["é ▁\n", "cat", "cat", "", None, "cat"]
+    pieces = [ss.sample_texts([t], np.array([1]), vocab, 1)[0][0][0].tolist() for t in texts]
+    pieces[2], pieces[5] = pieces[0], []
+    assert ss.spells(pa.array(pieces, pa.list_(pa.int32())), pa.array(texts), vocab).to_pylist() == [True, True, False, True, True, False]
+
+
+def test_single_random_numbers_equal_those_of_arrays():
+    keys, counters = np.array([0, 5, 2 ** 64 - 1], np.uint64), np.array([0, 1 << 52, 977])
+    assert ss.uniform(keys, counters).tolist() == [ss.uniform_number(int(k), int(c)) for k, c in zip(keys, counters)]
